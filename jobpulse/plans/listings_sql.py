@@ -189,3 +189,17 @@ SELECT posting_id, job_title, job_group, last_processed_time, l AS job_skills_li
        list_transform(names, lambda x: list_contains(l, x)::INT) AS skill_flags
 FROM j, top
 """
+
+_LISTING_TEXT = ["job_link", "job_title", "company", "job_location", "first_seen", "last_processed_time",
+                 "search_country", "job_level", "job_type"]
+_MARKERS = ", ".join(_quote(m) for m in defaults.NULL_MARKERS)
+
+LISTING_CSV_LOAD = ("SELECT posting_id, "
+                    + ", ".join(f"CASE WHEN {c} IN ({_MARKERS}) THEN NULL ELSE {c} END AS {c}" for c in _LISTING_TEXT)
+                    + " FROM job_postings")
+
+BI_EXTRACT = f"""
+SELECT posting_id, job_link, job_title, company, job_location, first_seen, search_country, job_level, job_type,
+       {TITLE_GROUP} AS job_group, strftime({LISTING_DATE}, '%Y-%m-%d') AS last_processed_time
+FROM job_postings
+"""
