@@ -12,13 +12,22 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same characters as a plain string, for character-set trimming.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                    "\u2028\u2029\u202f\u205f\u3000")
+
 # A word character: Unicode letter, digit or underscore.
 WORD_CLASS = r"[\p{L}\p{N}_]"
 
 
 def strip_whitespace(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space (tabs, no-break spaces too)."""
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove leading and trailing Unicode white space (tabs, no-break spaces too).
+
+    A character-set trim, not a regex: it runs once per list element of every
+    skills row, so it has to be cheap.
+    """
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def bool_flag(col: Column) -> Column:
@@ -58,15 +67,23 @@ def whole_word_pattern(phrase: str) -> str:
     return f"(?<!{WORD_CLASS})\\Q{phrase}\\E(?!{WORD_CLASS})"
 
 
+def names_phrase(lowered: Column, phrase: str) -> Column:
+    """Does already lower-cased text name ``phrase`` as a whole word or phrase.
+
+    A plain substring test runs first; the boundary regex only runs on text that
+    contains the phrase at all, which is the rare case for long descriptions.
+    """
+    return F.coalesce(lowered.contains(F.lit(phrase)) & lowered.rlike(whole_word_pattern(phrase)), F.lit(False))
+
+
 def contains_phrase(text: Column, phrase: str) -> Column:
-    """1/0: does the lower-cased text name ``phrase`` as a whole word or phrase."""
-    return F.coalesce(F.lower(text).rlike(whole_word_pattern(phrase)), F.lit(False))
+    """Does the lower-cased text name ``phrase`` as a whole word or phrase."""
+    return names_phrase(F.lower(text), phrase)
 
 
-def match_dictionary(text: Column, skills: list[str]) -> Column:
-    """Skills of ``skills`` named in the text as whole words, in dictionary order, once each."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    hits = [F.when(lowered.rlike(whole_word_pattern(s)), F.lit(s)) for s in skills]
+def match_dictionary(lowered: Column, skills: list[str]) -> Column:
+    """Skills named in already lower-cased text as whole words, in dictionary order, once each."""
+    hits = [F.when(names_phrase(lowered, s), F.lit(s)) for s in skills]
     return F.array_compact(F.array(*hits))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobpulse import defaults
 from jobpulse.functions.dates import month_start
-from jobpulse.functions.text import contains_phrase, match_dictionary, plain_decimal, seniority
+from jobpulse.functions.text import match_dictionary, names_phrase, plain_decimal, seniority
 from jobpulse.operators.common import with_share
 
 
@@ -73,15 +73,22 @@ def monthly(postings: DataFrame, date: str = "posted_date", by: str = "role") ->
             .agg(F.count(F.lit(1)).alias("postings")))
 
 
+def with_lowered(postings: DataFrame, text: str = "description") -> DataFrame:
+    """Add the lower-cased text (null as '') once, so the matchers below share it."""
+    return postings.withColumn("_lowered", F.lower(F.coalesce(F.col(text), F.lit(""))))
+
+
 def with_skills_found(postings: DataFrame, skills=None, text: str = "description") -> DataFrame:
     """Add the dictionary skills the description names as whole words, in dictionary order."""
-    return postings.withColumn("skills_found", match_dictionary(F.col(text), skills or defaults.SKILL_DICTIONARY))
+    lowered = with_lowered(postings, text)
+    return lowered.withColumn("skills_found", match_dictionary(F.col("_lowered"), skills or defaults.SKILL_DICTIONARY)
+                              ).drop("_lowered")
 
 
 def keyword_flags(postings: DataFrame, keywords=None, text: str = "description") -> DataFrame:
     keywords = keywords or defaults.HEADLINE_SKILLS
-    return postings.select(*defaults.POSTING_KEY, *[
-        contains_phrase(F.col(text), phrase).cast("int").alias(name) for name, phrase in keywords])
+    return with_lowered(postings, text).select(*defaults.POSTING_KEY, *[
+        names_phrase(F.col("_lowered"), phrase).cast("int").alias(name) for name, phrase in keywords])
 
 
 def dictionary_counts(postings: DataFrame, skills=None) -> DataFrame:
@@ -113,35 +120,33 @@ def dictionary_by_role(postings: DataFrame, skills=None, by: str = "role") -> Da
 
 
 def skill_clusters(found: Column, clusters=None) -> Column:
-    """Clusters with at least one skill in ``found``; 'none' when there is none."""
+    """Clusters with at least one skill in ``found``, in cluster order (empty when none)."""
     clusters = clusters or defaults.SKILL_CLUSTERS
     hits = [F.when(F.arrays_overlap(found, F.array(*[F.lit(s) for s in skills])), F.lit(name))
             for name, skills in clusters]
-    present = F.array_compact(F.array(*hits))
-    return F.when(F.size(present) == 0, F.array(F.lit(defaults.NO_CLUSTER))).otherwise(present)
+    return F.array_compact(F.array(*hits))
 
 
 def slice_cube(postings: DataFrame) -> DataFrame:
-    """Postings by seniority, state and skill cluster with every subtotal.
-
-    A posting in several clusters must count once wherever the cluster is rolled
-    up. Rather than a count-distinct over all eight groupings, the four groupings
-    that keep the cluster count (posting, cluster) pairs, and the four that roll it
-    up count plain posting rows; both are simple partial-aggregated counts.
+    """Postings by seniority, state and skill cluster with every subtotal, in one pass.
+
+    Each posting becomes one row per cluster it touches, or one 'none' row. The
+    cluster list is exploded with an outer explode and referenced once, so the
+    matching expressions are not copied into the generator.
+    Groupings that keep the cluster count those rows; groupings that roll the
+    cluster up count only each posting's first cluster row, so a posting in two
+    clusters counts once there. Both counts come from the same cube aggregate,
+    with no count-distinct and no second scan.
     """
     base = with_skills_found(postings).select(
         seniority(F.col("title"), defaults.SENIORITY_RULES, defaults.SENIORITY_DEFAULT).alias("seniority"),
         "state", skill_clusters(F.col("skills_found")).alias("clusters"))
-    pairs = base.select("seniority", "state", F.explode("clusters").alias("skill_cluster"))
-    with_cluster = pairs.groupingSets(
-        [["seniority", "state", "skill_cluster"], ["seniority", "skill_cluster"], ["state", "skill_cluster"],
-         ["skill_cluster"]], "seniority", "state", "skill_cluster").agg(
-        F.count(F.lit(1)).alias("postings"),
-        (F.grouping("seniority") * 4 + F.grouping("state") * 2).alias("grouping_id"))
-    without = base.groupingSets([["seniority", "state"], ["seniority"], ["state"], []], "seniority", "state").agg(
-        F.count(F.lit(1)).alias("postings"),
-        (F.grouping("seniority") * 4 + F.grouping("state") * 2 + 1).alias("grouping_id"))
-    cols = [F.col("grouping_id").cast("int").alias("grouping_id"), "seniority", "state"]
-    return (with_cluster.select(*cols, "skill_cluster", "postings")
-            .unionByName(without.select(*cols, F.lit(None).cast("string").alias("skill_cluster"), "postings")))
-
+    exploded = base.select("seniority", "state", F.posexplode_outer("clusters").alias("_pos", "_cluster"))
+    rows = exploded.select("seniority", "state", F.coalesce(F.col("_pos"), F.lit(0)).alias("_pos"),
+                           F.coalesce(F.col("_cluster"), F.lit(defaults.NO_CLUSTER)).alias("skill_cluster"))
+    cube = rows.cube("seniority", "state", "skill_cluster").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("_pos") == 0).alias("_postings"),
+        F.grouping_id().alias("grouping_id"))
+    postings_n = F.when(F.col("grouping_id").bitwiseAND(1) == 1, F.col("_postings")).otherwise(F.col("_rows"))
+    return cube.select(F.col("grouping_id").cast("int"), "seniority", "state", "skill_cluster",
+                       postings_n.cast("bigint").alias("postings"))

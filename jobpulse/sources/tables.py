@@ -39,9 +39,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A small table stored as one Parquet row group scans in a single task, leaving
+    JSON parsing and text cleaning on one core. Only such scans get a round-robin
+    repartition; a large table already scans in many splits and is left as it is,
+    so this never adds a shuffle at scale.
+    """
+    spark = df.sparkSession
+    floor = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= floor:
+        return df
+    return df.repartition(floor)
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """Read one input table stored as ``<base_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)), min_partitions)
 
 
 def api_pages(spark: SparkSession, base_dir: str) -> DataFrame:
