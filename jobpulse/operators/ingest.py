@@ -26,20 +26,26 @@ def item_list(body: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(body), ITEMS_PATH, "array<variant>")
 
 
-def usable_pages(pages: DataFrame, with_body: bool = False) -> DataFrame:
-    """Status-200 responses whose body parses and holds an item list, with the list length."""
-    cols = ["run_id", "term_idx", "search_term", "page_no", "page_id", "fetched_at"] + (["body"] if with_body else [])
-    parsed = pages.where(F.col("http_status") == 200).select(*cols, F.size(item_list(F.col("body"))).alias("n_items"))
-    return parsed.where(F.col("n_items") >= 0)
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Replace each body by its parsed item list (VARIANT array), null unless status 200 and the
+    body is JSON with a SearchResult.SearchResultItems list. Bodies are parsed exactly once."""
+    items = F.when(F.col("http_status") == 200, item_list(F.col("body")))
+    return pages.select(*[c for c in pages.columns if c != "body"], items.alias("items"))
 
 
-def chosen_pages(pages: DataFrame, with_body: bool = False) -> DataFrame:
+def usable_pages(parsed: DataFrame, with_items: bool = False) -> DataFrame:
+    """Responses with an item list, with the list length."""
+    cols = ["run_id", "term_idx", "search_term", "page_no", "page_id", "fetched_at"] + (["items"] if with_items else [])
+    return parsed.where(F.col("items").isNotNull()).select(*cols, F.size("items").alias("n_items"))
+
+
+def chosen_pages(parsed: DataFrame, with_items: bool = False) -> DataFrame:
     """Per (run, term, page number) the usable response that arrived last (ties: larger page_id).
 
     Re-landed copies share a page_id and are identical, so they never change the choice.
     """
-    usable = usable_pages(pages, with_body)
-    payload = ["search_term", "page_id", "n_items"] + (["body"] if with_body else [])
+    usable = usable_pages(parsed, with_items)
+    payload = ["search_term", "page_id", "n_items"] + (["items"] if with_items else [])
     return keep_last(usable, ["run_id", "term_idx", "page_no"], F.struct("fetched_at", "page_id"),
                      ["run_id", "term_idx", "page_no"] + payload)
 
@@ -62,25 +68,25 @@ def walk_stops(chosen: DataFrame) -> DataFrame:
     return stops.withColumn("stop", F.least(F.col("first_gap"), F.coalesce(F.col("first_empty"), F.col("first_gap"))))
 
 
-def taken_pages(pages: DataFrame, with_body: bool = False, max_pages: int | None = None) -> DataFrame:
+def taken_pages(parsed: DataFrame, with_items: bool = False, max_pages: int | None = None) -> DataFrame:
     """Pages the paging rule takes: page 1, 2, ... before the first missing or empty page.
 
     ``max_pages`` caps the pages taken per term.
     """
-    chosen = chosen_pages(pages, with_body)
+    chosen = chosen_pages(parsed, with_items)
     if max_pages is not None:
         chosen = chosen.where(F.col("page_no") <= max_pages)
     stops = walk_stops(chosen)
     return chosen.join(stops.select(*RUN_TERM, "stop"), RUN_TERM).where(F.col("page_no") < F.col("stop")).drop("stop")
 
 
-def resume_points(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+def resume_points(parsed: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Per (run, term) landed: the last page taken, whether paging finished, and the next page to fetch."""
-    chosen = chosen_pages(pages)
+    chosen = chosen_pages(parsed)
     if max_pages is not None:
         chosen = chosen.where(F.col("page_no") <= max_pages)
     stops = walk_stops(chosen)
-    terms = pages.groupBy(*RUN_TERM).agg(F.min("search_term").alias("search_term"))
+    terms = parsed.groupBy(*RUN_TERM).agg(F.min("search_term").alias("search_term"))
     joined = terms.join(stops, RUN_TERM, "left")
     last_page = F.coalesce(F.col("stop") - 1, F.lit(0)).cast("int")
     finished = F.coalesce(F.col("first_empty") < F.col("first_gap"), F.lit(False))
@@ -91,7 +97,7 @@ def resume_points(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
 def explode_items(taken: DataFrame) -> DataFrame:
     """One row per item of each taken page, with its 0-based position and descriptor (VARIANT)."""
     items = taken.select(*RUN_TERM, "search_term", "page_no", "page_id",
-                         F.posexplode(item_list(F.col("body"))).alias("pos", "item"))
+                         F.posexplode("items").alias("pos", "item"))
     desc = J.get(F.col("item"), "$.MatchedObjectDescriptor")
     return items.select(*RUN_TERM, "search_term", "page_no", "page_id", F.col("pos").cast("int").alias("pos"),
                         J.as_text(J.get(F.col("item"), "$.MatchedObjectId")).alias("matched_object_id"),
@@ -100,7 +106,7 @@ def explode_items(taken: DataFrame) -> DataFrame:
 
 def search_items(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Items that carry a descriptor object, from the pages the paging rule takes."""
-    return explode_items(taken_pages(pages, with_body=True, max_pages=max_pages)).where(
+    return explode_items(taken_pages(parse_pages(pages), with_items=True, max_pages=max_pages)).where(
         F.col("descriptor").isNotNull())
 
 

@@ -44,10 +44,17 @@ def flags_for(list_col: Column, names: Column) -> Column:
     return F.transform(names, lambda s: F.array_contains(list_col, s).cast("int"))
 
 
-def encode(skills: DataFrame, k: int = 10, col: str = "job_skills") -> DataFrame:
-    """The skills job: cleaned list per row and flags for the k most-mentioned skills."""
+def encode(skills: DataFrame, k: int = 10, col: str = "job_skills", names: list[str] | None = None) -> DataFrame:
+    """The skills job: cleaned list per row and flags for the k most-mentioned skills.
+
+    Without ``names`` the top skills are found in the same plan (a scalar
+    subquery); callers that already collected them pass them as literals.
+    """
     with_lists = clean_lists(skills, col)
-    named = with_top_names(with_lists, top_skills(with_lists, k))
+    if names is not None:
+        named = with_lists.withColumn("_top", F.array(*[F.lit(n) for n in names]).cast("array<string>"))
+    else:
+        named = with_top_names(with_lists, top_skills(with_lists, k))
     return named.withColumn("skill_flags", flags_for(F.col("job_skills_list"), F.col("_top"))).drop("_top")
 
 

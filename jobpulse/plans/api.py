@@ -25,13 +25,13 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def paged_scan_replay(spark: SparkSession, base_dir: str, max_pages: int | None = None) -> DataFrame:
     """Pages the paging rule takes per run and term, until the first missing or empty page."""
-    taken = I.taken_pages(_pages(spark, base_dir), max_pages=max_pages)
+    taken = I.taken_pages(I.parse_pages(_pages(spark, base_dir)), max_pages=max_pages)
     return taken.select("run_id", "term_idx", "search_term", "page_no", "page_id", F.col("n_items").cast("int"))
 
 
 def paged_scan_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run and term: last page taken, whether paging finished, the next page to fetch."""
-    return I.resume_points(_pages(spark, base_dir))
+    return I.resume_points(I.parse_pages(_pages(spark, base_dir)))
 
 
 def api_items_explode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,17 +111,17 @@ def dropped_state_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_fault_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest health per run and term: landings, re-landings, failures, unusable bodies, items lacking a descriptor."""
-    pages = _pages(spark, base_dir)
+    parsed = I.parse_pages(_pages(spark, base_dir))
     keys = ["run_id", "term_idx"]
-    per_page = pages.groupBy(*keys, "page_id").agg(
+    per_page = parsed.groupBy(*keys, "page_id").agg(
         F.count(F.lit(1)).alias("copies"), F.min("search_term").alias("search_term"),
         F.max((F.col("http_status") != 200).cast("int")).alias("failed"),
-        F.max(((F.col("http_status") == 200) & I.item_list(F.col("body")).isNull()).cast("int")).alias("unusable"))
+        F.max(((F.col("http_status") == 200) & F.col("items").isNull()).cast("int")).alias("unusable"))
     health = per_page.groupBy(*keys).agg(
         F.min("search_term").alias("search_term"), F.sum("copies").alias("landed"),
         (F.sum("copies") - F.count(F.lit(1))).alias("relanded"),
         F.sum("failed").alias("failed"), F.sum("unusable").alias("unusable"))
-    taken = I.taken_pages(pages, with_body=True)
+    taken = I.taken_pages(parsed, with_items=True)
     per_taken = taken.groupBy(*keys).agg(F.count(F.lit(1)).alias("pages_taken"))
     missing = (I.explode_items(taken).where(F.col("descriptor").isNull())
                .groupBy(*keys).agg(F.count(F.lit(1)).alias("items_without_descriptor")))
@@ -197,7 +197,11 @@ def api_postings_load(spark: SparkSession, base_dir: str, stored_dir: str | None
         stored = store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
     except store.TableNotFound:
         stored = tables.posting_history(spark, base_dir)
-    batch = batches(spark, base_dir)
+    # Stage the clean batches once: the extract and the merge both read the staged copy,
+    # and a lost executor recomputes from it instead of re-parsing every response.
+    staged = work_dir(spark, "batch-stage")
+    batches(spark, base_dir).write.mode("errorifexists").parquet(staged)
+    batch = spark.read.parquet(staged)
     write_batch_extract(batch, f"{table_dir}-extract")
     merged = M.upsert(stored, M.ordered_batches(batch, I.run_starts(_pages(spark, base_dir))))
     store.publish(merged, table_dir)

@@ -55,7 +55,7 @@ def listing_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def _skills_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     skills = tables.job_skills(spark, base_dir)
     names = S.collect_top_names(S.top_skills(S.clean_lists(skills), 10))
-    return S.one_hot_wide(S.encode(skills, 10), names)
+    return S.one_hot_wide(S.encode(skills, 10, names=names), names)
 
 
 def bi_extract(spark: SparkSession, base_dir: str) -> DataFrame:

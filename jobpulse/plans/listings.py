@@ -97,7 +97,7 @@ def skill_one_hot_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """The skills table with one 0/1 column per top-ten skill, named after the skill."""
     skills = tables.job_skills(spark, base_dir)
     names = S.collect_top_names(S.top_skills(S.clean_lists(skills), 10))
-    return S.one_hot_wide(S.encode(skills, 10), names)
+    return S.one_hot_wide(S.encode(skills, 10, names=names), names)
 
 
 def skill_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
