@@ -71,3 +71,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Column, cols: Sequence
 
 def head_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(*order).limit(n)
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Lower-case and strip every column name; two columns ending up with one name is an error."""
+    names = [c.strip().lower() for c in df.columns]
+    clash = sorted({n for n in names if names.count(n) > 1})
+    if clash:
+        raise ValueError(f"column names collide after normalising: {clash}")
+    return df.toDF(*names)

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from jobpulse import defaults
 from jobpulse.operators import ingest as I
 from jobpulse.operators import merge as M
+from jobpulse.operators.common import normalize_column_names
 from jobpulse.session import work_dir
 from jobpulse.sources import csv_io, store, tables
 
 RAW = ["run_id", "term_idx", "page_no", "pos"] + defaults.RAW_POSTING_COLUMNS
 
+BATCH_SCHEMA = ("run_id BIGINT, term_idx INT, page_no INT, pos INT, role STRING, title STRING, city STRING, "
+                "state STRING, description STRING, posted_date DATE, close_date DATE, job_grade STRING, "
+                "salary_min STRING, salary_max STRING, employment_type STRING, is_remote BOOLEAN")
+
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.api_pages(spark, base_dir)
@@ -59,9 +64,20 @@ def write_batch_extract(batch: DataFrame, path: str) -> None:
     csv_io.write_csv(batch.select("run_id", *defaults.POSTING_COLUMNS), path, partition_by=["run_id"])
 
 
+def staged_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean batches written once to a new staging folder and read back.
+
+    Everything downstream (CSV extract, merge, result) reads the staged copy, so
+    the responses are parsed once and a lost executor recomputes from the stage.
+    """
+    staged = work_dir(spark, "batch-stage")
+    batches(spark, base_dir).write.mode("errorifexists").parquet(staged)
+    return spark.read.schema(BATCH_SCHEMA).parquet(staged)
+
+
 def api_batch_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean batch rows of every run; the batch extract is written as CSV on the way."""
-    batch = batches(spark, base_dir)
+    batch = staged_batches(spark, base_dir)
     write_batch_extract(batch, work_dir(spark, "batch-extract"))
     return batch
 
@@ -197,13 +213,10 @@ def api_postings_load(spark: SparkSession, base_dir: str, stored_dir: str | None
         stored = store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
     except store.TableNotFound:
         stored = tables.posting_history(spark, base_dir)
-    # Stage the clean batches once: the extract and the merge both read the staged copy,
-    # and a lost executor recomputes from it instead of re-parsing every response.
-    staged = work_dir(spark, "batch-stage")
-    batches(spark, base_dir).write.mode("errorifexists").parquet(staged)
-    batch = spark.read.parquet(staged)
+    batch = staged_batches(spark, base_dir)
     write_batch_extract(batch, f"{table_dir}-extract")
-    merged = M.upsert(stored, M.ordered_batches(batch, I.run_starts(_pages(spark, base_dir))))
+    merged = M.upsert(normalize_column_names(stored),
+                      M.ordered_batches(normalize_column_names(batch), I.run_starts(_pages(spark, base_dir))))
     store.publish(merged, table_dir)
     return store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
 

@@ -165,3 +165,12 @@ def test_term_overlap_pairs(spark, base, pages):
                 pairs[(t[i], t[j])] += 1
     want = sorted(((a, b, names[a], names[b], n) for (a, b), n in pairs.items()), key=repr)
     assert _rows(jobs.term_overlap_pairs(spark, base)) == want
+
+
+def test_normalize_column_names(spark):
+    from jobpulse.operators.common import normalize_column_names
+
+    df = spark.createDataFrame([(1, 2)], "` Role ` INT, Title INT")
+    assert normalize_column_names(df).columns == ["role", "title"]
+    with pytest.raises(ValueError):
+        normalize_column_names(spark.createDataFrame([(1, 2)], "`A` INT, `a ` INT"))
