@@ -150,3 +150,16 @@ def slice_cube(postings: DataFrame) -> DataFrame:
     postings_n = F.when(F.col("grouping_id").bitwiseAND(1) == 1, F.col("_postings")).otherwise(F.col("_rows"))
     return cube.select(F.col("grouping_id").cast("int"), "seniority", "state", "skill_cluster",
                        postings_n.cast("bigint").alias("postings"))
+
+
+def close_window(postings: DataFrame, by: str = "role", within_days: int = 14) -> DataFrame:
+    """How long postings stay open: rows with both dates (close on or after publication), the
+    exact median of days open, and how many close within ``within_days``."""
+    days = F.datediff(F.col("close_date"), F.col("posted_date"))
+    dated = postings.where(F.col("posted_date").isNotNull() & F.col("close_date").isNotNull()).select(
+        by, days.alias("days")).where(F.col("days") >= 0)
+    out = dated.groupBy(by).agg(
+        F.count(F.lit(1)).alias("postings"), F.percentile(F.col("days"), 0.5).alias("median_days"),
+        F.count_if(F.col("days") <= within_days).alias("within_window"))
+    return out.select(by, "postings", "median_days", F.col("within_window").cast("bigint").alias("within_14_days"),
+                      (F.col("within_window") / F.col("postings")).alias("share_within_14_days"))

@@ -110,9 +110,15 @@ def search_items(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
         F.col("descriptor").isNotNull())
 
 
-def flatten(items: DataFrame) -> DataFrame:
-    """The raw posting table: eleven fields per descriptor, shapes reduced to text."""
+def flatten(items: DataFrame, with_pay_period: bool = False) -> DataFrame:
+    """The raw posting table: eleven fields per descriptor, shapes reduced to text.
+
+    ``with_pay_period`` adds ``pay_period``, the RateIntervalCode of the first
+    remuneration entry (e.g. PA per year, PH per hour).
+    """
     d = F.col("descriptor")
+    extra = ([J.first_element_field(J.get(d, "$.PositionRemuneration"), "RateIntervalCode").alias("pay_period")]
+             if with_pay_period else [])
     return items.select(
         *RUN_TERM, "page_no", "pos",
         F.col("search_term").alias("role"),
@@ -126,6 +132,7 @@ def flatten(items: DataFrame) -> DataFrame:
         J.first_element_field(J.get(d, "$.PositionRemuneration"), "MaximumRange").alias("salary_max"),
         J.schedule_code(J.get(d, "$.PositionSchedule")).alias("schedule_code"),
         J.remote_flag(J.get(d, "$.RemoteIndicator")).alias("is_remote"),
+        *extra,
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse import defaults
+from jobpulse.operators import history as H
 from jobpulse.operators import ingest as I
 from jobpulse.operators import merge as M
 from jobpulse.operators.common import normalize_column_names
@@ -117,6 +118,18 @@ def null_fractions(spark: SparkSession, base_dir: str) -> DataFrame:
                           F.col("s.null_share").alias("null_share"))
 
 
+def salary_by_pay_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Salary midpoint count, extremes and exact quartiles per pay period of the search items.
+
+    Over the first-seen deduplicated items of all runs. The stored postings table
+    drops the pay period, so its salary reports mix hourly and yearly figures;
+    this report shows how far apart they are.
+    """
+    raw = I.flatten(I.search_items(_pages(spark, base_dir)), with_pay_period=True)
+    dedup = I.first_seen(raw)
+    return H.salary_summary(dedup, "pay_period")
+
+
 def dropped_state_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated items per derived state value that the US-state filter removes."""
     dedup = api_first_seen_dedup(spark, base_dir)

@@ -92,6 +92,11 @@ def slice_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.slice_cube(_postings(spark, base_dir))
 
 
+def posting_close_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days between publication and application close per search role: a hiring-urgency signal."""
+    return H.close_window(_postings(spark, base_dir))
+
+
 # ---- text features -------------------------------------------------------------------
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -171,3 +171,11 @@ WITH {_TOKENS}, {_VOCAB}, {_WEIGHTS}, {_KEYWORDS}
 SELECT term, count(*)::BIGINT AS postings, term IN ({_BOOST}) AS is_listed_skill
 FROM (SELECT unnest(top_keywords) AS term FROM k) GROUP BY term
 """
+
+POSTING_CLOSE_WINDOW = """
+WITH d AS (SELECT role, datediff('day', posted_date, close_date) AS days FROM posting_history
+           WHERE posted_date IS NOT NULL AND close_date IS NOT NULL)
+SELECT role, count(*)::BIGINT AS postings, quantile_cont(days, 0.5) AS median_days,
+       count_if(days <= 14)::BIGINT AS within_14_days, count_if(days <= 14) / count(*) AS share_within_14_days
+FROM d WHERE days >= 0 GROUP BY role
+"""

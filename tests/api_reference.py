@@ -208,3 +208,11 @@ def upsert(history, batch_rows):
     for r in batch_rows:
         table[key_of(r)] = {c: r[c] for c in defaults.POSTING_COLUMNS}
     return list(table.values())
+
+
+def plain_number(text):
+    """A salary text as float when it is a plain decimal number after stripping, else None."""
+    if text is None:
+        return None
+    t = text.strip()
+    return float(t) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) else None

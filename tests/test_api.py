@@ -174,3 +174,27 @@ def test_normalize_column_names(spark):
     assert normalize_column_names(df).columns == ["role", "title"]
     with pytest.raises(ValueError):
         normalize_column_names(spark.createDataFrame([(1, 2)], "`A` INT, `a ` INT"))
+
+
+def test_salary_by_pay_period(spark, base, pages):
+    import statistics
+
+    raw = ref.flatten(ref.explode(pages))
+    periods = {}
+    for r in ref.explode(pages):
+        rem = r["desc"].get("PositionRemuneration")
+        first = rem[0] if isinstance(rem, list) and rem and isinstance(rem[0], dict) else {}
+        periods[(r["run_id"], r["term_idx"], r["page_no"], r["pos"])] = ref._text(first.get("RateIntervalCode"))
+    mids = {}
+    for r in ref.first_seen(raw):
+        lo, hi = ref.plain_number(r["salary_min"]), ref.plain_number(r["salary_max"])
+        if lo is not None and hi is not None:
+            key = periods[(r["run_id"], r["term_idx"], r["page_no"], r["pos"])]
+            mids.setdefault(key, []).append((lo + hi) / 2)
+    got = {r.pay_period: r for r in jobs.salary_by_pay_period(spark, base).collect()}
+    assert set(got) == set(mids)
+    for key, values in mids.items():
+        values.sort()
+        r = got[key]
+        assert r.n == len(values) and r.min_mid == values[0] and r.max_mid == values[-1]
+        assert abs(r.median - statistics.median(values)) < 1e-6

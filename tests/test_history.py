@@ -34,3 +34,9 @@ CASES = [
 def test_matches_reference_sql(spark, sf_dir, odd_dir, where, job, reference):
     base = sf_dir if where == "sf" else odd_dir
     assert_same(job(spark, base), duck_for(base), reference)
+
+
+@pytest.mark.parametrize("where", ["sf", "odd"])
+def test_close_window(spark, sf_dir, odd_dir, where):
+    base = sf_dir if where == "sf" else odd_dir
+    assert_same(jobs.posting_close_window(spark, base), duck_for(base), sql.POSTING_CLOSE_WINDOW)
