@@ -12,18 +12,30 @@ from pyspark.sql import functions as F
 from jobpulse.functions.dates import leading_date, month_start
 from jobpulse.operators import listings as L
 from jobpulse.operators import skills as S
-from jobpulse.sources import tables
+from jobpulse.session import work_dir
+from jobpulse.sources import csv_io, tables
 
 
 def _grouped(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.group_titles(tables.job_postings(spark, base_dir))
 
 
-def job_title_grouping(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Role group per listing row and the processing date, as the listing job delivers them."""
+def _grouped_dated(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.title_grouping(tables.job_postings(spark, base_dir))
 
 
+def job_title_grouping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The listing job: role group per listing row and the processing date.
+
+    Writes the jobs extract as flat CSV files without an index column (dates as
+    yyyy-mm-dd); a processing timestamp that holds no date stops the job here.
+    Returns the grouped rows with the date as DATE.
+    """
+    grouped = _grouped_dated(spark, base_dir)
+    csv_io.write_csv(grouped, work_dir(spark, "jobs-extract"))
+    return grouped
+
+
 def role_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of listing rows per role group, Other included in the denominator."""
     return L.role_share(_grouped(spark, base_dir))
@@ -46,7 +58,7 @@ def title_rule_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_trend_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing rows per processing month and role group."""
-    return L.trend_by_group(job_title_grouping(spark, base_dir))
+    return L.trend_by_group(_grouped_dated(spark, base_dir))
 
 
 def listing_preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,8 +101,18 @@ def top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def job_skills_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned skill list per row and 0/1 flags for the ten most-mentioned skills."""
-    return S.encode(tables.job_skills(spark, base_dir), 10)
+    """The skills job: cleaned skill list per row and 0/1 flags for the ten most-mentioned skills.
+
+    Writes the skills extract with one INT column per top skill, named after it,
+    in rank order (lists as JSON text); a skill named like an existing column is
+    refused. Returns the rows with the flags as one array.
+    """
+    skills = tables.job_skills(spark, base_dir)
+    names = S.collect_top_names(S.top_skills(S.clean_lists(skills), 10))
+    encoded = S.encode(skills, 10, names=names)
+    wide = S.one_hot_wide(encoded, names).withColumn("job_skills_list", F.to_json("job_skills_list"))
+    csv_io.write_csv(wide, work_dir(spark, "skills-extract"))
+    return encoded
 
 
 def skill_one_hot_wide(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,7 +169,7 @@ def skill_trend_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def postings_skills_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing rows with role group, processing date, cleaned skills and top-skill flags."""
-    listings = job_title_grouping(spark, base_dir)
+    listings = _grouped_dated(spark, base_dir)
     skills = tables.job_skills(spark, base_dir)
     top = S.top_skills(S.clean_lists(skills), 10)
     # Rows equal in posting_id are copies, so one skills row per id carries the list.
