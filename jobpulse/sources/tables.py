@@ -39,24 +39,40 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a scan at least ``min_partitions`` tasks (default: the cluster's parallelism).
+# Inputs up to this size may be spread over more tasks than their file splits give
+# (setting ``jobpulse.spread.maxBytes``).
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def spread(df: DataFrame, size_bytes: int, min_partitions: int | None = None) -> DataFrame:
+    """Give a small scan at least ``min_partitions`` tasks (default: the cluster's parallelism).
 
     A small table stored as one Parquet row group scans in a single task, leaving
-    JSON parsing and text cleaning on one core. Only such scans get a round-robin
-    repartition; a large table already scans in many splits and is left as it is,
-    so this never adds a shuffle at scale.
+    JSON parsing and text cleaning on one core. Such a scan gets a round-robin
+    repartition, but only when the input is at most ``jobpulse.spread.maxBytes``
+    (1 GiB by default): a large table already scans in many splits and is never
+    shuffled for this.
     """
     spark = df.sparkSession
+    limit = int(spark.conf.get("jobpulse.spread.maxBytes", str(SPREAD_MAX_BYTES)))
     floor = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= floor:
+    if size_bytes > limit or df.rdd.getNumPartitions() >= floor:
         return df
     return df.repartition(floor)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """Read one input table stored as ``<base_dir>/<name>.parquet`` with its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)), min_partitions)
+    path = table_path(base_dir, name)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread(df, input_bytes(spark, path), min_partitions)
 
 
 def api_pages(spark: SparkSession, base_dir: str) -> DataFrame:

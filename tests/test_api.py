@@ -8,16 +8,16 @@ import api_reference as ref
 from jobpulse import defaults
 from jobpulse.plans import api as jobs
 
-from conftest import _norm
+from helpers import norm
 
 
 def _rows(df, cols=None):
     cols = cols or df.columns
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=repr)
+    return sorted((tuple(norm(r[c]) for c in cols) for r in df.collect()), key=repr)
 
 
 def _want(dicts, cols):
-    return sorted((tuple(_norm(d[c]) for c in cols) for d in dicts), key=repr)
+    return sorted((tuple(norm(d[c]) for c in cols) for d in dicts), key=repr)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -135,7 +135,7 @@ def test_dedup_shape_and_nulls(spark, base, pages):
     nulls = {r[0]: r[2] for r in _rows(jobs.null_fractions(spark, base))}
     for col in defaults.RAW_POSTING_COLUMNS:
         share = sum(1 for r in dedup if r[col] is None) / len(dedup) if dedup else None
-        assert nulls[col] == _norm(share)
+        assert nulls[col] == norm(share)
 
 
 def test_dropped_states(spark, base, pages):

@@ -10,7 +10,7 @@ from jobpulse.plans import exports, listings_sql
 from jobpulse.session import work_dir
 from jobpulse.sources import store, tables
 
-from conftest import assert_same, duck_for, rows_of_spark
+from helpers import assert_same, duck_for, rows_of_spark
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

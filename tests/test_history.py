@@ -5,7 +5,7 @@ import pytest
 from jobpulse.plans import history as jobs
 from jobpulse.plans import history_sql as sql
 
-from conftest import assert_same, duck_for
+from helpers import assert_same, duck_for
 
 CASES = [
     (jobs.history_role_share, sql.HISTORY_ROLE_SHARE),

@@ -5,7 +5,7 @@ import pytest
 from jobpulse.plans import listings as jobs
 from jobpulse.plans import listings_sql as sql
 
-from conftest import assert_same, duck_for
+from helpers import assert_same, duck_for
 
 CASES = [
     (jobs.role_share, sql.ROLE_SHARE),

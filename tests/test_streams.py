@@ -15,7 +15,7 @@ from jobpulse.session import work_dir
 from jobpulse.sources import tables
 from jobpulse.streaming import jobs as streams
 
-from conftest import rows_of_spark
+from helpers import rows_of_spark
 
 
 def _split(src: str, dest: str, parts: int, seed: int, extra_copies: int = 0) -> list[str]:
