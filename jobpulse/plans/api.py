@@ -57,6 +57,7 @@ def api_first_seen_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean batch rows of every run, with the helper columns that place each row in its run."""
     return I.clean(api_first_seen_dedup(spark, base_dir))
 
 
