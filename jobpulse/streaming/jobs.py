@@ -10,9 +10,10 @@ and overwritten on replay, which makes every write idempotent:
 * listing dedup keeps the seen ids in the state store and appends new rows to a
   Parquet sink that commits exactly once;
 * the search-extract merge lands raw responses partitioned by run, rebuilds the
-  clean batch of each run the micro-batch touched, and publishes a new version
-  of the stored table. Late or re-landed responses only cause their run to be
-  rebuilt, so the result never depends on micro-batch boundaries.
+  clean batch of each run the micro-batch touched, merges again only the keys
+  those runs held before or hold now, and publishes a new version of the stored
+  table. Late or re-landed responses only cause their run to be rebuilt, so the
+  result never depends on micro-batch boundaries.
 """
 
 from __future__ import annotations
@@ -139,14 +140,36 @@ def run_postings_merge(spark: SparkSession, source_dir: str, history: DataFrame,
                     "description STRING, posted_date DATE, close_date DATE, job_grade STRING, salary_min STRING, "
                     "salary_max STRING, employment_type STRING, is_remote BOOLEAN, run_id BIGINT")
 
+    def keys_of_runs(runs: list[int]) -> DataFrame | None:
+        paths = [f"{built}/run_id={r}" for r in runs if store.is_committed(spark, f"{built}/run_id={r}")]
+        if not paths:
+            return None
+        return spark.read.schema(batch_schema).option("basePath", built).parquet(*paths).select(*M.KEY)
+
     def each(batch: DataFrame, epoch_id: int) -> None:
         runs = land_pages(batch, epoch_id, landed)
         if not runs:
             return
+        # Keys the touched runs held before this batch, saved before they are rebuilt; a
+        # replayed batch finds them saved by its first attempt.
+        before = f"{work}/touched/epoch={epoch_id:012d}"
+        if not store.is_committed(spark, before):
+            old = keys_of_runs(runs)
+            (old if old is not None else spark.createDataFrame([], batch_schema).select(*M.KEY)) \
+                .write.mode("overwrite").parquet(before)
         _rebuild_runs(landed_pages(spark, landed, runs), runs, built, I.clean_batches)
+        touched = spark.read.parquet(before)
+        now = keys_of_runs(runs)
+        if now is not None:
+            touched = touched.unionByName(now)
+        touched = touched.distinct()
         all_batches = spark.read.schema(batch_schema).parquet(built)
         starts = I.run_starts(landed_pages(spark, landed))
-        store.publish(M.upsert(history, M.ordered_batches(all_batches, starts)), stored)
+        try:
+            previous = store.read_current(spark, stored, tables.POSTINGS_SCHEMA)
+        except store.TableNotFound:
+            previous = history
+        store.publish(M.upsert_touched(previous, history, M.ordered_batches(all_batches, starts), touched), stored)
 
     query = (read_stream(spark, source_dir, "api_pages", glob, max_files).writeStream.foreachBatch(each)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
