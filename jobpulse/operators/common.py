@@ -80,3 +80,28 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     if clash:
         raise ValueError(f"column names collide after normalising: {clash}")
     return df.toDF(*names)
+
+
+def filter_allowlist(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
+    """Rows whose ``col`` equals, case-sensitively, one of ``values`` (a set lookup)."""
+    return df.where(F.col(col).isin(list(values)))
+
+
+def null_shares(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Per column: the row count and the share of missing values, in one pass.
+
+    Null is missing, and so is NaN in floating-point columns; '' is a value. With
+    no rows the share is null.
+    """
+    cols = list(cols or df.columns)
+    kinds = dict(df.dtypes)
+
+    def missing(c: str) -> Column:
+        m = F.col(c).isNull()
+        return m | F.isnan(F.col(c)) if kinds[c] in ("double", "float") else m
+
+    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.avg(missing(c).cast("double")).alias(c) for c in cols])
+    stacked = agg.select("_rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_share")) for c in cols])).alias("s"))
+    return stacked.select(F.col("s.column_name").alias("column_name"), F.col("_rows").cast("bigint").alias("rows"),
+                          F.col("s.null_share").alias("null_share"))

@@ -15,7 +15,7 @@ from jobpulse import defaults
 from jobpulse.functions import json as J
 from jobpulse.functions.dates import leading_date
 from jobpulse.functions.text import decode_with_fallback, replace_value, strip_whitespace
-from jobpulse.operators.common import keep_first, keep_last
+from jobpulse.operators.common import filter_allowlist, keep_first, keep_last
 
 RUN_TERM = ["run_id", "term_idx"]
 ITEMS_PATH = "$.SearchResult.SearchResultItems"
@@ -171,7 +171,7 @@ def clean(dedup: DataFrame, states=None) -> DataFrame:
         decode_with_fallback(F.col("schedule_code"), defaults.EMPLOYMENT_TYPES).alias("employment_type"),
         "is_remote",
     )
-    return out.where(F.col("state").isin(list(states)))
+    return filter_allowlist(out, "state", states)
 
 
 def clean_batches(pages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from jobpulse import defaults
 from jobpulse.operators import history as H
 from jobpulse.operators import ingest as I
 from jobpulse.operators import merge as M
-from jobpulse.operators.common import normalize_column_names
+from jobpulse.operators.common import normalize_column_names, null_shares
 from jobpulse.session import work_dir
 from jobpulse.sources import csv_io, store, tables
 
@@ -109,14 +109,7 @@ def dedup_shape_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_fractions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of nulls per raw posting column after first-seen dedup ('' is not null)."""
-    dedup = api_first_seen_dedup(spark, base_dir)
-    cols = defaults.RAW_POSTING_COLUMNS
-    agg = dedup.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in cols])
-    stacked = agg.select("_rows", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_share")) for c in cols])).alias("s"))
-    return stacked.select(F.col("s.column_name").alias("column_name"), F.col("_rows").cast("bigint").alias("rows"),
-                          F.col("s.null_share").alias("null_share"))
+    return null_shares(api_first_seen_dedup(spark, base_dir), defaults.RAW_POSTING_COLUMNS)
 
 
 def salary_by_pay_period(spark: SparkSession, base_dir: str) -> DataFrame:

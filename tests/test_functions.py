@@ -118,3 +118,13 @@ def test_keep_first_and_last_treat_nulls_as_equal(spark):
     last = {r.k: r.v for r in keep_last(df, ["k"], F.col("o")).collect()}
     assert first == {None: "a", "k": "d"}
     assert last == {None: "b", "k": "c"}
+
+
+def test_null_shares_count_nan_and_not_empty_text(spark):
+    from jobpulse.operators.common import null_shares
+
+    df = spark.createDataFrame([("a", 1.0), ("", float("nan")), (None, None), ("b", 2.0)], "t string, x double")
+    got = {r.column_name: (r.rows, r.null_share) for r in null_shares(df).collect()}
+    assert got == {"t": (4, 0.25), "x": (4, 0.5)}
+    empty = null_shares(spark.createDataFrame([], "t string")).collect()
+    assert [(r.rows, r.null_share) for r in empty] == [(0, None)]
