@@ -7,7 +7,7 @@ batch into the stored postings table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobpulse import defaults
@@ -178,6 +178,37 @@ def term_overlap_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("shared").cast("bigint"))
 
 
+def run_over_run_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fetch run and search term: postings returned, how many are new since the previous run,
+    and how many of the previous run's postings are gone.
+
+    Runs are ordered by their earliest response (ties: smaller run_id); the first
+    run has no previous one, so all its postings are new. Postings are distinct
+    non-null MatchedObjectIds of the items taken. Each run is paired with the
+    next through one full outer join on (run, term, posting), so no term or run is
+    gathered into a single task.
+    """
+    pages = _pages(spark, base_dir)
+    items = (I.search_items(pages).where(F.col("matched_object_id").isNotNull())
+             .select("run_id", "term_idx", "search_term", "matched_object_id").distinct())
+    # one row per fetch run
+    ranked = I.run_starts(pages).withColumn("rank", F.row_number().over(Window.orderBy("run_start", "run_id")))
+    last_rank = ranked.agg(F.max("rank")).scalar()
+    cur = items.join(ranked.select("run_id", "rank"), "run_id").select(
+        "rank", "term_idx", "search_term", "matched_object_id", F.lit(1).alias("_now"))
+    prev = cur.select((F.col("rank") + 1).alias("rank"), "term_idx", F.col("search_term").alias("_prev_term"),
+                      "matched_object_id", F.lit(1).alias("_before"))
+    both = cur.join(prev, ["rank", "term_idx", "matched_object_id"], "full_outer").where(F.col("rank") <= last_rank)
+    per = both.groupBy("rank", "term_idx").agg(
+        F.min(F.coalesce("search_term", "_prev_term")).alias("search_term"),
+        F.count_if(F.col("_now") == 1).alias("postings"),
+        F.count_if((F.col("_now") == 1) & F.col("_before").isNull()).alias("new_postings"),
+        F.count_if(F.col("_now").isNull() & (F.col("_before") == 1)).alias("gone_postings"))
+    return per.join(ranked, "rank").select(
+        "run_id", "run_start", F.col("term_idx").cast("int"), "search_term",
+        *[F.col(c).cast("bigint").alias(c) for c in ["postings", "new_postings", "gone_postings"]])
+
+
 # ---- merging into the stored table ---------------------------------------------------
 
 def _ordered_batches(spark: SparkSession, base_dir: str) -> DataFrame:

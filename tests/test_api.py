@@ -198,3 +198,24 @@ def test_salary_by_pay_period(spark, base, pages):
         r = got[key]
         assert r.n == len(values) and r.min_mid == values[0] and r.max_mid == values[-1]
         assert abs(r.median - statistics.median(values)) < 1e-6
+
+
+def test_run_over_run_churn(spark, base, pages):
+    order, starts = ref.run_order(pages)
+    found = collections.defaultdict(set)
+    names = {}
+    for r in ref.explode(pages):
+        if r["matched_object_id"] is not None:
+            found[(r["run_id"], r["term_idx"])].add(r["matched_object_id"])
+            names[r["term_idx"]] = r["search_term"]
+    want = []
+    for i, run in enumerate(order):
+        before = order[i - 1] if i else None
+        for term in sorted(names):
+            now = found.get((run, term), set())
+            prev = found.get((before, term), set()) if before is not None else set()
+            if now or prev:
+                want.append((run, term, names[term], len(now), len(now - prev), len(prev - now)))
+    got = [(r.run_id, r.term_idx, r.search_term, r.postings, r.new_postings, r.gone_postings)
+           for r in jobs.run_over_run_churn(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -25,7 +25,7 @@ JOBS = [
     api.paged_scan_replay, api.paged_scan_resume, api.api_items_explode, api.api_items_flatten,
     api.api_first_seen_dedup, api.dedup_shape_audit, api.null_fractions, api.dropped_state_values,
     api.page_fault_report, api.term_overlap_pairs, api.history_append, api.extract_table_diff,
-    api.upsert_change_audit,
+    api.upsert_change_audit, api.run_over_run_churn, api.salary_by_pay_period, history.posting_close_window,
 ]
 
 # Operators that may feed a single-partition exchange: their output is already
