@@ -1,5 +1,9 @@
 """Structured Streaming forms of the jobs.
 
+Each job comes as ``start_*`` (returns the running query; default trigger every
+minute), ``current_*`` (reads the table the stream keeps) and ``run_*`` (processes
+all input present now, then returns the current table).
+
 Sources are Parquet folders read as file streams with a declared schema; progress
 lives in a checkpoint folder, so a restarted query neither loses nor repeats
 input. Sinks are written per micro-batch under a folder named after the batch id
@@ -56,10 +60,17 @@ def _latest_rows(spark: SparkSession, path: str, key: list[str], schema: str) ->
         raise
 
 
-def start_running_counts(counts: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(out_dir))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
+CONTINUOUS = {"processingTime": "1 minute"}
+TO_COMPLETION = {"availableNow": True}
+
+
+def _start(df: DataFrame, checkpoint: str, trigger: dict, output_mode: str = "update", each=None,
+           path: str | None = None) -> StreamingQuery:
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+    if each is not None:
+        writer = writer.foreachBatch(each)
+    else:
+        writer = writer.format("parquet").option("path", path)
     return writer.start()
 
 
@@ -69,37 +80,65 @@ def skill_mentions_stream(skills: DataFrame) -> DataFrame:
     return S.mention_counts(S.clean_lists(skills))
 
 
-def run_skill_counts(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
-                     max_files: int | None = None) -> DataFrame:
-    """Keep mention counts per skill current over a stream of skills rows; returns the current table."""
+def start_skill_counts(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
+                       max_files: int | None = None, trigger: dict = CONTINUOUS) -> StreamingQuery:
+    """Keep mention counts per skill current over a stream of skills rows."""
     counts = skill_mentions_stream(read_stream(spark, source_dir, "job_skills", glob, max_files))
-    start_running_counts(counts, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+    return _start(counts, f"{work}/checkpoint", trigger, each=_epoch_writer(f"{work}/counts"))
+
+
+def current_skill_counts(spark: SparkSession, work: str) -> DataFrame:
     return _latest_rows(spark, f"{work}/counts", ["skill"], "skill STRING, mentions BIGINT")
 
 
+def run_skill_counts(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
+    """Process all present skills rows, then return the current counts."""
+    start_skill_counts(spark, source_dir, work, glob, max_files, TO_COMPLETION).awaitTermination()
+    return current_skill_counts(spark, work)
+
+
 # ---- listings -------------------------------------------------------------------------
 
-def run_role_share(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
-                   max_files: int | None = None) -> DataFrame:
-    """Keep rows per role group current over a stream of listings; shares over the current counts."""
+def start_role_share(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
+                     max_files: int | None = None, trigger: dict = CONTINUOUS) -> StreamingQuery:
+    """Keep rows per role group current over a stream of listings."""
     listings = read_stream(spark, source_dir, "job_postings", glob, max_files)
     counts = L.group_titles(listings).groupBy("job_group").agg(F.count(F.lit(1)).alias("postings"))
-    start_running_counts(counts, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+    return _start(counts, f"{work}/checkpoint", trigger, each=_epoch_writer(f"{work}/counts"))
+
+
+def current_role_share(spark: SparkSession, work: str) -> DataFrame:
     current = _latest_rows(spark, f"{work}/counts", ["job_group"], "job_group STRING, postings BIGINT")
     return with_share(current, "postings").select("job_group", "postings", "share")
 
 
-def run_listing_dedup(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+def run_role_share(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
+                   max_files: int | None = None) -> DataFrame:
+    """Process all present listings, then return the current shares."""
+    start_role_share(spark, source_dir, work, glob, max_files, TO_COMPLETION).awaitTermination()
+    return current_role_share(spark, work)
+
+
+def start_listing_dedup(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
+                        max_files: int | None = None, trigger: dict = CONTINUOUS) -> StreamingQuery:
     """Append each new posting_id once to a clean table; repeats, late ones included, are dropped."""
     listings = read_stream(spark, source_dir, "job_postings", glob, max_files)
-    query = (listings.dropDuplicates(["posting_id"]).writeStream.outputMode("append").format("parquet")
-             .option("path", f"{work}/clean").option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    return _start(listings.dropDuplicates(["posting_id"]), f"{work}/checkpoint", trigger, "append",
+                  path=f"{work}/clean")
+
+
+def current_listing_dedup(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.schema(tables.LISTINGS_SCHEMA).parquet(f"{work}/clean")
 
 
+def run_listing_dedup(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
+    """Process all present listings, then return the clean table."""
+    start_listing_dedup(spark, source_dir, work, glob, max_files, TO_COMPLETION).awaitTermination()
+    return current_listing_dedup(spark, work)
+
+
 # ---- search responses -----------------------------------------------------------------
 
 def land_pages(batch: DataFrame, epoch_id: int, landed_dir: str) -> list[int]:
@@ -132,19 +171,25 @@ def _rebuild_runs(pages: DataFrame, runs: list[int], out_dir: str, build) -> Non
          .write.mode("overwrite").parquet(f"{out_dir}/run_id={run}"))
 
 
-def run_postings_merge(spark: SparkSession, source_dir: str, history: DataFrame, work: str,
-                       glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Keep the stored postings table merged with a stream of landed search responses."""
+BATCH_SCHEMA = ("term_idx INT, page_no INT, pos INT, role STRING, title STRING, city STRING, state STRING, "
+                "description STRING, posted_date DATE, close_date DATE, job_grade STRING, salary_min STRING, "
+                "salary_max STRING, employment_type STRING, is_remote BOOLEAN, run_id BIGINT")
+
+
+def start_postings_merge(spark: SparkSession, source_dir: str, history: DataFrame, work: str,
+                         glob: str | None = None, max_files: int | None = None,
+                         trigger: dict = CONTINUOUS) -> StreamingQuery:
+    """Keep the stored postings table merged with a stream of landed search responses.
+
+    ``history`` is the stored table before the first response arrives.
+    """
     landed, built, stored = f"{work}/landed", f"{work}/batches", f"{work}/stored"
-    batch_schema = ("term_idx INT, page_no INT, pos INT, role STRING, title STRING, city STRING, state STRING, "
-                    "description STRING, posted_date DATE, close_date DATE, job_grade STRING, salary_min STRING, "
-                    "salary_max STRING, employment_type STRING, is_remote BOOLEAN, run_id BIGINT")
 
     def keys_of_runs(runs: list[int]) -> DataFrame | None:
         paths = [f"{built}/run_id={r}" for r in runs if store.is_committed(spark, f"{built}/run_id={r}")]
         if not paths:
             return None
-        return spark.read.schema(batch_schema).option("basePath", built).parquet(*paths).select(*M.KEY)
+        return spark.read.schema(BATCH_SCHEMA).option("basePath", built).parquet(*paths).select(*M.KEY)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         runs = land_pages(batch, epoch_id, landed)
@@ -155,7 +200,7 @@ def run_postings_merge(spark: SparkSession, source_dir: str, history: DataFrame,
         before = f"{work}/touched/epoch={epoch_id:012d}"
         if not store.is_committed(spark, before):
             old = keys_of_runs(runs)
-            (old if old is not None else spark.createDataFrame([], batch_schema).select(*M.KEY)) \
+            (old if old is not None else spark.createDataFrame([], BATCH_SCHEMA).select(*M.KEY)) \
                 .write.mode("overwrite").parquet(before)
         _rebuild_runs(landed_pages(spark, landed, runs), runs, built, I.clean_batches)
         touched = spark.read.parquet(before)
@@ -163,7 +208,7 @@ def run_postings_merge(spark: SparkSession, source_dir: str, history: DataFrame,
         if now is not None:
             touched = touched.unionByName(now)
         touched = touched.distinct()
-        all_batches = spark.read.schema(batch_schema).parquet(built)
+        all_batches = spark.read.schema(BATCH_SCHEMA).parquet(built)
         starts = I.run_starts(landed_pages(spark, landed))
         try:
             previous = store.read_current(spark, stored, tables.POSTINGS_SCHEMA)
@@ -171,17 +216,26 @@ def run_postings_merge(spark: SparkSession, source_dir: str, history: DataFrame,
             previous = history
         store.publish(M.upsert_touched(previous, history, M.ordered_batches(all_batches, starts), touched), stored)
 
-    query = (read_stream(spark, source_dir, "api_pages", glob, max_files).writeStream.foreachBatch(each)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    pages = read_stream(spark, source_dir, "api_pages", glob, max_files)
+    return _start(pages, f"{work}/checkpoint", trigger, "append", each=each)
+
+
+def current_postings(spark: SparkSession, work: str, history: DataFrame) -> DataFrame:
     try:
-        return store.read_current(spark, stored, tables.POSTINGS_SCHEMA)
+        return store.read_current(spark, f"{work}/stored", tables.POSTINGS_SCHEMA)
     except store.TableNotFound:
         return history
 
 
-def run_term_item_counts(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
+def run_postings_merge(spark: SparkSession, source_dir: str, history: DataFrame, work: str,
+                       glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Process all present landed responses, then return the stored table."""
+    start_postings_merge(spark, source_dir, history, work, glob, max_files, TO_COMPLETION).awaitTermination()
+    return current_postings(spark, work, history)
+
+
+def start_term_item_counts(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
+                           max_files: int | None = None, trigger: dict = CONTINUOUS) -> StreamingQuery:
     """Keep items and distinct postings per search term current over a stream of landed responses."""
     landed, built, current = f"{work}/landed", f"{work}/items", f"{work}/counts"
     item_schema = "search_term STRING, matched_object_id STRING, run_id BIGINT"
@@ -198,7 +252,16 @@ def run_term_item_counts(spark: SparkSession, source_dir: str, work: str, glob:
                       lambda p: I.search_items(p).select("search_term", "matched_object_id", "run_id"))
         store.publish(counts_of(spark.read.schema(item_schema).parquet(built)), current)
 
-    query = (read_stream(spark, source_dir, "api_pages", glob, max_files).writeStream.foreachBatch(each)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return store.read_or_empty(spark, current, "search_term STRING, items BIGINT, postings BIGINT")
+    pages = read_stream(spark, source_dir, "api_pages", glob, max_files)
+    return _start(pages, f"{work}/checkpoint", trigger, "append", each=each)
+
+
+def current_term_item_counts(spark: SparkSession, work: str) -> DataFrame:
+    return store.read_or_empty(spark, f"{work}/counts", "search_term STRING, items BIGINT, postings BIGINT")
+
+
+def run_term_item_counts(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
+    """Process all present landed responses, then return the current counts."""
+    start_term_item_counts(spark, source_dir, work, glob, max_files, TO_COMPLETION).awaitTermination()
+    return current_term_item_counts(spark, work)

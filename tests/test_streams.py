@@ -95,3 +95,20 @@ def test_term_item_counts_stream(spark, base, tmp_path):
     want = items.groupBy("search_term").agg(F.count(F.lit(1)).alias("items"),
                                             F.count_distinct("matched_object_id").alias("postings"))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_running_query_keeps_counts_current(spark, base, tmp_path):
+    src = tmp_path / "in"
+    files = _split(f"{base}/job_skills.parquet", str(tmp_path / "all"), 2, seed=9)
+    os.makedirs(src)
+    work = work_dir(spark, "t-running")
+    shutil.copy(files[0], src / os.path.basename(files[0]))
+    query = streams.start_skill_counts(spark, str(src), work, "part-*.parquet", 1, {"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        shutil.copy(files[1], src / os.path.basename(files[1]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = streams.current_skill_counts(spark, work)
+    assert rows_of_spark(got) == rows_of_spark(listings.skill_mention_counts(spark, base))
