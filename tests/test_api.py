@@ -219,3 +219,41 @@ def test_run_over_run_churn(spark, base, pages):
     got = [(r.run_id, r.term_idx, r.search_term, r.postings, r.new_postings, r.gone_postings)
            for r in jobs.run_over_run_churn(spark, base).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_page_fault_report(spark, base, pages):
+    taken = ref.taken_pages(pages)
+    want = {}
+    for p in pages:
+        key = (p["run_id"], p["term_idx"])
+        want.setdefault(key, {"term": p["search_term"], "landed": 0, "ids": set(), "failed": set(), "unusable": set()})
+        w = want[key]
+        w["landed"] += 1
+        w["ids"].add(p["page_id"])
+        if p["http_status"] != 200:
+            w["failed"].add(p["page_id"])
+        elif ref._items(p) is None:
+            w["unusable"].add(p["page_id"])
+    rows = []
+    for (run, term), w in want.items():
+        mine = [(p, items) for p, items in taken if (p["run_id"], p["term_idx"]) == (run, term)]
+        missing = sum(1 for _, items in mine for it in items
+                      if not isinstance(ref._get(it, "MatchedObjectDescriptor"), dict))
+        rows.append((run, term, w["term"], w["landed"], w["landed"] - len(w["ids"]), len(w["failed"]),
+                     len(w["unusable"]), len(mine), missing))
+    got = [tuple(r) for r in jobs.page_fault_report(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(rows, key=repr)
+
+
+def test_batch_csv_export(spark, base, pages):
+    def text(v):
+        if v is None or v == "":
+            return None
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return v.isoformat() if hasattr(v, "isoformat") else str(v)
+
+    cols = defaults.POSTING_COLUMNS
+    want = sorted((tuple(text(r[c]) for c in cols) for r in ref.batches_in_order(pages)), key=repr)
+    got = sorted((tuple(r[c] for c in cols) for r in jobs.batch_csv_export(spark, base).collect()), key=repr)
+    assert got == want
