@@ -4,7 +4,7 @@ import collections
 
 import pytest
 
-import api_reference as ref
+import brute_force_api as ref
 from jobpulse import defaults
 from jobpulse.plans import api as jobs
 
