@@ -35,3 +35,26 @@ CASES = [
 def test_matches_reference_sql(spark, sf_dir, odd_dir, where, job, reference):
     base = sf_dir if where == "sf" else odd_dir
     assert_same(job(spark, base), duck_for(base), reference)
+
+
+def test_one_hot_wide_matches_flags(spark, sf_dir):
+    wide = jobs.skill_one_hot_wide(spark, sf_dir)
+    names = [r.skill for r in jobs.top_skills(spark, sf_dir).orderBy("rank").collect()]
+    assert wide.columns == ["posting_id", "job_skills", "job_skills_list"] + names
+    encoded = jobs.job_skills_encoding(spark, sf_dir)
+    want = sorted((r.posting_id, r.job_skills, tuple(r.skill_flags)) for r in encoded.collect())
+    got = sorted((r.posting_id, r.job_skills, tuple(r[n] for n in names)) for r in wide.collect())
+    assert got == want
+
+
+def test_one_hot_refuses_a_skill_named_like_a_column(spark):
+    from jobpulse.operators import skills as S
+
+    # made-up skills rows whose most-mentioned skill collides with a column name
+    rows = spark.createDataFrame([(1, "posting_id, sql"), (2, "Posting_ID"), (3, "sql")], "posting_id bigint, job_skills string")
+    names = S.collect_top_names(S.top_skills(S.clean_lists(rows), 10))
+    assert names[0] == "posting_id"
+    with pytest.raises(ValueError):
+        S.one_hot_wide(S.encode(rows, 10, names=names), names)
+    assert S.one_hot_wide(S.encode(rows, 10, names=names), names, prefix="skill_").columns[-2:] == [
+        "skill_posting_id", "skill_sql"]
