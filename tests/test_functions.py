@@ -128,3 +128,17 @@ def test_null_shares_count_nan_and_not_empty_text(spark):
     assert got == {"t": (4, 0.25), "x": (4, 0.5)}
     empty = null_shares(spark.createDataFrame([], "t string")).collect()
     assert [(r.rows, r.null_share) for r in empty] == [(0, None)]
+
+
+def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
+    import os
+
+    from jobpulse.__main__ import jobs, main
+
+    assert {"role_share", "api_postings_load", "stream_skill_counts", "run_over_run_churn"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "role_share" in capsys.readouterr().out
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "shares")
+    assert main(["role_share", base, "--output", out]) == 0
+    assert spark.read.parquet(out).columns == ["job_group", "postings", "share"]
