@@ -163,3 +163,11 @@ def close_window(postings: DataFrame, by: str = "role", within_days: int = 14) -
         F.count_if(F.col("days") <= within_days).alias("within_window"))
     return out.select(by, "postings", "median_days", F.col("within_window").cast("bigint").alias("within_14_days"),
                       (F.col("within_window") / F.col("postings")).alias("share_within_14_days"))
+
+
+def salary_trend(postings: DataFrame, date: str = "posted_date", by: str = "role") -> DataFrame:
+    """Per month of ``date`` and ``by``: rows with a salary midpoint, its exact median and mean."""
+    mids = salary_midpoints(postings).where(F.col(date).isNotNull())
+    return mids.groupBy(month_start(F.col(date)).alias("month"), F.col(by)).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile(F.col("mid"), 0.5).alias("median_mid"),
+        F.avg("mid").alias("mean_mid"))

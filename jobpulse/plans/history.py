@@ -92,6 +92,11 @@ def slice_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.slice_cube(_postings(spark, base_dir))
 
 
+def salary_trend_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Salary midpoint count, median and mean per publication month and search role."""
+    return H.salary_trend(_postings(spark, base_dir)).select("month", "role", "n", "median_mid", "mean_mid")
+
+
 def posting_close_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days between publication and application close per search role: a hiring-urgency signal."""
     return H.close_window(_postings(spark, base_dir))

@@ -179,3 +179,9 @@ SELECT role, count(*)::BIGINT AS postings, quantile_cont(days, 0.5) AS median_da
        count_if(days <= 14)::BIGINT AS within_14_days, count_if(days <= 14) / count(*) AS share_within_14_days
 FROM d WHERE days >= 0 GROUP BY role
 """
+
+SALARY_TREND_MONTHLY = f"""
+SELECT date_trunc('month', posted_date)::DATE AS month, role, count(*)::BIGINT AS n,
+       quantile_cont(mid, 0.5) AS median_mid, avg(mid) AS mean_mid
+FROM ({_MIDS}) WHERE mid IS NOT NULL AND posted_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -40,3 +40,9 @@ def test_matches_reference_sql(spark, sf_dir, odd_dir, where, job, reference):
 def test_close_window(spark, sf_dir, odd_dir, where):
     base = sf_dir if where == "sf" else odd_dir
     assert_same(jobs.posting_close_window(spark, base), duck_for(base), sql.POSTING_CLOSE_WINDOW)
+
+
+@pytest.mark.parametrize("where", ["sf", "odd"])
+def test_salary_trend_monthly(spark, sf_dir, odd_dir, where):
+    base = sf_dir if where == "sf" else odd_dir
+    assert_same(jobs.salary_trend_monthly(spark, base), duck_for(base), sql.SALARY_TREND_MONTHLY)
