@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from jobpulse.functions.dates import leading_date, month_start
 from jobpulse.operators import listings as L
 from jobpulse.operators import skills as S
+from jobpulse.operators.common import top_k, top_k_per_group
 from jobpulse.session import work_dir
 from jobpulse.sources import csv_io, tables
 
@@ -88,6 +89,28 @@ def approx_distinct_listings_by_group(spark: SparkSession, base_dir: str) -> Dat
     return L.approx_distinct_links(_grouped(spark, base_dir))
 
 
+def company_skill_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For the twenty employers with most distinct listing links, their ten most-named skills.
+
+    Employers rank as in company_top_hiring. A company's listings are the distinct
+    posting_ids of its rows; a listing names the set of skills of its skills rows.
+    share = listings naming the skill / the company's listings. The leader table
+    holds at most twenty rows, so it is broadcast to cut the listings first.
+    """
+    listings = tables.job_postings(spark, base_dir)
+    named = listings.where(F.col("company").isNotNull())
+    leaders = top_k(named.groupBy("company").agg(F.count_distinct("job_link").alias("links")), "company", "links", 20)
+    ids = (named.select("company", "posting_id").distinct()
+           .join(F.broadcast(leaders.select("company", F.col("rank").alias("company_rank"))), "company"))
+    sizes = ids.groupBy("company").agg(F.count(F.lit(1)).alias("company_postings"))
+    counts = (S.listing_skill_sets(tables.job_skills(spark, base_dir)).join(ids, "posting_id")
+              .groupBy("company_rank", "company", "skill").agg(F.count(F.lit(1)).alias("postings")))
+    ranked = top_k_per_group(counts, ["company"], "skill", "postings", 10)
+    return (ranked.join(sizes, "company")
+            .select(F.col("company_rank").cast("int"), "company", "rank", "skill", "postings", "company_postings",
+                    (F.col("postings") / F.col("company_postings")).alias("share")))
+
+
 # ---- skills --------------------------------------------------------------------------
 
 def skill_mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:

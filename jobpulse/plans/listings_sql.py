@@ -203,3 +203,19 @@ SELECT posting_id, job_link, job_title, company, job_location, first_seen, searc
        {TITLE_GROUP} AS job_group, strftime({LISTING_DATE}, '%Y-%m-%d') AS last_processed_time
 FROM job_postings
 """
+
+COMPANY_SKILL_DEMAND = f"""
+WITH per AS (SELECT company, count(DISTINCT job_link) AS links FROM job_postings WHERE company IS NOT NULL
+             GROUP BY company),
+top AS (SELECT company, row_number() OVER (ORDER BY links DESC, company)::INT AS company_rank FROM per
+        ORDER BY links DESC, company LIMIT 20),
+ids AS (SELECT DISTINCT p.company, p.posting_id, t.company_rank FROM job_postings p JOIN top t USING (company)),
+sizes AS (SELECT company, count(*) AS company_postings FROM ids GROUP BY company),
+pairs AS (SELECT DISTINCT posting_id, unnest({SKILL_LIST}) AS skill FROM job_skills),
+counts AS (SELECT company_rank, company, skill, count(*) AS postings FROM pairs JOIN ids USING (posting_id)
+           GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY company ORDER BY postings DESC, skill)::INT AS rank FROM counts)
+SELECT company_rank, company, rank, skill, postings::BIGINT AS postings, company_postings::BIGINT AS company_postings,
+       postings / company_postings AS share
+FROM ranked JOIN sizes USING (company) WHERE rank <= 10
+"""

@@ -18,6 +18,7 @@ CASES = [
     (jobs.row_numbering, sql.ROW_NUMBERING),
     (jobs.listing_rescrape_latest, sql.LISTING_RESCRAPE_LATEST),
     (jobs.company_top_hiring, sql.COMPANY_TOP_HIRING),
+    (jobs.company_skill_demand, sql.COMPANY_SKILL_DEMAND),
     (jobs.skill_mention_counts, sql.SKILL_MENTION_COUNTS),
     (jobs.top_skills, sql.TOP_SKILLS),
     (jobs.skill_name_variants, sql.SKILL_NAME_VARIANTS),
