@@ -2,13 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobpulse.llm.chat_format import format_chats
 from jobpulse.llm.decontamination import find_leaks
 from jobpulse.llm.frames import read, sha256_of_list
+from jobpulse.llm.html_text import extract_main_text
+from jobpulse.llm.language_id import identify_languages, train_language_model
 from jobpulse.llm.license_scan import scan_licenses
 from jobpulse.llm.minhash_dedup import near_duplicates
+from jobpulse.llm.personal_data import KINDS, find_personal_data, train_tagger
+from jobpulse.llm.piece_tokens import encode_documents
+from jobpulse.llm.sampling import fold
+from jobpulse.llm.toxicity import score_toxicity, train_toxicity_model
+from jobpulse.llm.vector_dedup import near_duplicate_vectors
+
+
+def vector_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate group of each embedding and how many others it is linked with."""
+    return near_duplicate_vectors(read(spark, base_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of each document; a fifth of the documents is held out from training."""
+    docs = read(spark, base_dir, "documents")
+    labels = read(spark, base_dir, "labels").select("doc_id", "toxic")
+    model = train_toxicity_model(docs.where(fold("doc_id", 5) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,6 +40,38 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
                         sha256_of_list(F.col("items")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def _listed(spans: str) -> Column:
+    """Spans as comma-joined ``kind:start:end``."""
+    names = F.array(*[F.lit(kind) for kind in KINDS])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start, s.end)), ",")
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the exact patterns, and all spans."""
+    docs = read(spark, base_dir, "documents")
+    found = find_personal_data(docs, train_tagger(docs))
+    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return extract_main_text(read(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repaired_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each conversation in legal turn order, rendered as text, with the repairs made."""
+    return format_chats(read(spark, base_dir, "conversations"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and whether they decode to its text."""
+    rows = encode_documents(read(spark, base_dir, "documents")).select(
+        "doc_id", F.size("tokens").alias("n"), F.xxhash64("part", "tokens").alias("mark"), "exact")
+    return rows.groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), F.count("*").alias("n_parts"),
+                                      F.bit_xor("mark").alias("digest"), F.bool_and("exact").alias("round_trip"))
+
+
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     found = scan_licenses(read(spark, base_dir, "documents"))
@@ -25,6 +79,13 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
 
 
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of each document; a third of the documents is held out from training."""
+    docs = read(spark, base_dir, "documents")
+    model = train_language_model(docs.where(fold("doc_id", 3) != 1))
+    return identify_languages(docs, model).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate group of each document and whether it is the one to keep."""
     return near_duplicates(read(spark, base_dir, "documents"))
