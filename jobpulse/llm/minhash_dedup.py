@@ -26,6 +26,7 @@ BANDS = 40  # a pair at similarity 0.75 shares no band with probability 2e-5
 BAND_ROWS = 5
 BATCH = 40  # signature positions compared before each posterior test
 BLOCK_ROWS = 256  # mean rows of one side of a comparison task
+BROADCAST_IDS = 2_000_000  # up to so many candidate ids are sent to every task; more are joined by shuffle
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
                 0x27D4EB2F165667C5], np.uint64)
 
@@ -191,6 +192,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> D
         "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     members = staged(members, "buckets")
     compared = members.select("doc_id").distinct()
+    if members.count() <= BROADCAST_IDS:
+        compared = F.broadcast(compared)
     rows = (leaders.select("doc_id", "signature").join(compared, "doc_id", "left_semi")
             .join(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "doc_id"))
     pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
