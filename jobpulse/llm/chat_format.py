@@ -19,7 +19,7 @@ from jobpulse.llm.maxplus import boundary_states, combine
 
 ROLES = ["system", "user", "assistant"]
 START = len(ROLES)  # the state before the first turn
-MERGE, RELABEL, INSERT = 1.0, 2.0, 3.0
+MERGE, RELABEL, INSERT = 1.0, 2.0, 3.0  # making a turn the system's costs both of the last two
 BLOCK_TURNS = 256
 
 # Scores of following one role (row; the last row is the start) with another.
@@ -33,7 +33,7 @@ FOLLOW = -np.array([
 
 def turn_scores(role: str | None) -> np.ndarray:
     """Transfer matrix of one turn: from the role before it to the role it gets."""
-    change = np.array([0 if role == name else -RELABEL for name in ROLES])
+    change = np.array([0 if role == name else -RELABEL - (name == "system") * INSERT for name in ROLES])
     return np.hstack([FOLLOW + change, np.full((4, 1), -np.inf)])
 
 
