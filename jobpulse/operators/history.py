@@ -153,16 +153,18 @@ def slice_cube(postings: DataFrame) -> DataFrame:
 
 
 def close_window(postings: DataFrame, by: str = "role", within_days: int = 14) -> DataFrame:
-    """How long postings stay open: rows with both dates (close on or after publication), the
-    exact median of days open, and how many close within ``within_days``."""
+    """How long postings stay open, over all rows with both dates: the exact median of days open and
+    how many close within ``within_days``. Rows that close before their publication have no such
+    time; they are counted on their own in ``closed_before_posted``."""
     days = F.datediff(F.col("close_date"), F.col("posted_date"))
     dated = postings.where(F.col("posted_date").isNotNull() & F.col("close_date").isNotNull()).select(
-        by, days.alias("days")).where(F.col("days") >= 0)
+        by, F.when(days >= 0, days).alias("days"))
     out = dated.groupBy(by).agg(
-        F.count(F.lit(1)).alias("postings"), F.percentile(F.col("days"), 0.5).alias("median_days"),
-        F.count_if(F.col("days") <= within_days).alias("within_window"))
+        F.count("days").alias("postings"), F.percentile(F.col("days"), 0.5).alias("median_days"),
+        F.count_if(F.col("days") <= within_days).alias("within_window"),
+        F.count_if(F.col("days").isNull()).alias("closed_before_posted"))
     return out.select(by, "postings", "median_days", F.col("within_window").cast("bigint").alias("within_14_days"),
-                      (F.col("within_window") / F.col("postings")).alias("share_within_14_days"))
+                      F.try_divide("within_window", "postings").alias("share_within_14_days"), "closed_before_posted")
 
 
 def salary_trend(postings: DataFrame, date: str = "posted_date", by: str = "role") -> DataFrame:

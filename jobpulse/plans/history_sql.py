@@ -175,9 +175,11 @@ FROM (SELECT unnest(top_keywords) AS term FROM k) GROUP BY term
 POSTING_CLOSE_WINDOW = """
 WITH d AS (SELECT role, datediff('day', posted_date, close_date) AS days FROM posting_history
            WHERE posted_date IS NOT NULL AND close_date IS NOT NULL)
-SELECT role, count(*)::BIGINT AS postings, quantile_cont(days, 0.5) AS median_days,
-       count_if(days <= 14)::BIGINT AS within_14_days, count_if(days <= 14) / count(*) AS share_within_14_days
-FROM d WHERE days >= 0 GROUP BY role
+SELECT role, count_if(days >= 0)::BIGINT AS postings, quantile_cont(days, 0.5) FILTER (WHERE days >= 0) AS median_days,
+       count_if(days BETWEEN 0 AND 14)::BIGINT AS within_14_days,
+       count_if(days BETWEEN 0 AND 14) / nullif(count_if(days >= 0), 0) AS share_within_14_days,
+       count_if(days < 0)::BIGINT AS closed_before_posted
+FROM d GROUP BY role
 """
 
 SALARY_TREND_MONTHLY = f"""

@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and their Parquet readers.
 
-Readers never infer: each table is read with its declared schema, so a drifted
-file fails loudly instead of changing types downstream.
+Readers never infer: each table is read with its declared schema, so types cannot
+change downstream. Added columns are not read, and missing ones read as null.
 """
 
 from __future__ import annotations
@@ -39,40 +39,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inputs up to this size may be spread over more tasks than their file splits give
-# (setting ``jobpulse.spread.maxBytes``).
-SPREAD_MAX_BYTES = 1 << 30
+def read_table(spark: SparkSession, base_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read one input table stored as ``<base_dir>/<name>.parquet`` with its declared schema.
 
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jpath).getLength())
-
-
-def spread(df: DataFrame, size_bytes: int, min_partitions: int | None = None) -> DataFrame:
-    """Give a small scan at least ``min_partitions`` tasks (default: the cluster's parallelism).
-
-    A small table stored as one Parquet row group scans in a single task, leaving
-    JSON parsing and text cleaning on one core. Such a scan gets a round-robin
-    repartition, but only when the input is at most ``jobpulse.spread.maxBytes``
-    (1 GiB by default): a large table already scans in many splits and is never
-    shuffled for this.
+    ``partitions`` deals the rows out evenly to so many tasks, for tables whose files hold
+    few row groups but rows that are costly to parse; by default the scan stays as it is.
     """
-    spark = df.sparkSession
-    limit = int(spark.conf.get("jobpulse.spread.maxBytes", str(SPREAD_MAX_BYTES)))
-    floor = min_partitions or spark.sparkContext.defaultParallelism
-    if size_bytes > limit or df.rdd.getNumPartitions() >= floor:
-        return df
-    return df.repartition(floor)
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
-    """Read one input table stored as ``<base_dir>/<name>.parquet`` with its declared schema."""
-    path = table_path(base_dir, name)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread(df, input_bytes(spark, path), min_partitions)
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return df.repartition(partitions) if partitions else df
 
 
 def api_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,13 +67,8 @@ def test_scans_are_pruned(spark, base):
     assert "ReadSchema: struct<role:string,posted_date:date>" in plan
 
 
-def test_spread_only_small_inputs(spark, base):
+def test_scans_are_not_shuffled_unless_asked(spark, base):
     from jobpulse.sources import tables
 
-    small = tables.read_table(spark, base, "job_postings")
-    assert "RoundRobinPartitioning" in _plan(small)
-    spark.conf.set("jobpulse.spread.maxBytes", "0")
-    try:
-        assert "RoundRobinPartitioning" not in _plan(tables.read_table(spark, base, "job_postings"))
-    finally:
-        spark.conf.unset("jobpulse.spread.maxBytes")
+    assert "RoundRobinPartitioning" not in _plan(tables.read_table(spark, base, "job_postings"))
+    assert "RoundRobinPartitioning" in _plan(tables.read_table(spark, base, "job_postings", partitions=6))
