@@ -29,11 +29,12 @@ def leading_date_strict(text: Column, missing=("NA", "")) -> Column:
 def instant(text: Column) -> Column:
     """The instant a timestamp text names, offset applied; text without an offset is read as UTC.
 
-    Unparseable text, 'NA' and '' give null. The result does not depend on the
-    session time zone.
+    A date alone is its midnight. Unparseable text, 'NA' and '' give null. The result
+    does not depend on the session time zone.
     """
-    has_zone = text.rlike(r"([+-][0-9]{2}(:?[0-9]{2})?|Z)$")
-    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("+00:00")))
+    has_zone = text.rlike(r":.*([+-][0-9]{2}(:?[0-9]{2})?|Z)$")
+    zoned = (F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.concat(text, F.lit(" 00:00:00+00:00")))
+             .when(has_zone, text).otherwise(F.concat(text, F.lit("+00:00"))))
     return zoned.try_cast("timestamp")
 
 

@@ -33,9 +33,18 @@ def is_text_or_number(v: Column) -> Column:
     return (k == F.lit("STRING")) | k.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
 
 
+def scalar_text(v: Column) -> Column:
+    """A scalar as text. Numbers written with an exponent become plain decimals (``6.5E4``: ``65000``)
+    as long as they fit 20 digits before and 18 after the point."""
+    text = F.try_variant_get(v, "$", "string")
+    plain = F.try_variant_get(v, "$", "double").try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"[.]$", "")
+    return F.when(kind(v).isin("DOUBLE", "FLOAT"), F.coalesce(plain, text)).otherwise(text)
+
+
 def as_text(v: Column) -> Column:
     """A scalar as text (numbers in plain decimal form); objects and lists give null."""
-    return F.when(~is_list(v) & ~is_object(v), F.try_variant_get(v, "$", "string"))
+    return F.when(~is_list(v) & ~is_object(v), scalar_text(v))
 
 
 def nested_text_default(v: Column, path: str, default: str = "") -> Column:
@@ -65,7 +74,7 @@ def schedule_code(v: Column) -> Column:
     """Work schedule: first element of a list (empty list: null), Code of an object, a scalar as text."""
     first = F.when(is_list(v), get(v, "$[0]")).otherwise(v)
     return (F.when(is_object(first), as_text(get(first, "$.Code")))
-            .when(is_text_or_number(first), F.try_variant_get(first, "$", "string")))
+            .when(is_text_or_number(first), scalar_text(first)))
 
 
 def remote_flag(v: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,31 +142,15 @@ def coverage(listings: DataFrame, skills: DataFrame) -> DataFrame:
         .alias("repeated_skill_rows"))
 
 
-def heavy_hitters(with_lists: DataFrame, k: int = 10, counters: int = 2000,
+def heavy_hitters(with_lists: DataFrame, k: int = 10, tracked: int = 10000,
                   list_col: str = "job_skills_list") -> DataFrame:
-    """Estimated top-k skills by mentions from mergeable Misra-Gries summaries.
+    """Estimated top-k skills by mentions, from a frequency sketch that tracks at most ``tracked`` names.
 
-    Each partition summarises its mentions into at most ``counters`` counters (every
-    estimate low by at most its partition's mentions / (counters + 1)); the summaries
-    are summed per skill across partitions, so the total error stays within
-    M / (counters + 1) for M mentions overall, and no task ever holds more than its
-    own partition's distinct names.
+    Sketches are built per partition and merged, so no task holds every distinct name.
+    An estimate is off by at most about 3.5 / ``tracked`` of all mentions. More than k
+    names are taken from the sketch, so that equal estimates are ranked by name.
     """
-
-    def summarize(batches):
-        totals: dict[str, int] = {}
-        for pdf in batches:
-            for skill, n in pdf["skill"].value_counts().items():
-                totals[skill] = totals.get(skill, 0) + int(n)
-        if not totals:
-            return
-        series = pd.Series(totals)
-        if len(series) > counters:
-            cut = series.nlargest(counters + 1).iloc[-1]
-            series = series[series > cut] - cut
-        yield pd.DataFrame({"skill": series.index.astype(str), "est": series.values.astype("int64")})
-
     mentions = with_lists.select(F.explode(F.col(list_col)).alias("skill"))
-    summaries = mentions.mapInPandas(summarize, "skill string, est bigint")
-    estimates = summaries.groupBy("skill").agg(F.sum("est").alias("est_mentions"))
+    found = mentions.agg(F.expr(f"approx_top_k(skill, {min(10 * k, tracked)}, {tracked})").alias("found"))
+    estimates = found.select(F.inline("found").alias("skill", "est_mentions"))
     return top_k(estimates, "skill", "est_mentions", k).select("rank", "skill", "est_mentions")

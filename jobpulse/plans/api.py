@@ -14,7 +14,7 @@ from jobpulse import defaults
 from jobpulse.operators import history as H
 from jobpulse.operators import ingest as I
 from jobpulse.operators import merge as M
-from jobpulse.operators.common import normalize_column_names, null_shares
+from jobpulse.operators.common import keep_first, normalize_column_names, null_shares
 from jobpulse.session import work_dir
 from jobpulse.sources import csv_io, store, tables
 
@@ -84,9 +84,12 @@ def api_batch_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch
 
 
-def batch_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write every run's clean batch as CSV and read the extract back as text."""
-    path = work_dir(spark, "batch-csv")
+def batch_csv_export(spark: SparkSession, base_dir: str, extract_dir: str | None = None) -> DataFrame:
+    """Write every run's clean batch as CSV and read the extract back as text.
+
+    The extract in ``extract_dir`` is replaced; without it a new folder is used.
+    """
+    path = extract_dir or work_dir(spark, "batch-csv")
     csv_io.write_csv(batches(spark, base_dir).select(*defaults.POSTING_COLUMNS), path)
     schema = ", ".join(f"{c} STRING" for c in defaults.POSTING_COLUMNS)
     back = csv_io.read_csv(spark, path, schema)
@@ -115,13 +118,14 @@ def null_fractions(spark: SparkSession, base_dir: str) -> DataFrame:
 def salary_by_pay_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Salary midpoint count, extremes and exact quartiles per pay period of the search items.
 
-    Over the first-seen deduplicated items of all runs. The stored postings table
+    A posting that several terms or runs returned counts once, as the earliest run has it. The stored postings table
     drops the pay period, so its salary reports mix hourly and yearly figures;
     this report shows how far apart they are.
     """
     raw = I.flatten(I.search_items(_pages(spark, base_dir)), with_pay_period=True)
-    dedup = I.first_seen(raw)
-    return H.salary_summary(dedup, "pay_period")
+    posting = ["title", "location", "description", "posted_text"]
+    once = keep_first(raw, posting, F.struct("run_id", *defaults.ITEM_ORDER), raw.columns)
+    return H.salary_summary(once, "pay_period")
 
 
 def dropped_state_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,18 +225,28 @@ def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.append(tables.posting_history(spark, base_dir), batches(spark, base_dir))
 
 
-def latest_run_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def _stored_postings(spark: SparkSession, base_dir: str, table_dir: str) -> DataFrame:
+    """The table kept in ``table_dir``, or the given history when there is none yet."""
+    try:
+        return store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
+    except store.TableNotFound:
+        return tables.posting_history(spark, base_dir)
+
+
+def latest_run_upsert(spark: SparkSession, base_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Stored postings merged with the clean batch of the latest fetch run only.
 
-    The merged table is staged as a new version of a table folder before it
-    replaces the current one; the staged table is what this returns.
+    The table in ``stored_dir`` (the given history when that folder is new) is replaced
+    by the merged one, which is staged as a new version first. Only the latest run's
+    responses are parsed.
     """
     pages = _pages(spark, base_dir)
-    runs = I.run_starts(pages)
-    latest = runs.orderBy(F.col("run_start").desc(), F.col("run_id").desc()).limit(1)
-    batch = M.ordered_batches(batches(spark, base_dir), runs).join(latest.select("run_id"), "run_id", "left_semi")
-    merged = M.upsert(tables.posting_history(spark, base_dir), batch)
-    table_dir = work_dir(spark, "stored-postings")
+    latest = I.run_starts(pages).agg(F.max_by("run_id", F.struct("run_start", "run_id"))).scalar()
+    batch = I.clean_batches(pages.where(F.col("run_id") == latest))
+    table_dir = stored_dir or work_dir(spark, "stored-postings")
+    # rows of one run need no run order among themselves
+    merged = M.upsert(_stored_postings(spark, base_dir, table_dir),
+                      batch.withColumn("run_start", F.lit(None).cast("timestamp")))
     store.publish(merged, table_dir)
     return store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
 
@@ -247,10 +261,7 @@ def api_postings_load(spark: SparkSession, base_dir: str, stored_dir: str | None
     that fails for any reason other than a missing table stops the job.
     """
     table_dir = stored_dir or work_dir(spark, "stored-postings")
-    try:
-        stored = store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
-    except store.TableNotFound:
-        stored = tables.posting_history(spark, base_dir)
+    stored = _stored_postings(spark, base_dir, table_dir)
     batch = staged_batches(spark, base_dir)
     write_batch_extract(batch, f"{table_dir}-extract")
     merged = M.upsert(normalize_column_names(stored),

@@ -18,10 +18,10 @@ INPUTS = ["api_pages", "posting_history", "job_postings", "job_skills"]
 
 def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row and column count of each input table."""
-    parts = [tables.read_table(spark, base_dir, t).agg(F.count(F.lit(1)).alias("n_rows"))
-             .select(F.lit(t).alias("table_name"), "n_rows",
-                     F.lit(len(tables.read_table(spark, base_dir, t).columns)).cast("int").alias("n_columns"))
-             for t in INPUTS]
+    found = {t: tables.stored_table(spark, base_dir, t) for t in INPUTS}
+    parts = [df.agg(F.count(F.lit(1)).alias("n_rows"))
+             .select(F.lit(t).alias("table_name"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns"))
+             for t, df in found.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -29,7 +29,7 @@ def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name, position, type and non-null count of every column of every input table."""
     parts = []
     for t in INPUTS:
-        df = tables.read_table(spark, base_dir, t)
+        df = tables.stored_table(spark, base_dir, t)
         counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns])
         entries = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
                             F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f.name).alias("non_null"))
@@ -58,12 +58,13 @@ def _skills_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.one_hot_wide(S.encode(skills, 10, names=names), names)
 
 
-def bi_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+def bi_extract(spark: SparkSession, base_dir: str, extract_dir: str | None = None) -> DataFrame:
     """Flat dashboard extracts: grouped listings, and encoded skills with lists as JSON text.
 
-    Returns the listings extract as read back from its files.
+    They go to ``jobs`` and ``skills`` below ``extract_dir`` (a new folder if not given) and
+    replace earlier ones. Returns the listings extract as read back from its files.
     """
-    path = work_dir(spark, "bi-extract")
+    path = extract_dir or work_dir(spark, "bi-extract")
     listings = L.title_grouping(tables.job_postings(spark, base_dir))
     listings = listings.withColumn("last_processed_time", F.date_format("last_processed_time", "yyyy-MM-dd"))
     csv_io.write_csv(listings, f"{path}/jobs")
@@ -79,7 +80,7 @@ def warehouse_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create or replace catalog tables JOB_POSTINGS and JOB_SKILLS and report their row counts."""
     root = f"{checkpoint_root(spark)}/jobpulse/warehouse"
     catalog.publish_table(L.title_grouping(tables.job_postings(spark, base_dir)), "JOB_POSTINGS", root)
-    catalog.publish_table(_skills_extract(spark, base_dir), "JOB_SKILLS", root)
+    catalog.publish_table(S.encode(tables.job_skills(spark, base_dir), 10), "JOB_SKILLS", root)
     counts = [(name, catalog.table_rows(spark, name)) for name in ("JOB_POSTINGS", "JOB_SKILLS")]
     return spark.createDataFrame(counts, "table_name STRING, n_rows BIGINT")
 

@@ -49,6 +49,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, partitions: int |
     return df.repartition(partitions) if partitions else df
 
 
+def stored_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One input table with the columns and types its files hold, for profiles that must show drift."""
+    return spark.read.parquet(table_path(base_dir, name))
+
+
 def api_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "api_pages")
 

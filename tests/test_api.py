@@ -185,8 +185,12 @@ def test_salary_by_pay_period(spark, base, pages):
         rem = r["desc"].get("PositionRemuneration")
         first = rem[0] if isinstance(rem, list) and rem and isinstance(rem[0], dict) else {}
         periods[(r["run_id"], r["term_idx"], r["page_no"], r["pos"])] = ref._text(first.get("RateIntervalCode"))
-    mids = {}
-    for r in ref.first_seen(raw):
+    mids, counted = {}, set()
+    for r in sorted(ref.first_seen(raw), key=lambda r: r["run_id"]):
+        posting = (r["title"], r["location"], r["description"], r["posted_text"])
+        if posting in counted:
+            continue
+        counted.add(posting)
         lo, hi = ref.plain_number(r["salary_min"]), ref.plain_number(r["salary_max"])
         if lo is not None and hi is not None:
             key = periods[(r["run_id"], r["term_idx"], r["page_no"], r["pos"])]

@@ -53,9 +53,34 @@ def test_warehouse_publish_replaces(spark, base):
     for _ in range(2):
         got = dict(tuple(r) for r in exports.warehouse_publish(spark, base).collect())
         assert got == {"JOB_POSTINGS": listings, "JOB_SKILLS": skills}
-    wide = spark.table("JOB_SKILLS")
-    assert wide.columns[:3] == ["posting_id", "job_skills", "job_skills_list"]
-    assert len(wide.columns) == 13
+    assert spark.table("JOB_SKILLS").columns == ["posting_id", "job_skills", "job_skills_list", "skill_flags"]
+
+
+def test_profiles_show_the_files_own_columns(spark, base):
+    """An added column and a changed type are reported."""
+    folder = work_dir(spark, "test-drift")
+    for t in exports.INPUTS:
+        df = tables.read_table(spark, base, t)
+        if t == "job_skills":
+            df = df.select(F.col("posting_id").cast("string"), "job_skills", F.lit(1).alias("added"))
+        df.write.parquet(tables.table_path(folder, t))
+    assert {r.table_name: r.n_columns for r in exports.table_shape(spark, folder).collect()}["job_skills"] == 3
+    types = {r.column_name: r.data_type for r in exports.column_profile(spark, folder).collect()
+             if r.table_name == "job_skills"}
+    assert types == {"posting_id": "string", "job_skills": "string", "added": "int"}
+
+
+def test_bi_extract_files(spark, base):
+    """Both extracts keep every row, carry a header and replace those of the run before."""
+    folder = work_dir(spark, "test-extract")
+    for _ in range(2):
+        exports.bi_extract(spark, base, folder)
+    options = {"header": True, "multiLine": True, "escape": '"'}
+    jobs, skills = (spark.read.csv(f"{folder}/{name}", **options) for name in ("jobs", "skills"))
+    assert jobs.count() == pq.read_metadata(f"{base}/job_postings.parquet").num_rows
+    assert "job_group" in jobs.columns
+    assert skills.count() == pq.read_metadata(f"{base}/job_skills.parquet").num_rows
+    assert skills.columns[:3] == ["posting_id", "job_skills", "job_skills_list"] and len(skills.columns) == 13
 
 
 def test_history_publish_round_trip(spark, base):

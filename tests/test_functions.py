@@ -142,3 +142,19 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     out = str(tmp_path / "shares")
     assert main(["role_share", base, "--output", out]) == 0
     assert spark.read.parquet(out).columns == ["job_group", "postings", "share"]
+
+
+def test_instant_of_a_date_alone_is_midnight_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.createDataFrame([("2024-01-21",)], "t string").select(F.unix_timestamp(instant(F.col("t")))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[0] == 1705795200
+
+
+def test_numbers_with_an_exponent_become_plain_decimals(spark):
+    texts = ["6.5E4", "1e10", "2.5e-3", "65000", "65000.50", '"1e3"']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(J.as_text(F.parse_json("t"))).collect()
+    assert [r[0] for r in rows] == ["65000", "10000000000", "0.0025", "65000", "65000.5", "1e3"]
