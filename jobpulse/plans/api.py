@@ -99,15 +99,11 @@ def batch_csv_export(spark: SparkSession, base_dir: str, extract_dir: str | None
 
 def dedup_shape_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per run before dedup, after first-seen dedup and after the state filter."""
-    raw = api_items_flatten(spark, base_dir)
-    dedup = I.first_seen(raw)
-    clean = I.clean(dedup)
-    counts = [raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("items")),
-              dedup.groupBy("run_id").agg(F.count(F.lit(1)).alias("after_dedup")),
-              clean.groupBy("run_id").agg(F.count(F.lit(1)).alias("after_filter"))]
-    out = counts[0].join(counts[1], "run_id", "left").join(counts[2], "run_id", "left")
-    return out.select("run_id", "items", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                            for c in ["after_dedup", "after_filter"]])
+    postings = (api_items_flatten(spark, base_dir).groupBy("run_id", "title", "location", "description", "posted_text")
+                .agg(F.count(F.lit(1)).alias("copies")))
+    return postings.groupBy("run_id").agg(
+        F.sum("copies").alias("items"), F.count(F.lit(1)).alias("after_dedup"),
+        F.count_if(I.derived_state(F.col("location")).isin(defaults.US_STATES)).alias("after_filter"))
 
 
 def null_fractions(spark: SparkSession, base_dir: str) -> DataFrame:

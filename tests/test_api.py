@@ -7,6 +7,8 @@ import pytest
 import brute_force_api as ref
 from jobpulse import defaults
 from jobpulse.plans import api as jobs
+from jobpulse.session import work_dir
+from jobpulse.sources import store
 
 from helpers import norm
 
@@ -85,6 +87,15 @@ def test_latest_run_upsert(spark, base, pages):
     assert _rows(jobs.latest_run_upsert(spark, base), cols) == _want(want, cols)
 
 
+def test_latest_run_upsert_replaces_the_stored_table(spark, base):
+    """A second run merges into the table of the first, which changes nothing."""
+    folder = work_dir(spark, "test-stored")
+    first = _rows(jobs.latest_run_upsert(spark, base, folder))
+    version = store.current_version(spark, folder)
+    assert _rows(jobs.latest_run_upsert(spark, base, folder)) == first
+    assert store.current_version(spark, folder) > version
+
+
 def test_history_append(spark, base, pages):
     history = ref.load(base, "posting_history")
     want = [dict(h, source_run=None) for h in history] + [dict(b, source_run=b["run_id"])
