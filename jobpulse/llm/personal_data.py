@@ -26,7 +26,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
 WINDOW, STEP = 96, 48
-SAMPLE = 1200  # documents with a digit or an at-sign that the tagger learns from
+SAMPLE = 12_000  # documents that the tagger learns from; only those with a digit or an at-sign teach it
 SHORTEST = 7  # characters of a span that the tagger may add
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -112,10 +112,14 @@ def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
 
 
 def train_tagger(docs: DataFrame, sample: int = SAMPLE) -> CharTagger | None:
-    """A tagger learned from the pattern spans of about ``sample`` documents; None if they hold no personal data."""
-    marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("text").rlike("[0-9]{4}|@|[0-9][.][0-9]"))
-    share = sample / max(marked.count(), 1)
-    taken = marked.where(F.pmod(F.xxhash64(F.lit("tagger"), "doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    """A tagger learned from the pattern spans of about ``sample`` documents; None if they hold no personal data.
+
+    The documents are drawn by a hash of their id before their texts are read.
+    """
+    share = sample / max(docs.count(), 1)
+    drawn = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
+        F.pmod(F.xxhash64(F.lit("tagger"), "doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    taken = drawn.where(F.col("text").rlike("[0-9]{4}|@|[0-9][.][0-9]"))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
