@@ -167,6 +167,48 @@ def close_window(postings: DataFrame, by: str = "role", within_days: int = 14) -
                       F.try_divide("within_window", "postings").alias("share_within_14_days"), "closed_before_posted")
 
 
+def open_daily(postings: DataFrame, by: str = "role") -> DataFrame:
+    """Postings open for application on each day: from ``posted_date`` to ``close_date``, both included.
+
+    Rows without both dates, or that close before they open, are never open. Days end with the
+    table's latest ``posted_date``; a day with nothing open has no row. Openings and closings
+    are counted per day first, so the running totals go over days, not postings.
+    """
+    spans = postings.where(F.col("close_date") >= F.col("posted_date"))
+    moves = (spans.select(by, F.explode(F.array(
+        F.struct(F.col("posted_date").alias("day"), F.lit(1).alias("opens"), F.lit(0).alias("closes")),
+        F.struct(F.col("close_date").alias("day"), F.lit(0).alias("opens"), F.lit(1).alias("closes")))).alias("m"))
+        .groupBy(by, "m.day").agg(F.sum("m.opens").alias("opening"), F.sum("m.closes").alias("closing")))
+    along = Window.partitionBy(by).orderBy("day")
+    left = F.sum(F.col("opening") - F.col("closing")).over(along)
+    known = moves.select(by, "day", "opening", "closing", left.alias("left"), F.lead("day").over(along).alias("next")
+                         ).withColumn("last", postings.agg(F.max("posted_date")).scalar()).where(F.col("day") <= F.col("last"))
+    until = F.greatest("day", F.coalesce(F.least(F.date_sub("next", 1), "last"), "day"))
+    days = known.select("*", F.posexplode(F.sequence("day", until)).alias("after", "on"))
+    moved = F.col("after") == 0
+    return days.select(
+        F.col("on").alias("day"), by, F.when(moved, F.col("left") + F.col("closing")).otherwise(F.col("left")).alias("open_postings"),
+        F.when(moved, F.col("opening")).otherwise(0).alias("opening"), F.when(moved, F.col("closing")).otherwise(0).alias("closing")
+    ).where("open_postings > 0")
+
+
+def skill_premium(postings: DataFrame, skills=None, by: str = "role") -> DataFrame:
+    """Median salary midpoint of a ``by`` group's postings that name each dictionary skill against those that don't.
+
+    Skills that all or none of a group's postings name have no row.
+    """
+    skills = skills or defaults.SKILL_DICTIONARY
+    paid = with_skills_found(salary_midpoints(postings), skills)
+    asked = paid.select(by, "mid", "skills_found", F.explode(F.array(*[F.lit(s) for s in skills])).alias("skill"))
+    named = F.array_contains("skills_found", F.col("skill"))
+    out = asked.groupBy(by, "skill").agg(
+        F.count_if(named).alias("with_skill"), F.count_if(~named).alias("without_skill"),
+        F.percentile(F.when(named, F.col("mid")), 0.5).alias("median_with"),
+        F.percentile(F.when(~named, F.col("mid")), 0.5).alias("median_without"))
+    return (out.where("with_skill > 0 and without_skill > 0")
+            .withColumn("premium", F.col("median_with") - F.col("median_without")))
+
+
 def salary_trend(postings: DataFrame, date: str = "posted_date", by: str = "role") -> DataFrame:
     """Per month of ``date`` and ``by``: rows with a salary midpoint, its exact median and mean."""
     mids = salary_midpoints(postings).where(F.col(date).isNotNull())

@@ -8,7 +8,7 @@ whole chain stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse import defaults
@@ -110,15 +110,15 @@ def search_items(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
         F.col("descriptor").isNotNull())
 
 
-def flatten(items: DataFrame, with_pay_period: bool = False) -> DataFrame:
+def flatten(items: DataFrame, with_pay_period: bool = False, with_id: bool = False) -> DataFrame:
     """The raw posting table: eleven fields per descriptor, shapes reduced to text.
 
     ``with_pay_period`` adds ``pay_period``, the RateIntervalCode of the first
-    remuneration entry (e.g. PA per year, PH per hour).
+    remuneration entry (e.g. PA per year, PH per hour); ``with_id`` keeps ``matched_object_id``.
     """
     d = F.col("descriptor")
     extra = ([J.first_element_field(J.get(d, "$.PositionRemuneration"), "RateIntervalCode").alias("pay_period")]
-             if with_pay_period else [])
+             if with_pay_period else []) + ([F.col("matched_object_id")] if with_id else [])
     return items.select(
         *RUN_TERM, "page_no", "pos",
         F.col("search_term").alias("role"),
@@ -182,3 +182,32 @@ def clean_batches(pages: DataFrame) -> DataFrame:
 def run_starts(pages: DataFrame) -> DataFrame:
     """Each fetch run with its earliest fetched_at; runs apply in (run_start, run_id) order."""
     return pages.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
+
+
+def latest_states(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per posting id: its first row in the latest run that returned it. ``raw`` carries the ids."""
+    known = raw.where(F.col("matched_object_id").isNotNull()).join(F.broadcast(runs), "run_id")  # one row per fetch run
+    place = F.struct("run_start", "run_id", *[(-F.col(c)).alias(c) for c in defaults.ITEM_ORDER])
+    return keep_last(known, ["matched_object_id"], place, raw.columns)
+
+
+def posting_versions(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every state a posting went through over the fetch runs, numbered in run order.
+
+    A posting's state in a run is its first row there. A version lasts until the next run
+    that shows another state; runs without the posting change nothing. The windows see
+    one row per posting and run.
+    """
+    state = defaults.RAW_POSTING_COLUMNS[1:]
+    shown = keep_first(raw.where(F.col("matched_object_id").isNotNull()), ["matched_object_id", "run_id"],
+                       F.struct(*defaults.ITEM_ORDER), ["matched_object_id", "run_id", *state])
+    along = Window.partitionBy("matched_object_id").orderBy("run_start", "run_id")
+    placed = shown.join(F.broadcast(runs), "run_id").withColumn("state", F.struct(*state))  # one row per fetch run
+    changed = placed.withColumn("changed", (~F.col("state").eqNullSafe(F.lag("state").over(along))).cast("int"))
+    spans = (changed.withColumn("version", F.sum("changed").over(along).cast("int"))
+             .groupBy("matched_object_id", "version")
+             .agg(F.min(F.struct("run_start", "run_id")).alias("since"), F.count(F.lit(1)).alias("runs"),
+                  F.first("state").alias("state")))
+    following = F.lead("since.run_start").over(Window.partitionBy("matched_object_id").orderBy("version"))
+    return spans.select("matched_object_id", "version", F.col("since.run_id").alias("first_run"),
+                        F.col("since.run_start").alias("valid_from"), following.alias("valid_to"), "runs", "state.*")

@@ -142,6 +142,40 @@ def coverage(listings: DataFrame, skills: DataFrame) -> DataFrame:
         .alias("repeated_skill_rows"))
 
 
+def frequent_sets(skills: DataFrame, least: float = 0.02) -> DataFrame:
+    """Pairs and triples of skills that at least the share ``least`` of all listings name together.
+
+    Listings keep only the skills that reach the share alone, and triples grow only from
+    pairs that reach it. ``lift`` compares a set's share with what independent skills would give.
+    """
+    named = listing_skill_sets(skills)
+    enough = F.col("n") >= F.lit(least) * F.col("total")
+    single = (named.groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("total", skills.agg(F.count_distinct("posting_id")).scalar()).where(enough))
+    baskets = (named.join(single, "skill").groupBy("posting_id", "total")
+               .agg(F.sort_array(F.collect_list(F.struct("skill", "n"))).alias("held")))
+
+    def grown(sets: DataFrame) -> DataFrame:
+        """Every set with each later skill of its listing added."""
+        longer = sets.select("*", F.posexplode(F.slice("held", F.col("last") + 1, F.size("held"))).alias("step", "more"))
+        return longer.select("total", "held", F.concat("names", F.array("more.skill")).alias("names"),
+                             (F.col("chance") * F.col("more.n") / F.col("total")).alias("chance"),
+                             (F.col("last") + F.col("step") + 1).alias("last"))
+
+    def frequent(sets: DataFrame) -> DataFrame:
+        return sets.groupBy("total", "names", "chance").agg(F.count(F.lit(1)).alias("n")).where(enough)
+
+    none = baskets.select("total", "held", F.array().cast("array<string>").alias("names"), F.lit(1.0).alias("chance"),
+                          F.lit(0).alias("last"))
+    pairs = grown(grown(none))
+    kept = frequent(pairs)
+    triples = frequent(grown(pairs.join(kept.select("names"), "names", "left_semi")))
+    share = F.col("n") / F.col("total")
+    return kept.unionByName(triples).select(
+        F.array_join("names", ",").alias("skills"), F.size("names").alias("size"), F.col("n").alias("listings"),
+        share.alias("share"), (share / F.col("chance")).alias("lift"))
+
+
 def heavy_hitters(with_lists: DataFrame, k: int = 10, tracked: int = 10000,
                   list_col: str = "job_skills_list") -> DataFrame:
     """Estimated top-k skills by mentions, from a frequency sketch that tracks at most ``tracked`` names.

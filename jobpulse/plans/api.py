@@ -124,6 +124,22 @@ def salary_by_pay_period(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.salary_summary(once, "pay_period")
 
 
+def skill_pay_premium(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median yearly pay of postings naming each dictionary skill against those of the same role that don't.
+
+    Each posting counts once, as the latest run that returned it shows it.
+    """
+    pages = _pages(spark, base_dir)
+    raw = I.flatten(I.search_items(pages), with_pay_period=True, with_id=True)
+    return H.skill_premium(I.latest_states(raw, I.run_starts(pages)).where(F.col("pay_period") == "PA"))
+
+
+def posting_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Version history of every posting over the fetch runs, with the values that later loads replaced."""
+    pages = _pages(spark, base_dir)
+    return I.posting_versions(I.flatten(I.search_items(pages), with_id=True), I.run_starts(pages))
+
+
 def dropped_state_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated items per derived state value that the US-state filter removes."""
     dedup = api_first_seen_dedup(spark, base_dir)
@@ -229,22 +245,56 @@ def _stored_postings(spark: SparkSession, base_dir: str, table_dir: str) -> Data
         return tables.posting_history(spark, base_dir)
 
 
+def _merge_run(spark: SparkSession, base_dir: str, batch: DataFrame, table_dir: str) -> DataFrame:
+    """Merge one run's clean batch into the table kept in ``table_dir``; the new version is staged first."""
+    # rows of one run need no run order among themselves
+    merged = M.upsert(_stored_postings(spark, base_dir, table_dir),
+                      batch.withColumn("run_start", F.lit(None).cast("timestamp")))
+    store.publish(merged, table_dir)
+    return store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
+
+
 def latest_run_upsert(spark: SparkSession, base_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Stored postings merged with the clean batch of the latest fetch run only.
 
     The table in ``stored_dir`` (the given history when that folder is new) is replaced
-    by the merged one, which is staged as a new version first. Only the latest run's
-    responses are parsed.
+    by the merged one. Only the latest run's responses are parsed.
     """
     pages = _pages(spark, base_dir)
     latest = I.run_starts(pages).agg(F.max_by("run_id", F.struct("run_start", "run_id"))).scalar()
-    batch = I.clean_batches(pages.where(F.col("run_id") == latest))
+    return _merge_run(spark, base_dir, I.clean_batches(pages.where(F.col("run_id") == latest)),
+                      stored_dir or work_dir(spark, "stored-postings"))
+
+
+def load_run(spark: SparkSession, base_dir: str, run_id: int, stored_dir: str, extract_dir: str) -> DataFrame:
+    """One scheduled load: merge a fetch run into the stored table and replace the CSV extract by its rows.
+
+    Returns the stored table after the merge. If the load fails, the table before it stays readable.
+    """
+    staged = work_dir(spark, "batch-stage")
+    I.clean_batches(_pages(spark, base_dir).where(F.col("run_id") == run_id)).write.parquet(staged)
+    batch = spark.read.schema(BATCH_SCHEMA).parquet(staged)
+    csv_io.write_csv(batch.select(*defaults.POSTING_COLUMNS), extract_dir)
+    return _merge_run(spark, base_dir, batch, stored_dir)
+
+
+def scheduled_postings_load(spark: SparkSession, base_dir: str, stored_dir: str | None = None,
+                            extract_dir: str | None = None) -> DataFrame:
+    """Load every fetch run in order, then the last one again, and report the table and extract sizes of each call.
+
+    The table in ``stored_dir`` starts as the given history when that folder is new.
+    """
     table_dir = stored_dir or work_dir(spark, "stored-postings")
-    # rows of one run need no run order among themselves
-    merged = M.upsert(_stored_postings(spark, base_dir, table_dir),
-                      batch.withColumn("run_start", F.lit(None).cast("timestamp")))
-    store.publish(merged, table_dir)
-    return store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
+    extract = extract_dir or work_dir(spark, "batch-extract")
+    runs = [r.run_id for r in I.run_starts(_pages(spark, base_dir)).orderBy("run_start", "run_id").collect()]
+    before = _stored_postings(spark, base_dir, table_dir).count()
+    calls = []
+    for call_no, run_id in enumerate([*runs, *runs[-1:]], start=1):
+        after = load_run(spark, base_dir, run_id, table_dir, extract).count()
+        written = csv_io.read_csv(spark, extract, ", ".join(f"{c} STRING" for c in defaults.POSTING_COLUMNS)).count()
+        calls.append((call_no, run_id, before, after, written))
+        before = after
+    return spark.createDataFrame(calls, "call_no INT, run_id BIGINT, rows_before BIGINT, rows_after BIGINT, extract_rows BIGINT")
 
 
 def api_postings_load(spark: SparkSession, base_dir: str, stored_dir: str | None = None) -> DataFrame:

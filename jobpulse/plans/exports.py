@@ -52,6 +52,28 @@ def listing_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_io.null_markers(loaded)
 
 
+def skills_csv_job(spark: SparkSession, base_dir: str, extract_dir: str | None = None) -> DataFrame:
+    """The skills job on files: load a CSV export of the skills, encode it and write the flat extract.
+
+    Missing-value markers load as null. The extract has the skill list as JSON text and one
+    0/1 column per top skill, named after it; it replaces the one in ``extract_dir`` (a new
+    folder if not given). Returns the extract as read back, flags in one array.
+    """
+    path = work_dir(spark, "skills-csv")
+    csv_io.write_csv(tables.job_skills(spark, base_dir), f"{path}/csv")
+    loaded = csv_io.null_markers(csv_io.csv_to_parquet(
+        spark, f"{path}/csv", "posting_id BIGINT, job_skills STRING", f"{path}/parquet"))
+    names = S.collect_top_names(S.top_skills(S.clean_lists(loaded), 10))
+    wide = S.one_hot_wide(S.encode(loaded, names=names), names).withColumn("job_skills_list", F.to_json("job_skills_list"))
+    extract = extract_dir or f"{path}/extract"
+    csv_io.write_csv(wide, extract)
+    flags = [f"flag_{k}" for k in range(len(names))]
+    back = csv_io.read_csv(spark, extract, ", ".join(
+        ["posting_id BIGINT, job_skills STRING, job_skills_list STRING", *[f"{flag} INT" for flag in flags]]))
+    return back.select("posting_id", "job_skills", F.from_json("job_skills_list", "array<string>").alias("job_skills_list"),
+                       F.array(*flags).cast("array<int>").alias("skill_flags"))
+
+
 def _skills_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     skills = tables.job_skills(spark, base_dir)
     names = S.collect_top_names(S.top_skills(S.clean_lists(skills), 10))

@@ -102,6 +102,11 @@ def posting_close_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.close_window(_postings(spark, base_dir))
 
 
+def open_postings_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postings open for application on each day per search role, with the day's openings and closings."""
+    return H.open_daily(_postings(spark, base_dir))
+
+
 # ---- text features -------------------------------------------------------------------
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:

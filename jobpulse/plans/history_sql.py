@@ -182,6 +182,15 @@ SELECT role, count_if(days >= 0)::BIGINT AS postings, quantile_cont(days, 0.5) F
 FROM d GROUP BY role
 """
 
+OPEN_POSTINGS_DAILY = """
+WITH o AS (SELECT role, posted_date, close_date, least(close_date, (SELECT max(posted_date) FROM posting_history)) AS until
+           FROM posting_history WHERE close_date >= posted_date),
+d AS (SELECT role, posted_date, close_date, unnest(generate_series(posted_date, until, INTERVAL 1 DAY))::DATE AS day FROM o)
+SELECT day, role, count(*)::BIGINT AS open_postings, count_if(posted_date = day)::BIGINT AS opening,
+       count_if(close_date = day)::BIGINT AS closing
+FROM d GROUP BY day, role
+"""
+
 SALARY_TREND_MONTHLY = f"""
 SELECT date_trunc('month', posted_date)::DATE AS month, role, count(*)::BIGINT AS n,
        quantile_cont(mid, 0.5) AS median_mid, avg(mid) AS mean_mid

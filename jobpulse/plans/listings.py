@@ -170,6 +170,11 @@ def approx_top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.heavy_hitters(S.clean_lists(tables.job_skills(spark, base_dir)), 10)
 
 
+def frequent_skill_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs and triples of skills that at least 2% of listings ask for together."""
+    return S.frequent_sets(tables.job_skills(spark, base_dir))
+
+
 def skill_trend_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly share of newly seen listings naming each of the ten top skills."""
     listings = tables.job_postings(spark, base_dir)

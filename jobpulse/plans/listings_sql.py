@@ -155,6 +155,22 @@ SELECT job_group, rank::INT AS rank, skill, postings::BIGINT AS postings, group_
 FROM ranked JOIN sizes USING (job_group) WHERE rank <= 10
 """
 
+FREQUENT_SKILL_SETS = f"""
+WITH b AS (SELECT DISTINCT posting_id, unnest({SKILL_LIST}) AS skill FROM job_skills),
+t AS (SELECT count(DISTINCT posting_id) AS total FROM job_skills),
+one AS (SELECT skill, count(*) / any_value(total) AS share FROM b CROSS JOIN t GROUP BY skill),
+f AS (SELECT posting_id, skill, share FROM b JOIN one USING (skill) WHERE share >= 0.02),
+sets AS (SELECT x.skill || ',' || y.skill AS skills, 2 AS size, x.share * y.share AS chance
+         FROM f x JOIN f y ON x.posting_id = y.posting_id AND x.skill < y.skill
+         UNION ALL
+         SELECT x.skill || ',' || y.skill || ',' || z.skill, 3, x.share * y.share * z.share
+         FROM f x JOIN f y ON x.posting_id = y.posting_id AND x.skill < y.skill
+         JOIN f z ON x.posting_id = z.posting_id AND y.skill < z.skill)
+SELECT skills, size::INT AS size, count(*)::BIGINT AS listings, count(*) / any_value(total) AS share,
+       count(*) / any_value(total) / any_value(chance) AS lift
+FROM sets CROSS JOIN t GROUP BY skills, size HAVING count(*) >= 0.02 * any_value(total)
+"""
+
 SKILLS_LISTING_COVERAGE = """
 WITH l AS (SELECT DISTINCT posting_id FROM job_postings), s AS (SELECT DISTINCT posting_id FROM job_skills)
 SELECT (SELECT count(*) FROM l)::BIGINT AS listings,

@@ -134,7 +134,8 @@ def flatten(items):
                         posted_text=_text(_get(d, "PublicationStartDate")),
                         close_text=_text(_get(d, "ApplicationCloseDate")), job_grade=grade,
                         salary_min=_text(_get(first, "MinimumRange")), salary_max=_text(_get(first, "MaximumRange")),
-                        schedule_code=sched, is_remote=remote))
+                        schedule_code=sched, is_remote=remote, matched_object_id=r["matched_object_id"],
+                        pay_period=_text(_get(first, "RateIntervalCode"))))
     return out
 
 

@@ -1,6 +1,8 @@
 """Search-extract jobs against a brute-force Python restatement of their rules."""
 
 import collections
+import re
+import statistics
 
 import pytest
 
@@ -272,3 +274,60 @@ def test_batch_csv_export(spark, base, pages):
     want = sorted((tuple(text(r[c]) for c in cols) for r in ref.batches_in_order(pages)), key=repr)
     got = sorted((tuple(r[c] for c in cols) for r in jobs.batch_csv_export(spark, base).collect()), key=repr)
     assert got == want
+
+
+def _states(pages):
+    """Per posting id, its first flattened row in each run that has it, in run order."""
+    order, starts = ref.run_order(pages)
+    rows = sorted(ref.flatten(ref.explode(pages)), key=lambda r: (order.index(r["run_id"]), r["term_idx"], r["page_no"], r["pos"]))
+    held = collections.defaultdict(dict)
+    for r in rows:
+        if r["matched_object_id"] is not None:
+            held[r["matched_object_id"]].setdefault(r["run_id"], r)
+    return held, {run_id: start.replace(tzinfo=None) for run_id, start in starts.items()}
+
+
+def test_posting_versions(spark, base, pages):
+    cols = defaults.RAW_POSTING_COLUMNS[1:]
+    held, starts = _states(pages)
+    want = []
+    for posting, runs in held.items():
+        versions = []
+        for run_id, row in runs.items():
+            state = tuple(row[c] for c in cols)
+            if versions and versions[-1]["state"] == state:
+                versions[-1]["runs"] += 1
+            else:
+                versions.append({"state": state, "run": run_id, "runs": 1})
+        for n, v in enumerate(versions, start=1):
+            until = starts[versions[n]["run"]] if n < len(versions) else None
+            want.append(tuple(norm(x) for x in (posting, n, v["run"], starts[v["run"]], until, v["runs"], *v["state"])))
+    assert _rows(jobs.posting_versions(spark, base)) == sorted(want, key=repr)
+
+
+def test_skill_pay_premium(spark, base, pages):
+    pay = collections.defaultdict(lambda: ([], []))
+    for runs in _states(pages)[0].values():
+        row = list(runs.values())[-1]
+        low, high = ref.plain_number(row["salary_min"]), ref.plain_number(row["salary_max"])
+        if row["pay_period"] != "PA" or low is None or high is None:
+            continue
+        text = (row["description"] or "").lower()
+        for skill in defaults.SKILL_DICTIONARY:
+            named = re.search(rf"(?<!\w){re.escape(skill)}(?!\w)", text) is not None
+            pay[row["role"], skill][not named].append((low + high) / 2)
+    want = [(*key, len(a), len(b), statistics.median(a), statistics.median(b), statistics.median(a) - statistics.median(b))
+            for key, (a, b) in pay.items() if a and b]
+    assert _rows(jobs.skill_pay_premium(spark, base)) == sorted((tuple(norm(x) for x in r) for r in want), key=repr)
+
+
+def test_scheduled_loads_add_up_to_the_whole_load(spark, base, pages):
+    folder, extract = work_dir(spark, "test-scheduled"), work_dir(spark, "test-scheduled-extract")
+    calls = jobs.scheduled_postings_load(spark, base, folder, extract).orderBy("call_no").collect()
+    order, _ = ref.run_order(pages)
+    written = collections.Counter(r["run_id"] for r in ref.batches_in_order(pages))
+    assert [(c.run_id, c.extract_rows) for c in calls] == [(r, written[r]) for r in [*order, order[-1]]]
+    assert all(b.rows_before == a.rows_after for a, b in zip(calls, calls[1:])) and calls[-1].rows_before == calls[-1].rows_after
+    want = ref.upsert(ref.load(base, "posting_history"), ref.batches_in_order(pages))
+    cols = defaults.POSTING_COLUMNS
+    assert _rows(store.read_current(spark, folder), cols) == _want(want, cols)

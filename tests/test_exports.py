@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from jobpulse.plans import exports, listings_sql
+from jobpulse.plans import exports, listings, listings_sql
 from jobpulse.session import work_dir
 from jobpulse.sources import store, tables
 
@@ -111,3 +111,19 @@ def test_missing_stored_table_reads_empty(spark, base):
     assert df.schema == spark.createDataFrame([], tables.POSTINGS_SCHEMA).schema
     assert rows_of_spark(exports.stored_history_read(spark, base)) == rows_of_spark(
         tables.posting_history(spark, base))
+
+
+def test_skills_csv_job_matches_the_encoding(spark, sf_dir):
+    from jobpulse import defaults
+
+    folder = work_dir(spark, "test-skills")
+    for _ in range(2):  # the second run replaces the first extract
+        got = exports.skills_csv_job(spark, sf_dir, folder)
+    names = [r.skill for r in listings.top_skills(spark, sf_dir).orderBy("rank").collect()]
+    assert spark.read.option("header", "true").csv(folder).columns == ["posting_id", "job_skills", "job_skills_list", *names]
+
+    def loaded(text):
+        return None if text in defaults.NULL_MARKERS else text
+
+    want = [(r.posting_id, loaded(r.job_skills), r.job_skills_list, r.skill_flags) for r in listings.job_skills_encoding(spark, sf_dir).collect()]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))

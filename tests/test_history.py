@@ -14,6 +14,7 @@ CASES = [
     (jobs.employment_type_mix, sql.EMPLOYMENT_TYPE_MIX),
     (jobs.remote_share_by_role, sql.REMOTE_SHARE_BY_ROLE),
     (jobs.posting_trend, sql.POSTING_TREND),
+    (jobs.open_postings_daily, sql.OPEN_POSTINGS_DAILY),
     (jobs.salary_distribution, sql.SALARY_DISTRIBUTION),
     (jobs.salary_by_state, sql.SALARY_BY_STATE),
     (jobs.description_skill_match, sql.DESCRIPTION_SKILL_MATCH),

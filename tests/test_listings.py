@@ -27,6 +27,7 @@ CASES = [
     (jobs.skill_by_role, sql.SKILL_BY_ROLE),
     (jobs.skills_listing_coverage, sql.SKILLS_LISTING_COVERAGE),
     (jobs.skill_trend_monthly, sql.SKILL_TREND_MONTHLY),
+    (jobs.frequent_skill_sets, sql.FREQUENT_SKILL_SETS),
     (jobs.postings_skills_features, sql.POSTINGS_SKILLS_FEATURES),
 ]
 
