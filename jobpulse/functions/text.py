@@ -30,15 +30,6 @@ def strip_whitespace(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
-def bool_flag(col: Column) -> Column:
-    """True only when the value's text is 'true' in any case; everything else is False."""
-    return F.coalesce(F.lower(col) == F.lit("true"), F.lit(False))
-
-
-def fill_null(col: Column, value) -> Column:
-    return F.coalesce(col, F.lit(value))
-
-
 def replace_value(col: Column, old: str, new: str) -> Column:
     """Whole-value replacement; other values, null included, pass through."""
     return F.when(col == F.lit(old), F.lit(new)).otherwise(col)
@@ -76,11 +67,6 @@ def names_phrase(lowered: Column, phrase: str) -> Column:
     return F.coalesce(lowered.contains(F.lit(phrase)) & lowered.rlike(whole_word_pattern(phrase)), F.lit(False))
 
 
-def contains_phrase(text: Column, phrase: str) -> Column:
-    """Does the lower-cased text name ``phrase`` as a whole word or phrase."""
-    return names_phrase(F.lower(text), phrase)
-
-
 def match_dictionary(lowered: Column, skills: list[str]) -> Column:
     """Skills named in already lower-cased text as whole words, in dictionary order, once each."""
     hits = [F.when(names_phrase(lowered, s), F.lit(s)) for s in skills]

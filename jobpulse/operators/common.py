@@ -69,10 +69,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Column, cols: Sequence
     return agg.select(*[F.col(c) for c in keys], *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*cols)
 
 
-def head_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
-    return df.orderBy(*order).limit(n)
-
-
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Lower-case and strip every column name; two columns ending up with one name is an error."""
     names = [c.strip().lower() for c in df.columns]
