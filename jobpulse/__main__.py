@@ -3,6 +3,7 @@
     python -m jobpulse role_share /data/jobs --show 20
     python -m jobpulse api_postings_load /data/jobs --output /data/out/stored_postings
     python -m jobpulse latest_run_upsert /data/jobs --stored-dir /data/stored_postings
+    python -m jobpulse load_run /data/jobs --run-id 7 --stored-dir /data/stored_postings --extract-dir /data/extracts
     python -m jobpulse --list
 
 Without a master in the environment the job runs on local cores; under
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--stored-dir", help="folder of the stored postings table that loads read and replace")
     parser.add_argument("--extract-dir", help="folder that CSV extracts are written to, replacing earlier ones")
+    parser.add_argument("--run-id", type=int, help="the fetch run that load_run merges")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -52,14 +54,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.input:
         parser.error(f"unknown job {args.job!r} or missing input folder; see --list")
     accepted = inspect.signature(available[args.job]).parameters
-    folders = {name: getattr(args, name) for name in ("stored_dir", "extract_dir") if getattr(args, name)}
-    for name in folders:
+    options = {name: getattr(args, name) for name in ("stored_dir", "extract_dir", "run_id") if getattr(args, name) is not None}
+    for name in options:
         if name not in accepted:
             parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
+    for name, parameter in list(accepted.items())[2:]:
+        if parameter.default is parameter.empty and name not in options:
+            parser.error(f"{args.job} needs --{name.replace('_', '-')}")
     from jobpulse.session import build_session
 
     spark = build_session()
-    result = available[args.job](spark, args.input, **folders)
+    result = available[args.job](spark, args.input, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:
