@@ -2,8 +2,9 @@
 
 The standard library's parser streams a page's events into lines, one for each block
 element. Lines of page furniture (menus, footers, adverts, forms, comments) count as
-markup only. The ratio of text to tags is smoothed over neighbouring lines, and the runs
-of lines that reach the threshold are the content.
+markup only. All other lines of a marked article are its content. On pages that mark none,
+the ratio of text to tags is smoothed over neighbouring lines, and the runs of lines that
+reach the threshold are the content.
 """
 
 from __future__ import annotations
@@ -85,8 +86,9 @@ class _Lines(HTMLParser):
 def main_text(html: str | None) -> str:
     """The content of a page: blocks in page order joined by one space, white space within them made one space.
 
-    Null, empty and contentless pages give an empty string. If a page marks an article,
-    only lines inside it can be content.
+    Null, empty and contentless pages give an empty string. If a page marks an article or
+    main element, its content is every line inside that is no furniture; the ratio of text
+    to tags chooses on other pages only.
     """
     if not html:
         return ""
@@ -95,7 +97,9 @@ def main_text(html: str | None) -> str:
     parser.close()
     lines = [(" ".join("".join(parts).split()), tags, content, article) for parts, tags, content, article in parser.lines]
     marked = any(article and content and text for text, _, content, article in lines)
-    lines = [(text, tags, content and (article or not marked)) for text, tags, content, article in lines if text]
+    if marked:
+        return " ".join(text for text, _, content, article in lines if text and content and article)
+    lines = [(text, tags, content) for text, tags, content, _ in lines if text]
     ratio = np.array([len(text) / max(tags, 1) if content else 0.0 for text, tags, content in lines])
     if not ratio.any():
         return ""

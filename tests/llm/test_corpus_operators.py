@@ -134,6 +134,13 @@ def test_page_text_leaves_furniture_out():
     assert main_text("just text") == "just text"
 
 
+def test_short_text_between_furniture_stays_in_a_marked_article():
+    body = " ".join(["word"] * 40)
+    page = f"""<article><h1>A headline of thirty letters..</h1><div class="ad">Buy</div>{f"<p>{body}</p>" * 10}
+      <div class="share">Share</div><p>Short.</p><div class="ad">Buy</div></article>"""
+    assert main_text(page) == " ".join(["A headline of thirty letters..", *[body] * 10, "Short."])
+
+
 def test_chats_become_legal_at_least_cost(spark):
     # chat turns made up for the test
     turns = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c"), (2, 0, "assistant", "hi"), (3, 0, "system", "s"),
