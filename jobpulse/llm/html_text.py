@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,35 +27,64 @@ CONTAINERS = FURNITURE | {"article", "div", "main", "ol", "section", "span", "ta
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|nav\w*|newsletter|"
     r"notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Names that tell what a page has or lacks, not what the element is.
+STATES = re.compile(r"(?<!\S)(?:with|without|no|has|hide)[_-]\S+|(?<!\S)\S+[_-](?:open|closed|enabled|disabled|on|off|free)(?!\S)", re.I)
+COMMENTS = re.compile(r"(?:^|\s)comments?(?:$|[\s_-])", re.I)
+SITE_PARTS = re.compile(r"(?:^|\s)(?:footer|header|menu|nav\w*|sidebar)(?:$|\s)", re.I)
+LOOSE_TEXT = 0.25  # of a marked article's length that may stand outside a page-wide wrapper around it
 SPREAD = 1.0  # standard deviation of the smoothing, in lines
 KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SPREAD) ** 2)
 THRESHOLD = 0.5  # of the mean ratio of the lines with text
 
 
+@dataclass(slots=True, eq=False)
+class _Container:
+    """An element that can be furniture as a whole."""
+
+    tag: str = ""
+    parent: _Container | None = None
+    marked: bool = False  # looks like furniture by its tag or name
+    article: bool = False  # is or lies in an article or main element
+    barred: bool = False  # is or lies in what cannot hold the main article, such as a menu or comments
+    part: bool = False  # is or holds a part of a site that no ordinary form has
+    furniture: int = 0  # number of marked elements around the content, itself included
+    chars: int = 0
+
+    def around(self) -> Iterator[_Container]:
+        """The element itself and all that hold it."""
+        at = self
+        while at:
+            yield at
+            at = at.parent
+
+
 class _Lines(HTMLParser):
-    """Collects [text parts, tags, is content, is inside an article] for each line of a page."""
+    """Collects [text parts, tags, innermost container] for each line of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # containers with: furniture, inside an article
-        self.furniture = self.article = False
-        self.lines: list[list] = [[[], 0, True, False]]
+        self.inside = _Container()
+        self.containers = [self.inside]  # in page order
+        self.lines: list[list] = [[[], 0, self.inside]]
 
     def _line(self) -> None:
         if self.lines[-1][0]:
-            self.lines.append([[], 0, not self.furniture, self.article])
+            self.lines.append([[], 0, self.inside])
         else:
-            self.lines[-1][2:] = not self.furniture, self.article
+            self.lines[-1][2] = self.inside
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in CONTAINERS:
-            article = self.article or tag in ("article", "main")
-            named = any(k in ("class", "id", "role") and v and FURNITURE_NAMES.search(v) for k, v in attrs)
-            furniture = self.furniture or named or (tag in FURNITURE and not (tag == "header" and self.article))
-            self.open.append((tag, self.furniture, self.article))
-            changed = (furniture, article) != (self.furniture, self.article)
-            self.furniture, self.article = furniture, article
-            if changed or tag in BLOCKS:
+            outer = self.inside
+            names = [STATES.sub("", v) for k, v in attrs if k in ("class", "id", "role") and v and FURNITURE_NAMES.search(v)]
+            named = any(map(FURNITURE_NAMES.search, names))
+            own = tag in ("article", "main")
+            self.inside = _Container(
+                tag, outer, named or (tag in FURNITURE and not (tag == "header" and outer.article)), outer.article or own,
+                outer.barred or (tag in FURNITURE and tag not in ("form", "header")) or any(map(COMMENTS.search, names)),
+                own or tag in ("aside", "nav") or any(map(SITE_PARTS.search, names)))
+            self.containers.append(self.inside)
+            if self.inside.marked or own or tag in BLOCKS:
                 self._line()
         elif tag in BLOCKS:
             self._line()
@@ -67,21 +97,52 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in CONTAINERS:
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] == tag:
-                    before = self.open[k][1:]
-                    del self.open[k:]
-                    changed = before != (self.furniture, self.article)
-                    self.furniture, self.article = before
-                    if changed:
-                        self._line()
-                    break
+            closed = next((c for c in self.inside.around() if c.tag == tag), None)
+            if closed:
+                changed = False
+                while self.inside is not closed.parent:
+                    changed |= self.inside.marked or self.inside.tag in ("article", "main")
+                    self.inside = self.inside.parent
+                if changed:
+                    self._line()
         if tag in BLOCKS:
             self._line()
 
     def handle_data(self, data: str) -> None:
         self.lines[-1][0].append(data)
 
+    def _spread(self) -> None:
+        """Whatever lies in furniture is furniture."""
+        for c in self.containers[1:]:
+            c.furniture = c.parent.furniture + c.marked
+
+    def content(self) -> list[tuple[str, int, bool, bool]]:
+        """Text, tags, whether it is no furniture and whether it lies in an article, for each line with text.
+
+        What is or holds the main element or the main article is no furniture, nor is a
+        form around whole parts of a site.
+        """
+        lines = [(text, tags, c) for parts, tags, c in self.lines if (text := " ".join("".join(parts).split()))]
+        for text, _, c in lines:
+            c.chars += len(text)
+        for c in reversed(self.containers[1:]):
+            c.parent.chars += c.chars
+            c.parent.part |= c.part
+            if c.tag == "form" and c.part:
+                c.marked = False
+            if c.tag == "main" and c.chars and not c.barred:
+                for wrapper in c.around():
+                    wrapper.marked = False
+        self._spread()
+        wrapped = [c for c in self.containers if c.tag == "article" and c.furniture and c.chars and not c.barred]
+        if wrapped:
+            main = min(wrapped, key=lambda c: (c.furniture, -c.chars))
+            if sum(len(text) for text, _, c in lines if not c.furniture) <= LOOSE_TEXT * main.chars:
+                for wrapper in main.around():
+                    wrapper.marked = False
+                self._spread()
+        return [(text, tags, c.furniture == 0, c.article) for text, tags, c in lines]
+
 
 def main_text(html: str | None) -> str:
     """The content of a page: blocks in page order joined by one space, white space within them made one space.
@@ -95,18 +156,17 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    lines = [(" ".join("".join(parts).split()), tags, content, article) for parts, tags, content, article in parser.lines]
-    marked = any(article and content and text for text, _, content, article in lines)
+    lines = parser.content()
+    marked = [text for text, _, content, article in lines if content and article]
     if marked:
-        return " ".join(text for text, _, content, article in lines if text and content and article)
-    lines = [(text, tags, content) for text, tags, content, _ in lines if text]
-    ratio = np.array([len(text) / max(tags, 1) if content else 0.0 for text, tags, content in lines])
+        return " ".join(marked)
+    ratio = np.array([len(text) / max(tags, 1) if content else 0.0 for text, tags, content, _ in lines])
     if not ratio.any():
         return ""
     smooth = np.convolve(ratio, KERNEL)[3:-3]
     reached = smooth >= THRESHOLD * ratio[ratio > 0].mean()
     chosen, run = [], []
-    for k, (text, _, content) in enumerate([*lines, ("", 0, False)]):
+    for k, (_, _, content, _) in enumerate([*lines, ("", 0, False, False)]):
         if content:
             run.append(k)
         elif run:  # a run between furniture is content if it reaches the threshold anywhere

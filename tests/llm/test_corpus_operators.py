@@ -141,6 +141,25 @@ def test_short_text_between_furniture_stays_in_a_marked_article():
     assert main_text(page) == " ".join(["A headline of thirty letters..", *[body] * 10, "Short."])
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout with-sidebar"', 'div class="elementor-widget"', 'main class="no-sidebar"',
+                                     'main class="page sidebar"', 'form action="/"'])
+@pytest.mark.parametrize("article", ["article", 'article class="post comments-open"'])
+def test_a_wrapper_around_the_article_is_no_furniture(wrapper, article):
+    # page text made up for the test
+    page = f"""<body><{wrapper}><nav>Home</nav><{article}><h1>Title</h1><p>The <span>wh</span>ole article text.</p>
+      <div class="comments"><article class="comment">A reader comment that is longer than the article itself</article></div></article>
+      <aside class="sidebar"><article>Another story to read, also longer than this article</article></aside></{wrapper.split()[0]}></body>"""
+    assert main_text(page) == "Title The whole article text."
+
+
+def test_articles_inside_furniture_do_not_replace_unmarked_content():
+    # page text made up for the test
+    page = """<div><p>A short post.</p></div><aside><article>A much longer teaser for another story, with many more words</article></aside>
+      <div id="comments"><article class="comment">A reader comment that is much longer than the short post above it</article></div>"""
+    assert main_text(page) == "A short post."
+    assert main_text('<form><div class="header">Shop</div><div><p>Text without an article.</p></div></form>') == "Text without an article."
+
+
 def test_chats_become_legal_at_least_cost(spark):
     # chat turns made up for the test
     turns = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c"), (2, 0, "assistant", "hi"), (3, 0, "system", "s"),
