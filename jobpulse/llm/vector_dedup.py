@@ -3,7 +3,8 @@
 Two codebooks, one for each half of the vectors, form a grid of cells. A vector lies in
 the cell of its nearest centroids and visits further cells in order of distance
 (multi-sequence traversal) until a distance that reaches the target recall on a sample.
-Everything met there is verified by its cosine in double precision.
+Everything met there is verified by its cosine in double precision. Vectors of different
+length have no cosine, so each length has an index of its own.
 """
 
 from __future__ import annotations
@@ -100,8 +101,9 @@ def _unit(vectors: list) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _compare(index: MultiIndex, threshold: float):
+def _compare(indexes: dict[int, MultiIndex], threshold: float):
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        index = indexes[key[0].as_py()]
         ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
         unit, own = _unit(table["embedding"].to_pylist()), table["own"].to_numpy(zero_copy_only=False)
         second = table["side"].to_numpy(zero_copy_only=False)
@@ -129,6 +131,20 @@ def _compare(index: MultiIndex, threshold: float):
     return compare
 
 
+def _fit_indexes(classes: DataFrame, threshold: float) -> dict[int, MultiIndex]:
+    """An index for each length of ``classes``; vectors too few for a second cell need no sample."""
+    indexes = {}
+    for length, total in classes.groupBy(F.size("embedding")).count().collect():
+        half = (length + 1) // 2
+        indexes[length] = MultiIndex(np.zeros((1, half)), np.zeros((1, length - half)))
+        if total >= 4 * CELL_ROWS:
+            taken = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / total
+            sample = classes.where((F.size("embedding") == length) & taken).select("vec_id", "embedding").toArrow()
+            if len(sample):
+                indexes[length] = fit_index(_unit(sample.sort_by("vec_id")["embedding"].to_pylist()), total, threshold)
+    return indexes
+
+
 def _part(count: str) -> Column:
     """The block of a vector among ``count`` blocks of a cell."""
     return F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
@@ -139,9 +155,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (smallest
     ``vec_id`` reachable, itself included) and ``kept`` for every row. A vector that is null,
-    empty, zero or holds a null or non-finite component links with nothing, nor do vectors
-    whose length differs from that of the longest. Equal vectors are compared once for all.
-    The index is fitted on about ``SAMPLE`` vectors and holds every one.
+    empty, zero or holds a null or non-finite component links with nothing; all others are
+    compared with those of their own length. Equal vectors are compared once for all.
+    The index of a length is fitted on about ``SAMPLE`` vectors and holds every one.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -149,34 +165,35 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
                        & F.exists("embedding", lambda x: x != 0), F.lit(False))
     valid = rows.where(sound)
     classes = staged(valid.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    total, length = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     alone = rows.where(~sound).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not total:
+    indexes = _fit_indexes(classes, threshold)
+    if not indexes:
         return alone
-    classes = classes.where(F.size("embedding") == length)
-    taken = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / total
-    sample = classes.where(taken).select("vec_id", "embedding").toArrow().sort_by("vec_id")["embedding"].to_pylist()
-    index = fit_index(_unit(sample or [classes.first()["embedding"]]), total, threshold)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = index.distances(_unit(batch["embedding"].to_pylist())) if len(batch) else ([], [])
-            cells = pa.array([index.visited(a, b) for a, b in zip(left, right)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, cells], names=["vec_id", "copies", "embedding", "cells"])
+            vectors, cells = batch["embedding"].to_pylist(), [None] * len(batch)
+            lengths = np.array([len(v) for v in vectors])
+            for length in np.unique(lengths):
+                at, index = np.flatnonzero(lengths == length), indexes[int(length)]
+                for k, a, b in zip(at, *index.distances(_unit([vectors[k] for k in at]))):
+                    cells[k] = index.visited(a, b)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int64()))],
+                                             names=["vec_id", "copies", "embedding", "cells"])
 
     placed = staged(classes.select("vec_id", "copies", "embedding").mapInArrow(
         place, "vec_id long, copies long, embedding array<double>, cells array<long>"), "cells")
-    visits = placed.select("vec_id", "copies", "embedding", F.posexplode("cells").alias("n", "cell")).withColumn("own", F.col("n") == 0)
-    sizes = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("asking"),
+    visits = placed.select(F.size("embedding").alias("length"), "vec_id", "copies", "embedding", F.posexplode("cells").alias("n", "cell")).withColumn("own", F.col("n") == 0)
+    sizes = visits.groupBy("length", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("asking"),
                                        F.ceil(F.count_if("own") / BLOCK_ROWS).cast("int").alias("held")).where("held > 0")
-    dealt = visits.join(sizes, "cell")
-    columns = ["cell", "first", "second", "vec_id", "copies", "embedding", "own", "side"]
+    dealt = visits.join(sizes, ["length", "cell"])
+    columns = ["length", "cell", "first", "second", "vec_id", "copies", "embedding", "own", "side"]
     asking = dealt.withColumn("first", _part("asking")).withColumn("second", F.explode(F.sequence(F.lit(0), F.col("held") - 1)))
     held = dealt.where("own").withColumn("second", _part("held")).withColumn("first", F.explode(F.sequence(F.lit(0), F.col("asking") - 1)))
     both = asking.withColumn("side", F.lit(False)).select(columns).union(
         held.withColumn("side", F.lit(True)).select(columns))
-    met = staged(both.groupBy("cell", "first", "second").applyInArrow(
-        _compare(index, threshold), "vec_id long, links long, other long"), "vector-links")
+    met = staged(both.groupBy("length", "cell", "first", "second").applyInArrow(
+        _compare(indexes, threshold), "vec_id long, links long, other long"), "vector-links")
     groups = connected_components(met.select("vec_id", "other")).withColumnRenamed("id", "vec_id")
     per_class = (classes.join(met.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left").join(groups, "vec_id", "left")
                  .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -125,6 +125,17 @@ def test_vector_links_match_all_pairs(spark):
     assert got == {k: (int(same[k].sum()) - 1, want[k]) for k in want} | {len(near) + k: (0, len(near) + k) for k in range(len(odd))}
 
 
+def test_vectors_of_each_length_are_compared_among_themselves(spark):
+    rng = np.random.default_rng(4)
+    short, long = rng.normal(size=(300, 8)), rng.normal(size=(3, 12))
+    vectors = [*short, *short * 2, *long, long[0] * 3, rng.normal(size=13), *[[2.0], [5.0], [-1.0]]]
+    frame = spark.createDataFrame([(k, list(map(float, v))) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = [np.array(v) / np.linalg.norm(v) for v in vectors]
+    linked = [(a, b) for a, b in itertools.combinations(range(len(unit)), 2) if len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.99]
+    want = _components(range(len(unit)), linked)
+    assert {r.vec_id: r.component_id for r in near_duplicate_vectors(frame, 0.99).collect()} == want
+
+
 def test_page_text_leaves_furniture_out():
     page = """<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy</div>
       <article><h1>Head &amp; line</h1><p>First <b>bold</b>
