@@ -72,7 +72,7 @@ def fit_index(unit: np.ndarray, rows: int, threshold: float) -> MultiIndex:
     """Codebooks for ``rows`` vectors from a sample of them, scaled to length one.
 
     The reach comes from the sample's own similar pairs and from copies of its vectors
-    turned away until their cosine is midway between ``threshold`` and one.
+    turned away until their cosine is just ``threshold``, the farthest that links.
     """
     rng = np.random.default_rng(1)
     half = (unit.shape[1] + 1) // 2
@@ -81,8 +81,7 @@ def fit_index(unit: np.ndarray, rows: int, threshold: float) -> MultiIndex:
     noise = rng.normal(size=unit.shape)
     noise -= (noise * unit).sum(1, keepdims=True) * unit
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
-    cosine = (1 + threshold) / 2
-    pairs = [(unit, cosine * unit + np.sqrt(1 - cosine**2) * noise)]
+    pairs = [(unit, threshold * unit + np.sqrt(1 - threshold**2) * noise)]
     i, j = np.nonzero(np.triu(unit @ unit.T >= threshold, 1))
     if len(i):
         pairs.append((unit[i], unit[j]))

@@ -20,7 +20,7 @@ from jobpulse.llm.maxplus import boundary_states, combine
 from jobpulse.llm.minhash_dedup import near_duplicates
 from jobpulse.llm.personal_data import pattern_spans
 from jobpulse.llm.piece_tokens import decode_documents, encode_documents
-from jobpulse.llm.vector_dedup import near_duplicate_vectors
+from jobpulse.llm.vector_dedup import fit_index, near_duplicate_vectors
 
 DOCS = "text string, doc_id long, w string, items string"  # with columns whose names the operators use inside
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -136,6 +136,24 @@ def test_vectors_of_each_length_are_compared_among_themselves(spark):
     assert {r.vec_id: r.component_id for r in near_duplicate_vectors(frame, 0.99).collect()} == want
 
 
+def test_a_small_sample_finds_links_at_the_threshold():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(300, 32))
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    table = unit(centres[rng.integers(0, 300, 40_000)] + rng.normal(0, 0.7, (40_000, 32)))
+    index = fit_index(table[:2000], len(table), 0.95)
+    asking = table[2000:8000]
+    away = rng.normal(size=asking.shape)
+    away = unit(away - (away * asking).sum(1, keepdims=True) * asking)
+    left, right = index.distances(0.95 * asking + np.sqrt(1 - 0.95**2) * away)
+    cells = left.argmin(1) * len(index.right) + right.argmin(1)
+    met = [cell in index.visited(a, b) for cell, a, b in zip(cells.tolist(), *index.distances(asking))]
+    assert np.mean(met) >= 0.98
+
+
 def test_page_text_leaves_furniture_out():
     page = """<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy</div>
       <article><h1>Head &amp; line</h1><p>First <b>bold</b>
