@@ -9,7 +9,7 @@ verified against the template.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobpulse.llm.frames import windows, words
@@ -49,12 +49,17 @@ def template_positions(spark: SparkSession, phrases: list[tuple[str, str]], noti
                          F.posexplode(windows(F.col("w"), GRAM_WORDS)).alias("place", "pair"))
 
 
+def _held(votes: Column) -> Column:
+    """How many different places of a template the votes hold."""
+    return F.size(F.array_distinct(F.flatten(F.transform(votes, lambda v: v.places))))
+
+
 def find_notices(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row per notice found: ``doc_id``, ``label``, ``phrase``, ``start`` (word number), ``coverage``.
 
     A phrase of at least two words is found wherever its words stand consecutively; a
-    notice where one run of neighbouring diagonals holds at least ``COVERAGE`` of its word
-    pairs within about its own length. The templates are parameters, so the table that is
+    notice where neighbouring diagonals hold at least ``COVERAGE`` of its word pairs within
+    about its own length; of spans that overlap, the one that holds most. The templates are parameters, so the table that is
     broadcast is as small as they are. Null and wordless texts hold nothing.
     """
     known = template_positions(docs.sparkSession, phrases, notices)
@@ -74,11 +79,18 @@ def find_notices(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, noti
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > SLACK).cast("int"), F.lit(0))
     runs = votes.where("not phrase").withColumn("apart", apart).withColumn("run", F.sum("apart").over(along))
     merged = (runs.groupBy("doc_id", "template", "label", "phrase", "pairs", "run")
-              .agg(F.min("diagonal").alias("start"), F.max("diagonal").alias("last"),
-                   F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"))
-              .withColumn("coverage", F.col("held") / F.col("pairs")))
-    verified = merged.where((F.col("coverage") >= COVERAGE) & (F.col("last") - F.col("start") <= F.col("pairs")))
-    return exact.union(verified.select("doc_id", "label", "phrase", "start", "coverage"))
+              .agg(F.array_sort(F.collect_list(F.struct("diagonal", "places"))).alias("votes"))
+              .where(_held(F.col("votes")) >= COVERAGE * F.col("pairs")))
+    # A run can be wider than a notice, so spans of bounded width are tried from each of its diagonals.
+    spans = merged.withColumn("spans", F.transform("votes", lambda v, n: F.struct(
+        _held(F.filter(F.slice("votes", n + 1, F.col("pairs") + 1), lambda x: x.diagonal - v.diagonal <= F.col("pairs"))).alias("held"),
+        (-v.diagonal).alias("back"))))
+    best = F.filter("spans", lambda s, n: (s.held >= COVERAGE * F.col("pairs")) & ~F.exists(
+        F.slice("spans", F.greatest(n - F.col("pairs"), F.lit(0)) + 1, 2 * F.col("pairs") + 1),
+        lambda other: (F.abs(other.back - s.back) <= F.col("pairs")) & (other > s)))
+    verified = spans.select("doc_id", "label", "phrase", "pairs", F.explode(best).alias("span")).select(
+        "doc_id", "label", "phrase", (-F.col("span.back")).alias("start"), (F.col("span.held") / F.col("pairs")).alias("coverage"))
+    return exact.union(verified)
 
 
 def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:

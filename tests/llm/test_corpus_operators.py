@@ -15,7 +15,7 @@ from jobpulse.llm import queries
 from jobpulse.llm.chat_format import format_chats
 from jobpulse.llm.decontamination import cut_leaking_spans, drop_leaking_documents, find_leaks
 from jobpulse.llm.html_text import main_text
-from jobpulse.llm.license_scan import scan_licenses
+from jobpulse.llm.license_scan import find_notices, scan_licenses
 from jobpulse.llm.maxplus import boundary_states, combine
 from jobpulse.llm.minhash_dedup import near_duplicates
 from jobpulse.llm.personal_data import pattern_spans
@@ -111,6 +111,17 @@ def test_license_phrases_and_reworded_notices(spark):
     assert got[2].labels == got[3].labels == got[4].labels == [] and got[5].first_word == 1
 
 
+def test_notices_are_found_among_repeats_of_their_words(spark):
+    texts = ["Released under the MIT License (MIT License). The MIT License is short.",
+             "the mit license " * 30 + "released under the mit license" + " under the mit license" * 30,
+             "Released under the MIT License, MIT License, MIT License, MIT License. Released under the MIT License",
+             "the license " * 30]
+    docs = spark.createDataFrame([(t, k, None, None) for k, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(docs).collect()}
+    assert got == {0: (["mit"], 1.0), 1: (["mit"], 1.0), 2: (["mit"], 1.0), 3: ([], 0.0)}
+    assert sorted(r.start for r in find_notices(docs.where("doc_id = 2")).collect()) == [0, 11]
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
