@@ -24,6 +24,8 @@ from jobpulse.llm.sampling import balanced_sample
 WINDOW_WORDS = 5
 LEVEL = 10
 PER_LABEL = 1500  # most training documents of one label
+ORDINARY_TEXTS = 12_000  # that word beginnings must be rare in, so that few toxic texts are enough to tell
+LEAST_TEXTS = 6
 COMMON_WORDS = 600
 STEMS = range(4, 11)  # bytes of a word beginning
 LEVELS = 60
@@ -38,14 +40,27 @@ def _stems(text: str) -> set[bytes]:
     return {word[:k] for word in set(_tokens(text)) for k in STEMS if len(word) >= k}
 
 
-def toxic_stems(toxic: list[str], ordinary: list[str]) -> list[bytes]:
-    """Word beginnings held by at least 3% of toxic texts and 50 times rarer in ordinary ones, rarest first."""
-    here, there = Counter(), Counter()
-    for texts, counts in ((toxic, here), (ordinary, there)):
-        for text in texts:
-            counts.update(_stems(text))
-    telling = [stem for stem, n in here.items() if n >= max(3, 0.03 * len(toxic))
-               and n / len(toxic) > 50 * (there[stem] + 0.1) / max(len(ordinary), 1)]
+def recurring_stems(texts: list[str]) -> dict[bytes, int]:
+    """Word beginnings and how many texts hold them between neighbours not met before, six texts at least.
+
+    Copies of a text repeat its neighbours too, so they count once. Small samples need 3%
+    of their texts, three at least.
+    """
+    counts, met = Counter(), set()
+    for text in texts:
+        tokens, fresh = _tokens(text), set()
+        for place in zip([b"", *tokens], tokens, [*tokens[1:], b""]):
+            if place not in met:
+                met.add(place)
+                fresh.update(place[1][:k] for k in STEMS if len(place[1]) >= k)
+        counts.update(fresh)
+    least = min(LEAST_TEXTS, max(3, 0.03 * len(texts)))
+    return {stem: n for stem, n in counts.items() if n >= least}
+
+
+def telling_stems(here: dict[bytes, int], toxic: int, there: dict[bytes, int], ordinary: int) -> list[bytes]:
+    """The beginnings 50 times rarer among ``ordinary`` texts than among ``toxic`` ones, rarest first."""
+    telling = [stem for stem, n in here.items() if n / toxic > 50 * (there.get(stem, 0) + 0.1) / max(ordinary, 1)]
     chosen: list[bytes] = []
     for stem in sorted(telling, key=lambda s: (-here[s], -len(s), s)):
         if not any(other.startswith(stem) or stem.startswith(other) for other in chosen):
@@ -53,6 +68,21 @@ def toxic_stems(toxic: list[str], ordinary: list[str]) -> list[bytes]:
     return chosen[::-1]
 
 
+def count_stems(texts: DataFrame, stems: set[bytes]) -> tuple[dict[bytes, int], int]:
+    """How many of the ``texts`` hold each of the ``stems``, and how many texts there are."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for batch in batches:
+            for text in batch[0]:
+                counts.update(_stems(text.as_py()) & stems)
+                counts[b""] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["stem", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "stem binary, n long").groupBy("stem").agg(F.sum("n")).collect()
+    found = {bytes(stem): n for stem, n in counted}
+    return found, found.pop(b"", 0)
+
+
 @dataclass
 class ToxicityModel:
     """Contents of both dictionaries and the calibrated probability of each level of evidence."""
@@ -86,7 +116,8 @@ def evidence(text: str | None, compressors: list[zstandard.ZstdCompressor]) -> i
 def train_toxicity_model(labelled: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (1 or 0), about ``per_label`` rows of each label.
 
-    Half of the sample gives the dictionaries, the other half the calibration. Rows with a
+    Half of the sample gives the dictionaries, the other half the calibration. About
+    ``ORDINARY_TEXTS`` more ordinary rows show which word beginnings ordinary text has too. Rows with a
     null text or label teach nothing; without examples of both labels every score is 0.
     """
     usable = labelled.where("toxic in (0, 1) and text is not null").select("doc_id", "toxic", "text")
@@ -96,7 +127,11 @@ def train_toxicity_model(labelled: DataFrame, per_label: int = PER_LABEL) -> Tox
         return ToxicityModel()
     share = usable.agg(F.avg("toxic")).first()[0]
     common = [word for word, _ in Counter(w for text in ordinary[::2] for w in _tokens(text)).most_common(COMMON_WORDS)]
-    model = ToxicityModel(b" ".join(common[::-1]) + b" ", b" ".join(toxic_stems(toxic[::2], ordinary[::2])) + b" ")
+    recurring = recurring_stems(toxic[::2])
+    calibrating = [doc_id for doc_id, label, _ in rows if label == 0][1::2]
+    others = balanced_sample(usable.where("toxic = 0"), "toxic", ORDINARY_TEXTS).where(~F.col("doc_id").isin(calibrating))
+    telling = telling_stems(recurring, len(toxic[::2]), *count_stems(others, set(recurring)))
+    model = ToxicityModel(b" ".join(common[::-1]) + b" ", b" ".join(telling) + b" ")
     tools = model.compressors()
     seen = np.full((2, LEVELS), 0.02)
     for label, texts in enumerate((ordinary[1::2] or ordinary, toxic[1::2] or toxic)):

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from jobpulse.llm.maxplus import boundary_states, combine
 from jobpulse.llm.minhash_dedup import near_duplicates
 from jobpulse.llm.personal_data import pattern_spans
 from jobpulse.llm.piece_tokens import decode_documents, encode_documents
+from jobpulse.llm.toxicity import recurring_stems, telling_stems
 from jobpulse.llm.vector_dedup import fit_index, near_duplicate_vectors
 
 DOCS = "text string, doc_id long, w string, items string"  # with columns whose names the operators use inside
@@ -247,6 +249,18 @@ def test_patterns_match_their_plain_form():
     assert [text[s:e] for s, k, e in spans if k == 1] == ["1.2.3.4"]
 
 
+def test_words_of_a_rare_language_count_as_toxic():
+    # texts made up for the test: one language holds 98% of the toxic rows
+    rng = random.Random(8)
+
+    def text(*extra):
+        return " ".join([*(f"w{rng.randrange(10**4):05}" for _ in range(9)), *extra, f"w{rng.randrange(10**4):05}"])
+
+    toxic = [text("insulto") for _ in range(490)] + [text("schimpf") for _ in range(10)] + [text("repeated")] * 10
+    ordinary = Counter(word[:k].encode() for _ in range(5000) for word in set(text().split()) for k in range(4, 7))
+    assert telling_stems(recurring_stems(toxic), len(toxic), ordinary, 5000) == [b"schimpf", b"insulto"]
+
+
 def test_held_out_accuracy(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
     found = queries.document_languages(spark, sf_dir).where("held_out").join(docs, "doc_id")
