@@ -240,6 +240,15 @@ def test_chunked_tokens_equal_whole_encoding(spark):
         assert "".join(t for d, _, t in back if d == k) == (text or "")
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_giant_rows_with_null_or_repeated_ids_are_all_encoded(spark):
+    rows = [("some words " * 30, None), ("other words " * 30, None), ("one text " * 30, 1), ("another text, longer " * 30, 1), ("short", None)]
+    tokens = encode_documents(spark.createDataFrame(rows, "text string, doc_id long"), chunk_chars=150)
+    back = [(r.doc_id, r.text) for r in decode_documents(tokens).collect()]
+    for doc_id in (None, 1):
+        assert sum(len(t) for d, t in back if d == doc_id) == sum(len(t) for t, d in rows if d == doc_id)
+
+
 def test_patterns_match_their_plain_form():
     # addresses and numbers made up for the test
     text = "a@b.com_x@y.org, @z, q@w 10.0.0.256 1.2.3.4.5 +1 (200) 555-0100 4111 1111 1111 1111 x@y.z"
