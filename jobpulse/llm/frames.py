@@ -46,6 +46,11 @@ def windows(tokens: Column, size: int) -> Column:
     return F.transform(starts, lambda start: F.concat_ws(" ", *[F.get(tokens, start + k) for k in range(size)]))
 
 
+def all_finite(vector: Column) -> Column:
+    """Whether a vector is there and has no null, infinite or undefined component."""
+    return F.coalesce(F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)), F.lit(False))
+
+
 def sha256_of_list(items: Column) -> Column:
     """Lower-case hex digest of the comma-joined strings."""
     return F.sha2(F.array_join(items, ","), 256)
