@@ -32,8 +32,7 @@ def vector_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of each document; a fifth of the documents is held out from training."""
     docs = read(spark, base_dir, "documents")
-    labels = read(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity_model(docs.where(fold("doc_id", 5) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity_model(docs, read(spark, base_dir, "labels").where(fold("doc_id", 5) != 0))
     return score_toxicity(docs, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -19,7 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.llm.sampling import balanced_sample
+from jobpulse.llm.frames import staged
+from jobpulse.llm.sampling import drawn_ids
 
 WINDOW_WORDS = 5
 LEVEL = 10
@@ -113,23 +114,26 @@ def evidence(text: str | None, compressors: list[zstandard.ZstdCompressor]) -> i
     return min(int(LEVELS_PER_UNIT * total / max(1, len(tokens) / WINDOW_WORDS) ** 0.5), LEVELS - 1)
 
 
-def train_toxicity_model(labelled: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (1 or 0), about ``per_label`` rows of each label.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
+    """Learn from the texts of ``docs`` that ``labels`` (``doc_id`` and ``toxic``, 1 or 0) marks, about ``per_label`` of each label.
 
     Half of the sample gives the dictionaries, the other half the calibration. About
-    ``ORDINARY_TEXTS`` more ordinary rows show which word beginnings ordinary text has too. Rows with a
-    null text or label teach nothing; without examples of both labels every score is 0.
+    ``ORDINARY_TEXTS`` ordinary rows in all show which word beginnings ordinary text has too. The
+    rows are drawn by their ids, then all their texts are fetched in one scan. Null texts and
+    labels teach nothing; without examples of both labels every score is 0.
     """
-    usable = labelled.where("toxic in (0, 1) and text is not null").select("doc_id", "toxic", "text")
-    rows = sorted(tuple(r) for r in balanced_sample(usable, "toxic", per_label).select("doc_id", "toxic", "text").toLocalIterator())
+    drawn = drawn_ids(labels, "toxic", max(per_label, ORDINARY_TEXTS)).where(f"toxic = 0 or place < {per_label}")
+    # at most about ORDINARY_TEXTS + per_label ids
+    sample = staged(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "toxicity-sample")
+    rows = sorted(tuple(r) for r in sample.where(f"place < {per_label}").select("doc_id", "toxic", "text").toLocalIterator())
     toxic, ordinary = ([text for _, label, text in rows if label == k] for k in (1, 0))
     if not toxic or not ordinary:
         return ToxicityModel()
-    share = usable.agg(F.avg("toxic")).first()[0]
+    share = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
     common = [word for word, _ in Counter(w for text in ordinary[::2] for w in _tokens(text)).most_common(COMMON_WORDS)]
     recurring = recurring_stems(toxic[::2])
     calibrating = [doc_id for doc_id, label, _ in rows if label == 0][1::2]
-    others = balanced_sample(usable.where("toxic = 0"), "toxic", ORDINARY_TEXTS).where(~F.col("doc_id").isin(calibrating))
+    others = sample.where((F.col("toxic") == 0) & ~F.col("doc_id").isin(calibrating))
     telling = telling_stems(recurring, len(toxic[::2]), *count_stems(others, set(recurring)))
     model = ToxicityModel(b" ".join(common[::-1]) + b" ", b" ".join(telling) + b" ")
     tools = model.compressors()
