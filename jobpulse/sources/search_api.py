@@ -21,10 +21,11 @@ Usage::
 
 Options: ``url``; ``terms`` (JSON list, default the 12 search terms); ``headers``
 (JSON object); ``page_size`` (100); ``max_pages``; ``retries`` (3); ``backoff``
-seconds (1.0); ``run_id`` (default: the start time in milliseconds);
-``transport``: ``http`` (default) or ``replay`` with ``replay_dir``, which serves
-``<replay_dir>/<term_idx>/<page_no>.json`` files and, while fewer attempts than
-the number in ``<page_no>.fail`` have been made, answers 502.
+seconds (1.0); ``run_id`` (default: the start time in milliseconds). A subclass
+with another ``fetch`` reads from a different transport.
+
+A long extract that must survive a stop is landed with ``jobpulse.operators.landing``,
+which asks through :func:`http_answers` and keeps each response as it comes.
 
 Executors import this module, so the package must be on their Python path
 (``SparkContext.addPyFile`` of a zipped ``jobpulse``, or an installed package).
@@ -34,18 +35,27 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import random
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from jobpulse import defaults
 from jobpulse.sources.tables import API_PAGES_SCHEMA
 
+# (url, parameters, headers, attempts made before) -> status and body text
+Fetch = Callable[[str, dict, dict, int], tuple[int, str | None]]
+
+ANSWERED = pa.schema([("page_id", pa.int64()), ("run_id", pa.int64()), ("search_term", pa.string()), ("term_idx", pa.int32()),
+                      ("page_no", pa.int32()), ("fetched_at", pa.timestamp("us", "UTC")), ("http_status", pa.int32()),
+                      ("body", pa.string()), ("attempt", pa.int32())])
+
 
 def http_fetch(url: str, params: dict, headers: dict, attempt: int, timeout: float = 60.0):
     """GET ``url`` with ``params``; returns (status, body text or None)."""
@@ -59,21 +69,21 @@ def http_fetch(url: str, params: dict, headers: dict, attempt: int, timeout: flo
         return 599, json.dumps({"error": str(exc)})
 
 
-def replay_fetch(replay_dir: str):
-    """A transport answering from saved response files, for tests and re-runs."""
-
-    def fetch(url: str, params: dict, headers: dict, attempt: int):
-        folder = os.path.join(replay_dir, str(params["_term_idx"]))
-        fail = os.path.join(folder, f"{params['Page']}.fail")
-        if os.path.exists(fail) and attempt < int(open(fail).read().strip() or 0):
-            return 502, json.dumps({"code": 502, "message": "Bad Gateway"})
-        path = os.path.join(folder, f"{params['Page']}.json")
-        if not os.path.exists(path):
-            return 404, None
-        with open(path, encoding="utf-8") as f:
-            return 200, f.read()
+def http_answers(url: str, headers: dict | None = None, page_size: int = defaults.PAGE_SIZE, backoff: float = 1.0,
+                 fetch: Fetch = http_fetch) -> Callable[[DataFrame], DataFrame]:
+    """Ask the search API for a table of requests; terms are asked in parallel, repeated attempts wait longer each time."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for request in batch.to_pylist():
+                if request["attempt"] > 1:
+                    time.sleep(backoff * 2 ** min(request["attempt"] - 2, 8))
+                params = _params(request["search_term"], request["page_no"], page_size)
+                status, body = fetch(url, params, headers or {}, request["attempt"] - 1)
+                row = request | {"page_id": random.getrandbits(63), "fetched_at": dt.datetime.now(dt.timezone.utc),
+                                 "http_status": status, "body": body}
+                yield pa.RecordBatch.from_pylist([{name: row[name] for name in ANSWERED.names}], ANSWERED)
 
-    return fetch
+    return lambda requests: requests.repartition("run_id", "term_idx").mapInArrow(ask, f"{API_PAGES_SCHEMA}, attempt INT")
 
 
 def item_count(status: int, body: str | None) -> int | None:
@@ -89,6 +99,10 @@ def item_count(status: int, body: str | None) -> int | None:
     return len(items) if isinstance(items, list) else None
 
 
+def _params(term: str, page: int, page_size: int) -> dict:
+    return {"PositionTitle": term, "ResultsPerPage": page_size, "Page": page, "Fields": "full"}
+
+
 class TermPartition(InputPartition):
     def __init__(self, term_idx: int, term: str):
         super().__init__((term_idx, term))
@@ -97,7 +111,8 @@ class TermPartition(InputPartition):
 
 
 class SearchApiReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, fetch: Fetch = http_fetch):
+        self.fetch = fetch
         self.url = options.get("url", "")
         self.terms = json.loads(options["terms"]) if "terms" in options else list(defaults.SEARCH_TERMS)
         self.headers = json.loads(options.get("headers", "{}"))
@@ -106,29 +121,18 @@ class SearchApiReader(DataSourceReader):
         self.retries = int(options.get("retries", 3))
         self.backoff = float(options.get("backoff", 1.0))
         self.run_id = int(options.get("run_id", int(time.time() * 1000)))
-        self.transport = options.get("transport", "http")
-        self.replay_dir = options.get("replay_dir")
 
     def partitions(self):
         return [TermPartition(i, t) for i, t in enumerate(self.terms)]
 
-    def _fetcher(self):
-        if self.transport == "replay":
-            return replay_fetch(self.replay_dir)
-        return http_fetch
-
     def read(self, partition: TermPartition):
-        fetch = self._fetcher()
         rng = random.Random()
         page = 1
         while self.max_pages is None or page <= self.max_pages:
-            params = {"PositionTitle": partition.term, "ResultsPerPage": self.page_size, "Page": page,
-                      "Fields": "full"}
-            if self.transport == "replay":
-                params["_term_idx"] = partition.term_idx
+            params = _params(partition.term, page, self.page_size)
             n_items = None
             for attempt in range(self.retries + 1):
-                status, body = fetch(self.url, params, self.headers, attempt)
+                status, body = self.fetch(self.url, params, self.headers, attempt)
                 yield (rng.getrandbits(63), self.run_id, partition.term, partition.term_idx, page,
                        dt.datetime.now(dt.timezone.utc), status, body)
                 n_items = item_count(status, body)
@@ -145,6 +149,8 @@ class SearchApiReader(DataSourceReader):
 class SearchApiSource(DataSource):
     """Spark data source ``jobsearch``: landed responses of a paged job-search API."""
 
+    fetch = staticmethod(http_fetch)
+
     @classmethod
     def name(cls) -> str:
         return "jobsearch"
@@ -153,4 +159,4 @@ class SearchApiSource(DataSource):
         return API_PAGES_SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return SearchApiReader(self.options)
+        return SearchApiReader(self.options, self.fetch)

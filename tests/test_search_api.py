@@ -1,6 +1,7 @@
-"""The paged search-API source, driven by the file-replay transport (no server involved)."""
+"""The paged search-API source, driven by recorded responses (no server involved)."""
 
 import json
+import os
 
 import pytest
 
@@ -31,9 +32,29 @@ def replay_dir(tmp_path):
     return str(tmp_path)
 
 
+def recorded(folder):
+    """A transport answering from ``<term>/<page>.json``, with 502 as often as ``<page>.fail`` says before."""
+    terms = {"data analyst": "0", "data scientist": "1"}
+
+    def fetch(url, params, headers, attempt):
+        page = os.path.join(folder, terms[params["PositionTitle"]], str(params["Page"]))
+        if os.path.exists(f"{page}.fail") and attempt < int(open(f"{page}.fail").read()):
+            return 502, json.dumps({"code": 502, "message": "Bad Gateway"})
+        return (200, open(f"{page}.json").read()) if os.path.exists(f"{page}.json") else (404, None)
+
+    return fetch
+
+
 def _read(spark, replay_dir, **extra):
-    spark.dataSource.register(SearchApiSource)
-    reader = (spark.read.format("jobsearch").option("transport", "replay").option("replay_dir", replay_dir)
+    class Recorded(SearchApiSource):
+        fetch = staticmethod(recorded(replay_dir))
+
+        @classmethod
+        def name(cls):
+            return "recordedsearch"
+
+    spark.dataSource.register(Recorded)
+    reader = (spark.read.format("recordedsearch")
               .option("terms", json.dumps(["data analyst", "data scientist"])).option("run_id", "7")
               .option("backoff", "0"))
     for k, v in extra.items():
