@@ -16,7 +16,7 @@ from jobpulse.operators import ingest as I
 from jobpulse.operators import merge as M
 from jobpulse.operators.common import keep_first, normalize_column_names, null_shares
 from jobpulse.session import work_dir
-from jobpulse.sources import csv_io, store, tables
+from jobpulse.sources import buckets, csv_io, store, tables
 
 RAW = ["run_id", "term_idx", "page_no", "pos"] + defaults.RAW_POSTING_COLUMNS
 
@@ -237,33 +237,49 @@ def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.append(tables.posting_history(spark, base_dir), batches(spark, base_dir))
 
 
-def _stored_postings(spark: SparkSession, base_dir: str, table_dir: str) -> DataFrame:
-    """The table kept in ``table_dir``, or the given history when there is none yet."""
+def stored_postings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored postings table kept in ``table_dir``; :class:`store.TableNotFound` if there is none."""
+    return buckets.read(spark, table_dir, tables.POSTINGS_SCHEMA)
+
+
+def merge_batch(spark: SparkSession, base_dir: str, batch: DataFrame, table_dir: str) -> DataFrame:
+    """Merge clean batch rows, with their run's start, into the table kept in ``table_dir``.
+
+    Only the buckets that the batch touches are read and written. A new table starts as the
+    given history.
+    """
     try:
-        return store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
+        found = buckets.touched(batch, M.bucket())
+        held = buckets.read(spark, table_dir, tables.POSTINGS_SCHEMA, found)
     except store.TableNotFound:
-        return tables.posting_history(spark, base_dir)
+        found, held = None, tables.posting_history(spark, base_dir)
+    buckets.replace(M.upsert(normalize_column_names(held), batch), M.bucket(), table_dir, found)
+    return stored_postings(spark, table_dir)
 
 
 def _merge_run(spark: SparkSession, base_dir: str, batch: DataFrame, table_dir: str) -> DataFrame:
-    """Merge one run's clean batch into the table kept in ``table_dir``; the new version is staged first."""
     # rows of one run need no run order among themselves
-    merged = M.upsert(_stored_postings(spark, base_dir, table_dir),
-                      batch.withColumn("run_start", F.lit(None).cast("timestamp")))
-    store.publish(merged, table_dir)
-    return store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
+    return merge_batch(spark, base_dir, batch.withColumn("run_start", F.lit(None).cast("timestamp")), table_dir)
+
+
+def _staged_run(spark: SparkSession, base_dir: str, run_id: int) -> DataFrame:
+    """One run's clean batch, written once; only its responses are parsed."""
+    staged = work_dir(spark, "batch-stage")
+    I.clean_batches(_pages(spark, base_dir).where(F.col("run_id") == run_id)).write.parquet(staged)
+    return spark.read.schema(BATCH_SCHEMA).parquet(staged)
 
 
 def latest_run_upsert(spark: SparkSession, base_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Stored postings merged with the clean batch of the latest fetch run only.
 
-    The table in ``stored_dir`` (the given history when that folder is new) is replaced
-    by the merged one. Only the latest run's responses are parsed.
+    The table in ``stored_dir`` (the given history when that folder is new) gets the merged
+    rows. Only the latest run's responses are parsed.
     """
     pages = _pages(spark, base_dir)
     latest = I.run_starts(pages).agg(F.max_by("run_id", F.struct("run_start", "run_id"))).scalar()
-    return _merge_run(spark, base_dir, I.clean_batches(pages.where(F.col("run_id") == latest)),
-                      stored_dir or work_dir(spark, "stored-postings"))
+    if latest is None:
+        return tables.posting_history(spark, base_dir)
+    return _merge_run(spark, base_dir, _staged_run(spark, base_dir, latest), stored_dir or work_dir(spark, "stored-postings"))
 
 
 def load_run(spark: SparkSession, base_dir: str, run_id: int, stored_dir: str, extract_dir: str) -> DataFrame:
@@ -271,9 +287,7 @@ def load_run(spark: SparkSession, base_dir: str, run_id: int, stored_dir: str, e
 
     Returns the stored table after the merge. If the load fails, the table before it stays readable.
     """
-    staged = work_dir(spark, "batch-stage")
-    I.clean_batches(_pages(spark, base_dir).where(F.col("run_id") == run_id)).write.parquet(staged)
-    batch = spark.read.schema(BATCH_SCHEMA).parquet(staged)
+    batch = _staged_run(spark, base_dir, run_id)
     csv_io.write_csv(batch.select(*defaults.POSTING_COLUMNS), extract_dir)
     return _merge_run(spark, base_dir, batch, stored_dir)
 
@@ -287,7 +301,10 @@ def scheduled_postings_load(spark: SparkSession, base_dir: str, stored_dir: str
     table_dir = stored_dir or work_dir(spark, "stored-postings")
     extract = extract_dir or work_dir(spark, "batch-extract")
     runs = [r.run_id for r in I.run_starts(_pages(spark, base_dir)).orderBy("run_start", "run_id").collect()]
-    before = _stored_postings(spark, base_dir, table_dir).count()
+    try:
+        before = stored_postings(spark, table_dir).count()
+    except store.TableNotFound:
+        before = tables.posting_history(spark, base_dir).count()
     calls = []
     for call_no, run_id in enumerate([*runs, *runs[-1:]], start=1):
         after = load_run(spark, base_dir, run_id, table_dir, extract).count()
@@ -303,17 +320,14 @@ def api_postings_load(spark: SparkSession, base_dir: str, stored_dir: str | None
     Reads the landed pages with their declared schema, writes each run's clean
     batch as a CSV extract, upserts every run in order into the stored table read
     from ``stored_dir`` (the given history when that folder is new), stages the
-    merged table as a new version and then makes it current. A stored-table read
+    buckets that change and then makes them current. A stored-table read
     that fails for any reason other than a missing table stops the job.
     """
     table_dir = stored_dir or work_dir(spark, "stored-postings")
-    stored = _stored_postings(spark, base_dir, table_dir)
     batch = staged_batches(spark, base_dir)
     write_batch_extract(batch, f"{table_dir}-extract")
-    merged = M.upsert(normalize_column_names(stored),
-                      M.ordered_batches(normalize_column_names(batch), I.run_starts(_pages(spark, base_dir))))
-    store.publish(merged, table_dir)
-    return store.read_current(spark, table_dir, tables.POSTINGS_SCHEMA)
+    ordered = M.ordered_batches(normalize_column_names(batch), I.run_starts(_pages(spark, base_dir)))
+    return merge_batch(spark, base_dir, ordered, table_dir)
 
 
 def extract_table_diff(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ and overwritten on replay, which makes every write idempotent:
   Parquet sink that commits exactly once;
 * the search-extract merge lands raw responses partitioned by run, rebuilds the
   clean batch of each run the micro-batch touched, merges again only the keys
-  those runs held before or hold now, and publishes a new version of the stored
-  table. Late or re-landed responses only cause their run to be rebuilt, so the
+  those runs held before or hold now, and rewrites only the buckets of the stored
+  table that hold such keys. Late or re-landed responses only cause their run to be rebuilt, so the
   result never depends on micro-batch boundaries.
 """
 
@@ -31,7 +31,7 @@ from jobpulse.operators import listings as L
 from jobpulse.operators import merge as M
 from jobpulse.operators import skills as S
 from jobpulse.operators.common import keep_last, with_share
-from jobpulse.sources import store, tables
+from jobpulse.sources import buckets, store, tables
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
@@ -161,14 +161,9 @@ def landed_pages(spark: SparkSession, landed_dir: str, runs: list[int] | None =
 
 
 def _rebuild_runs(pages: DataFrame, runs: list[int], out_dir: str, build) -> None:
-    """Rebuild the derived rows of each touched run into its own folder, replacing the old ones.
-
-    The run filter reaches the landed scan, so each rebuild reads only its run's responses.
-    """
-    built = build(pages)
-    for run in runs:
-        (built.where(F.col("run_id") == run).drop("run_id")
-         .write.mode("overwrite").parquet(f"{out_dir}/run_id={run}"))
+    """Replace the derived rows of the touched runs, one bucket each, in a single write."""
+    only = [str(run) for run in runs] if buckets.exists(pages.sparkSession, out_dir) else None
+    buckets.replace(build(pages), F.col("run_id").cast("string"), out_dir, only)
 
 
 BATCH_SCHEMA = ("term_idx INT, page_no INT, pos INT, role STRING, title STRING, city STRING, state STRING, "
@@ -185,11 +180,10 @@ def start_postings_merge(spark: SparkSession, source_dir: str, history: DataFram
     """
     landed, built, stored = f"{work}/landed", f"{work}/batches", f"{work}/stored"
 
-    def keys_of_runs(runs: list[int]) -> DataFrame | None:
-        paths = [f"{built}/run_id={r}" for r in runs if store.is_committed(spark, f"{built}/run_id={r}")]
-        if not paths:
-            return None
-        return spark.read.schema(BATCH_SCHEMA).option("basePath", built).parquet(*paths).select(*M.KEY)
+    def keys_of_runs(runs: list[int]) -> DataFrame:
+        if not buckets.exists(spark, built):
+            return spark.createDataFrame([], BATCH_SCHEMA).select(*M.KEY)
+        return buckets.read(spark, built, BATCH_SCHEMA, [str(run) for run in runs]).select(*M.KEY)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         runs = land_pages(batch, epoch_id, landed)
@@ -199,22 +193,18 @@ def start_postings_merge(spark: SparkSession, source_dir: str, history: DataFram
         # replayed batch finds them saved by its first attempt.
         before = f"{work}/touched/epoch={epoch_id:012d}"
         if not store.is_committed(spark, before):
-            old = keys_of_runs(runs)
-            (old if old is not None else spark.createDataFrame([], BATCH_SCHEMA).select(*M.KEY)) \
-                .write.mode("overwrite").parquet(before)
+            keys_of_runs(runs).write.mode("overwrite").parquet(before)
         _rebuild_runs(landed_pages(spark, landed, runs), runs, built, I.clean_batches)
-        touched = spark.read.parquet(before)
-        now = keys_of_runs(runs)
-        if now is not None:
-            touched = touched.unionByName(now)
-        touched = touched.distinct()
-        all_batches = spark.read.schema(BATCH_SCHEMA).parquet(built)
+        touched = spark.read.parquet(before).unionByName(keys_of_runs(runs)).distinct()
         starts = I.run_starts(landed_pages(spark, landed))
-        try:
-            previous = store.read_current(spark, stored, tables.POSTINGS_SCHEMA)
-        except store.TableNotFound:
-            previous = history
-        store.publish(M.upsert_touched(previous, history, M.ordered_batches(all_batches, starts), touched), stored)
+        all_batches = M.ordered_batches(buckets.read(spark, built, BATCH_SCHEMA), starts)
+        if not buckets.exists(spark, stored):
+            buckets.replace(M.upsert_touched(history, history, all_batches, touched), M.bucket(), stored)
+            return
+        found = buckets.touched(touched, M.bucket())
+        previous = buckets.read(spark, stored, tables.POSTINGS_SCHEMA, found)
+        inside = M.bucket().isin(found)
+        buckets.replace(M.upsert_touched(previous, history.where(inside), all_batches.where(inside), touched), M.bucket(), stored, found)
 
     pages = read_stream(spark, source_dir, "api_pages", glob, max_files)
     return _start(pages, f"{work}/checkpoint", trigger, "append", each=each)
@@ -222,7 +212,7 @@ def start_postings_merge(spark: SparkSession, source_dir: str, history: DataFram
 
 def current_postings(spark: SparkSession, work: str, history: DataFrame) -> DataFrame:
     try:
-        return store.read_current(spark, f"{work}/stored", tables.POSTINGS_SCHEMA)
+        return buckets.read(spark, f"{work}/stored", tables.POSTINGS_SCHEMA)
     except store.TableNotFound:
         return history
 
@@ -250,7 +240,7 @@ def start_term_item_counts(spark: SparkSession, source_dir: str, work: str, glob
             return
         _rebuild_runs(landed_pages(spark, landed, runs), runs, built,
                       lambda p: I.search_items(p).select("search_term", "matched_object_id", "run_id"))
-        store.publish(counts_of(spark.read.schema(item_schema).parquet(built)), current)
+        store.publish(counts_of(buckets.read(spark, built, item_schema)), current)
 
     pages = read_stream(spark, source_dir, "api_pages", glob, max_files)
     return _start(pages, f"{work}/checkpoint", trigger, "append", each=each)

@@ -93,9 +93,9 @@ def test_latest_run_upsert_replaces_the_stored_table(spark, base):
     """A second run merges into the table of the first, which changes nothing."""
     folder = work_dir(spark, "test-stored")
     first = _rows(jobs.latest_run_upsert(spark, base, folder))
-    version = store.current_version(spark, folder)
+    version = store.current_version(spark, f"{folder}/manifest")
     assert _rows(jobs.latest_run_upsert(spark, base, folder)) == first
-    assert store.current_version(spark, folder) > version
+    assert store.current_version(spark, f"{folder}/manifest") > version
 
 
 def test_history_append(spark, base, pages):
@@ -330,4 +330,4 @@ def test_scheduled_loads_add_up_to_the_whole_load(spark, base, pages):
     assert all(b.rows_before == a.rows_after for a, b in zip(calls, calls[1:])) and calls[-1].rows_before == calls[-1].rows_after
     want = ref.upsert(ref.load(base, "posting_history"), ref.batches_in_order(pages))
     cols = defaults.POSTING_COLUMNS
-    assert _rows(store.read_current(spark, folder), cols) == _want(want, cols)
+    assert _rows(jobs.stored_postings(spark, folder), cols) == _want(want, cols)

@@ -2,8 +2,12 @@
 
 import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from jobpulse.operators.history import close_window
-from jobpulse.sources import store
+from jobpulse.plans import api
+from jobpulse.sources import buckets, store
 
 
 def test_each_publish_becomes_current_whatever_the_clock_says(spark, tmp_path):
@@ -20,3 +24,39 @@ def test_close_window_accounts_for_every_dated_row(spark):
     got = {r.role: r for r in close_window(spark.createDataFrame(rows, "role string, posted_date date, close_date date")).collect()}
     assert (got["a"].postings, got["a"].within_14_days, got["a"].closed_before_posted) == (2, 1, 1)
     assert (got["b"].postings, got["b"].share_within_14_days, got["b"].closed_before_posted) == (0, None, 1)
+
+
+def test_a_change_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table, schema = str(tmp_path / "table"), "id LONG, v LONG"
+    bucket = (F.col("id") % 4).cast("string")
+    rows = spark.range(20).withColumn("v", F.lit(0).cast("long"))
+    buckets.replace(rows, bucket, table)
+    before = buckets.folders(spark, table)
+    change = rows.where("id % 4 in (1, 2) and id <> 9").withColumn("v", F.col("id"))
+    buckets.replace(change, bucket, table, ["1", "2"])
+    after = buckets.folders(spark, table)
+    assert {b for b in before if before[b] != after[b]} == {"1", "2"}
+    assert {(r.id, r.v) for r in buckets.read(spark, table, schema).collect()} == {
+        (k, k if k % 4 in (1, 2) else 0) for k in range(20) if k != 9}
+    assert {r.id % 4 for r in buckets.read(spark, table, schema, ["3"]).collect()} == {3}
+    with pytest.raises(Exception):  # a failed change alters nothing
+        buckets.replace(rows.where("id % 4 = 0").withColumn("v", F.raise_error(F.lit("stopped")).cast("long")), bucket, table, ["0"])
+    assert buckets.folders(spark, table) == after
+    buckets.replace(rows.limit(0), bucket, table, ["0"])
+    assert set(buckets.folders(spark, table)) == {"1", "2", "3"}
+    buckets.replace(rows.limit(0), bucket, table)
+    assert buckets.read(spark, table, schema).count() == 0
+
+
+def test_a_small_batch_leaves_other_months_alone(spark, tmp_path, sf_dir):
+    folder = str(tmp_path / "stored")
+    api.api_postings_load(spark, sf_dir, folder)
+    before = buckets.folders(spark, folder)
+    batch = api.stored_postings(spark, folder).where("posted_date between '2025-03-01' and '2025-03-31'").limit(3).withColumn("salary_min", F.lit("1"))
+    placed = batch.select("*", *[F.lit(1).cast(t).alias(c) for c, t in [("run_id", "long"), ("term_idx", "int"), ("page_no", "int"), ("pos", "int")]],
+                          F.lit(None).cast("timestamp").alias("run_start"))
+    rows = api.stored_postings(spark, folder).count()
+    merged = api.merge_batch(spark, sf_dir, placed, folder)
+    after = buckets.folders(spark, folder)
+    assert {b for b in after if before[b] != after[b]} == {"2025-03.0"}
+    assert merged.count() == rows and merged.where("salary_min = '1'").count() == 3
