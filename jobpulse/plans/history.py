@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from jobpulse import defaults
 from jobpulse.operators import history as H
 from jobpulse.operators import listings as L
+from jobpulse.operators import role_model as R
+from jobpulse.operators import similarity as S
 from jobpulse.operators import text_features as T
+from jobpulse.session import work_dir
 from jobpulse.sources import tables
 
 KEY = defaults.POSTING_KEY
@@ -156,3 +159,31 @@ def top_keyword_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     terms = weighted.select(F.explode(T.ranked_keywords(F.col("terms"))).alias("term"))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("postings"))
     return counts.select("term", "postings", F.col("term").isin(defaults.BOOSTED_SKILLS).alias("is_listed_skill"))
+
+
+def similar_postings(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
+    """For each stored posting, the five others with the most similar descriptions.
+
+    Similarity is the cosine of the TF-IDF weights. Postings without any vocabulary term have no row.
+    """
+    docs, weighted = _weights(spark, base_dir)
+    found = S.most_similar(S.with_vector(weighted), top, work_dir(spark, "posting-vectors"))
+    once = docs.dropDuplicates(T.DOC_ID)
+    others = once.select(*[F.col(c).alias(o) for c, o in zip(T.DOC_ID, ("o1", "o2"))], *[F.col(c).alias(f"similar_{c}") for c in KEY])
+    return once.join(found, T.DOC_ID).join(others, ["o1", "o2"]).select(*KEY, "rank", *[f"similar_{c}" for c in KEY], "similarity")
+
+
+def description_role_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A role group learned from the description for each stored posting, to suggest one where the title rules leave Other.
+
+    Titles with a group train the model, save those published on a day of the month divisible
+    by five, which test it. Only descriptions count; equal ones get the same group.
+    """
+    text = F.coalesce("description", F.lit(""))
+    split = (F.when(F.col("job_group") == defaults.OTHER_GROUP, "suggest")
+             .when(F.day("posted_date") % 5 == 0, "test").otherwise("train"))
+    rows = T.with_doc_id(L.group_titles(_postings(spark, base_dir), title="title").withColumn("_text", text), ["_text"]).withColumn("split", split)
+    groups, weights = R.learn_groups(rows.where(F.col("split") == "train"), "_text", "job_group")
+    texts = rows.select(*T.DOC_ID, "_text").dropDuplicates(T.DOC_ID)
+    found = R.predict_groups(texts, "_text", T.DOC_ID, groups, weights)
+    return rows.join(found, T.DOC_ID).select(*KEY, "job_group", "split", "predicted_group", "confidence")
