@@ -1,9 +1,9 @@
 """Search-extract ingest: paging over landed responses, item explode, flatten, dedup, clean.
 
 Landed responses are rows of (page_id, run_id, search_term, term_idx, page_no,
-fetched_at, http_status, body). Bodies are parsed once into VARIANT; every
-irregular JSON shape is reduced to text with Spark's variant expressions, so the
-whole chain stays in the JVM.
+fetched_at, http_status, body). Bodies are parsed into VARIANT, once to count their
+items and, for the pages that are taken, once more to read them; every irregular JSON
+shape is reduced to text with Spark's variant expressions, so the whole chain stays in the JVM.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from jobpulse.functions.text import decode_with_fallback, replace_value, strip_w
 from jobpulse.operators.common import filter_allowlist, keep_first, keep_last
 
 RUN_TERM = ["run_id", "term_idx"]
+ROW = "_row"  # file and row number of a response
 ITEMS_PATH = "$.SearchResult.SearchResultItems"
 
 
@@ -27,26 +28,20 @@ def item_list(body: Column) -> Column:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace each body by its parsed item list (VARIANT array), null unless status 200 and the
-    body is JSON with a SearchResult.SearchResultItems list. Bodies are parsed exactly once."""
-    items = F.when(F.col("http_status") == 200, item_list(F.col("body")))
-    return pages.select(*[c for c in pages.columns if c != "body"], items.alias("items"))
+    """Replace each body by its number of items, ``n_items``: null unless the status is 200 and the
+    body is JSON with a SearchResult.SearchResultItems list."""
+    n_items = F.when(F.col("http_status") == 200, F.array_size(item_list(F.col("body")))).cast("int")
+    return pages.select(*[c for c in pages.columns if c != "body"], n_items.alias("n_items"))
 
 
-def usable_pages(parsed: DataFrame, with_items: bool = False) -> DataFrame:
-    """Responses with an item list, with the list length."""
-    cols = ["run_id", "term_idx", "search_term", "page_no", "page_id", "fetched_at"] + (["items"] if with_items else [])
-    return parsed.where(F.col("items").isNotNull()).select(*cols, F.size("items").alias("n_items"))
-
-
-def chosen_pages(parsed: DataFrame, with_items: bool = False) -> DataFrame:
+def chosen_pages(parsed: DataFrame) -> DataFrame:
     """Per (run, term, page number) the usable response that arrived last (ties: larger page_id).
 
-    Re-landed copies share a page_id and are identical, so they never change the choice.
+    Re-landed copies share a page_id and are identical, so they never change the choice. Where
+    ``parsed`` tells where responses stand in their files (``_row``), the choice does too.
     """
-    usable = usable_pages(parsed, with_items)
-    payload = ["search_term", "page_id", "n_items"] + (["items"] if with_items else [])
-    return keep_last(usable, ["run_id", "term_idx", "page_no"], F.struct("fetched_at", "page_id"),
+    payload = ["search_term", "page_id", "n_items"] + [c for c in parsed.columns if c == ROW]
+    return keep_last(parsed.where(F.col("n_items").isNotNull()), ["run_id", "term_idx", "page_no"], F.struct("fetched_at", "page_id"),
                      ["run_id", "term_idx", "page_no"] + payload)
 
 
@@ -68,12 +63,12 @@ def walk_stops(chosen: DataFrame) -> DataFrame:
     return stops.withColumn("stop", F.least(F.col("first_gap"), F.coalesce(F.col("first_empty"), F.col("first_gap"))))
 
 
-def taken_pages(parsed: DataFrame, with_items: bool = False, max_pages: int | None = None) -> DataFrame:
+def taken_pages(parsed: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Pages the paging rule takes: page 1, 2, ... before the first missing or empty page.
 
     ``max_pages`` caps the pages taken per term.
     """
-    chosen = chosen_pages(parsed, with_items)
+    chosen = chosen_pages(parsed)
     if max_pages is not None:
         chosen = chosen.where(F.col("page_no") <= max_pages)
     stops = walk_stops(chosen)
@@ -94,10 +89,17 @@ def resume_points(parsed: DataFrame, max_pages: int | None = None) -> DataFrame:
                          F.when(~finished, last_page + 1).cast("int").alias("next_page"))
 
 
-def explode_items(taken: DataFrame) -> DataFrame:
-    """One row per item of each taken page, with its 0-based position and descriptor (VARIANT)."""
+def taken_items(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """One row per item of each page that the paging rule takes, with its 0-based position and descriptor (VARIANT).
+
+    Pages are chosen on narrow columns; only then are the chosen bodies fetched, by their place
+    in the files, so no item list passes through an aggregate or meets those of its term.
+    ``pages`` must be read from files.
+    """
+    placed = pages.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(ROW))
+    taken = placed.select(ROW, "body").join(taken_pages(parse_pages(placed), max_pages), ROW)
     items = taken.select(*RUN_TERM, "search_term", "page_no", "page_id",
-                         F.posexplode("items").alias("pos", "item"))
+                         F.posexplode(item_list(F.col("body"))).alias("pos", "item"))
     desc = J.get(F.col("item"), "$.MatchedObjectDescriptor")
     return items.select(*RUN_TERM, "search_term", "page_no", "page_id", F.col("pos").cast("int").alias("pos"),
                         J.as_text(J.get(F.col("item"), "$.MatchedObjectId")).alias("matched_object_id"),
@@ -106,8 +108,7 @@ def explode_items(taken: DataFrame) -> DataFrame:
 
 def search_items(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Items that carry a descriptor object, from the pages the paging rule takes."""
-    return explode_items(taken_pages(parse_pages(pages), with_items=True, max_pages=max_pages)).where(
-        F.col("descriptor").isNotNull())
+    return taken_items(pages, max_pages).where(F.col("descriptor").isNotNull())
 
 
 def flatten(items: DataFrame, with_pay_period: bool = False, with_id: bool = False) -> DataFrame:

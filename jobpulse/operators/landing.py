@@ -61,7 +61,7 @@ def land_responses(terms: DataFrame, answers: Answers, landed_dir: str, max_atte
         if max_attempts is not None:
             due = due.where(F.col("attempt") <= max_attempts)
         counted = Observation()
-        n_items = F.when(F.col("http_status") == 200, F.size(item_list(F.col("body")))).cast("int")
+        n_items = F.when(F.col("http_status") == 200, F.array_size(item_list(F.col("body")))).cast("int")
         found = answers(due).withColumn("n_items", n_items).select(*_names(LANDED_SCHEMA))
         found.repartition(files).observe(counted, F.count("*").alias("n")).write.mode("append").parquet(landed_dir)
         if not counted.get["n"]:

@@ -150,19 +150,19 @@ def dropped_state_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_fault_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest health per run and term: landings, re-landings, failures, unusable bodies, items lacking a descriptor."""
-    parsed = I.parse_pages(_pages(spark, base_dir))
+    pages = _pages(spark, base_dir)
+    parsed = I.parse_pages(pages)
     keys = ["run_id", "term_idx"]
     per_page = parsed.groupBy(*keys, "page_id").agg(
         F.count(F.lit(1)).alias("copies"), F.min("search_term").alias("search_term"),
         F.max((F.col("http_status") != 200).cast("int")).alias("failed"),
-        F.max(((F.col("http_status") == 200) & F.col("items").isNull()).cast("int")).alias("unusable"))
+        F.max(((F.col("http_status") == 200) & F.col("n_items").isNull()).cast("int")).alias("unusable"))
     health = per_page.groupBy(*keys).agg(
         F.min("search_term").alias("search_term"), F.sum("copies").alias("landed"),
         (F.sum("copies") - F.count(F.lit(1))).alias("relanded"),
         F.sum("failed").alias("failed"), F.sum("unusable").alias("unusable"))
-    taken = I.taken_pages(parsed, with_items=True)
-    per_taken = taken.groupBy(*keys).agg(F.count(F.lit(1)).alias("pages_taken"))
-    missing = (I.explode_items(taken).where(F.col("descriptor").isNull())
+    per_taken = I.taken_pages(parsed).groupBy(*keys).agg(F.count(F.lit(1)).alias("pages_taken"))
+    missing = (I.taken_items(pages).where(F.col("descriptor").isNull())
                .groupBy(*keys).agg(F.count(F.lit(1)).alias("items_without_descriptor")))
     out = health.join(per_taken, keys, "left").join(missing, keys, "left")
     return out.select(*keys, "search_term", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in [

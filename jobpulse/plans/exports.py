@@ -83,19 +83,19 @@ def _skills_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 def bi_extract(spark: SparkSession, base_dir: str, extract_dir: str | None = None) -> DataFrame:
     """Flat dashboard extracts: grouped listings, and encoded skills with lists as JSON text.
 
-    They go to ``jobs`` and ``skills`` below ``extract_dir`` (a new folder if not given) and
+    Missing values are written as ``\\N``, empty texts as they are. They go to ``jobs`` and ``skills`` below ``extract_dir`` (a new folder if not given) and
     replace earlier ones. Returns the listings extract as read back from its files.
     """
     path = extract_dir or work_dir(spark, "bi-extract")
     listings = L.title_grouping(tables.job_postings(spark, base_dir))
     listings = listings.withColumn("last_processed_time", F.date_format("last_processed_time", "yyyy-MM-dd"))
-    csv_io.write_csv(listings, f"{path}/jobs")
+    csv_io.write_csv(listings, f"{path}/jobs", null=csv_io.NULL)
     skills = _skills_extract(spark, base_dir).withColumn("job_skills_list", F.to_json("job_skills_list"))
-    csv_io.write_csv(skills, f"{path}/skills")
+    csv_io.write_csv(skills, f"{path}/skills", null=csv_io.NULL)
     schema = ("posting_id BIGINT, job_link STRING, job_title STRING, company STRING, job_location STRING, "
               "first_seen STRING, search_country STRING, job_level STRING, job_type STRING, job_group STRING, "
               "last_processed_time STRING")
-    return csv_io.read_csv(spark, f"{path}/jobs", schema)
+    return csv_io.read_csv(spark, f"{path}/jobs", schema, csv_io.NULL)
 
 
 def warehouse_publish(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,31 +1,26 @@
-"""Publishing DataFrames as catalog tables that readers never see half-written."""
+"""Publishing DataFrames in the catalog so that readers never see them half-written or missing."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from jobpulse.sources import store
 
 
 def publish_table(df: DataFrame, name: str, location_root: str) -> str:
-    """Create or replace catalog table ``name`` with the rows of ``df``.
+    """Create or replace ``name`` in the catalog with the rows of ``df``; returns where they are.
 
-    The rows are first written as a new committed version under
-    ``location_root/name``; only then does the catalog entry switch to it, in one
-    metadata change (or one create for a new table). Readers keep seeing the
-    previous version until that moment. A changed schema needs the table to be
-    recreated, which is the one non-atomic case.
+    The rows are first written as a new committed version under ``location_root/name``; then
+    the catalog entry, a view of the current version, is replaced in one step, whether or not
+    the columns changed. Only a plain table that has the name from elsewhere is renamed first.
     """
     spark = df.sparkSession
     version = store.publish(df, f"{location_root.rstrip('/')}/{name}")
-    quoted = f"`{name}`"
-    if spark.catalog.tableExists(name):
-        if spark.table(quoted).schema == spark.read.parquet(version).schema:
-            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{version}'")
-            spark.sql(f"REFRESH TABLE {quoted}")
-            return version
-        spark.sql(f"DROP TABLE {quoted}")
-    spark.catalog.createTable(name, path=version, source="parquet")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"ALTER TABLE `{name}` RENAME TO `{name}_{uuid.uuid4().hex[:8]}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{version}`")
     return version
 
 

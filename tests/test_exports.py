@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.plans import exports, listings, listings_sql
 from jobpulse.session import work_dir
-from jobpulse.sources import store, tables
+from jobpulse.sources import catalog, store, tables
 
 from helpers import assert_same, duck_for, rows_of_spark
 
@@ -56,6 +56,26 @@ def test_warehouse_publish_replaces(spark, base):
     assert spark.table("JOB_SKILLS").columns == ["posting_id", "job_skills", "job_skills_list", "skill_flags"]
 
 
+def test_a_published_table_can_change_its_columns(spark, tmp_path):
+    spark.sql("CREATE TABLE RATES USING parquet AS SELECT 1 AS old")
+    for df in (spark.range(3), spark.range(2).withColumn("pay", F.lit("x")), spark.range(5)):
+        catalog.publish_table(df, "RATES", str(tmp_path))
+        assert spark.table("RATES").columns == df.columns and spark.table("RATES").count() == df.count()
+    with pytest.raises(Exception):  # a failed write leaves the published rows alone
+        catalog.publish_table(spark.range(4).withColumn("pay", F.raise_error(F.lit("stopped"))), "RATES", str(tmp_path))
+    assert spark.table("RATES").count() == 5
+
+
+def test_empty_texts_and_missing_values_stay_apart(spark, tmp_path):
+    listings = tables.LISTINGS_SCHEMA
+    rows = [(1, "a", "", None, "", None, None, None, None, None), (2, "b", "Data Analyst", "x\ny", None, "", "", None, None, None)]
+    spark.createDataFrame(rows, listings).write.parquet(f"{tmp_path}/job_postings.parquet")
+    spark.createDataFrame([(1, "SQL")], tables.SKILLS_SCHEMA).write.parquet(f"{tmp_path}/job_skills.parquet")
+    got = {r.posting_id: r for r in exports.bi_extract(spark, str(tmp_path)).collect()}
+    assert (got[1].job_title, got[1].company, got[1].job_location) == ("", None, "")
+    assert (got[2].company, got[2].job_location, got[2].first_seen, got[2].last_processed_time) == ("x\ny", None, "", None)
+
+
 def test_profiles_show_the_files_own_columns(spark, base):
     """An added column and a changed type are reported."""
     folder = work_dir(spark, "test-drift")

@@ -66,6 +66,19 @@ def test_scans_are_pruned(spark, base):
     assert "ReadSchema: struct<role:string,posted_date:date>" in plan
 
 
+def test_bodies_are_fetched_after_pages_are_chosen(spark, base):
+    """Even without broadcasts, bodies meet nothing but the place of their own page."""
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        execution = api.api_items_explode(spark, base)._jdf.queryExecution()
+        plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(execution, "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    nodes = [n for n in re.split(r"\n\n+", plan) if re.search(r"^\(\d+\) \w*(Exchange|Aggregate)", n) and "body#" in n]
+    assert nodes and all("hashpartitioning(_row#" in node for node in nodes)
+
+
 def test_scans_are_not_shuffled_unless_asked(spark, base):
     from jobpulse.sources import tables
 

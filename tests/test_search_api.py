@@ -68,8 +68,9 @@ def test_pages_retries_and_stop(spark, replay_dir):
                     (1, 1, 200), (1, 2, 200)]
 
 
-def test_landed_rows_replay_to_the_same_items(spark, replay_dir):
-    landed = _read(spark, replay_dir)
+def test_landed_rows_replay_to_the_same_items(spark, replay_dir, tmp_path):
+    _read(spark, replay_dir).write.parquet(f"{tmp_path}/landed")
+    landed = spark.read.parquet(f"{tmp_path}/landed")
     taken = I.taken_pages(I.parse_pages(landed)).select("term_idx", "page_no", "n_items").collect()
     assert sorted(tuple(r) for r in taken) == [(0, 1, 3), (0, 2, 2), (1, 1, 1)]
     items = I.search_items(landed).select("matched_object_id").collect()
