@@ -1,8 +1,10 @@
 """Chats in legal turn order at the least cost, rendered as text.
 
-A chat may open with a system turn; then user and assistant turns alternate, beginning
-with the user. Turns that break this are merged into the turn before, given another role,
-or preceded by an empty turn, whichever costs least over the whole chat. Blocks of turns
+User and assistant turns alternate, beginning with the user; a system turn may open the chat
+or follow an answer. Turns that break this are merged into the turn before, preceded by an
+empty turn, or given another role, whichever costs least over the whole chat. Only turns
+without a known role are given one lightly: putting words in another's mouth costs more than an
+empty turn. Blocks of turns
 are summed up as transfer matrices between roles, so a very long chat is repaired and
 rendered block by block.
 """
@@ -19,21 +21,21 @@ from jobpulse.llm.maxplus import boundary_states, combine
 
 ROLES = ["system", "user", "assistant"]
 START = len(ROLES)  # the state before the first turn
-MERGE, RELABEL, INSERT = 1.0, 2.0, 3.0  # making a turn the system's costs both of the last two
+MERGE, NAME, INSERT, RELABEL = 1.0, 2.0, 3.0, 10.0  # NAME: a role for a turn that has none
 BLOCK_TURNS = 256
 
 # Scores of following one role (row; the last row is the start) with another.
 FOLLOW = -np.array([
     [MERGE, 0, INSERT],
-    [np.inf, MERGE, 0],
-    [np.inf, 0, MERGE],
+    [INSERT, MERGE, 0],
+    [0, 0, MERGE],
     [0, 0, INSERT],
 ])
 
 
 def turn_scores(role: str | None) -> np.ndarray:
     """Transfer matrix of one turn: from the role before it to the role it gets."""
-    change = np.array([0 if role == name else -RELABEL - (name == "system") * INSERT for name in ROLES])
+    change = np.array([0 if role == name else -(RELABEL if role in ROLES or name == "system" else NAME) for name in ROLES])
     return np.hstack([FOLLOW + change, np.full((4, 1), -np.inf)])
 
 
@@ -72,9 +74,10 @@ def repair_turns(turns: list[tuple], before: int, after: int) -> tuple[str, list
             merged += 1
             parts.append(f"{text or ''}\n")
             continue
-        if now == 2 and last != 1:
+        missing = 1 if now == 2 and last != 1 else 2 if now == 0 and last == 1 else None
+        if missing is not None:
             inserted += 1
-            parts.append("<|user|>\n\n")
+            parts.append(f"<|{ROLES[missing]}|>\n\n")
         parts.append(f"<|{ROLES[now]}|>\n{text or ''}\n")
     return "".join(parts), [merged, relabelled, inserted]
 

@@ -7,7 +7,6 @@ them at zero, and the probabilities are calibrated with one temperature.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,11 @@ from jobpulse.llm.sampling import balanced_sample
 BUCKETS = 1 << 15
 PER_LANGUAGE = 600  # most training documents of one language
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Fractions, superscripts and numerals are no letters."""
+    return any(map(str.isalpha, text))
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +57,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` with 0 for null or letterless text or an empty model."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         p = self.probabilities(*ngram_counts(text))
         return self.languages[int(p.argmax())], float(p.max())
@@ -108,7 +111,7 @@ def train_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE)
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(doc_id, lang, *ngram_counts(text)) for doc_id, lang, text in zip(*(c.to_pylist() for c in batch.columns))
-                    if LETTER.search(text)]
+                    if has_letter(text)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
                     (pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())))], names=["doc_id", "lang", "found", "counts"])

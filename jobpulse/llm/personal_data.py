@@ -79,6 +79,21 @@ def _classes(text: str, starts: list[int]) -> np.ndarray:
     return np.stack([whole[s:s + WINDOW] for s in starts])
 
 
+def whole_numbers(text: str, spans: list[Span]) -> list[Span]:
+    """The spans in order, each widened to the whole of a number that it cuts; groups of digits may be
+    set apart by single spaces or dashes. Of two that then overlap, the first stays."""
+    digit = lambda k: 0 <= k < len(text) and text[k] in "0123456789"
+    out: list[Span] = []
+    for start, kind, end in spans:
+        while digit(start) and (digit(start - 1) or digit(start - 2) and text[start - 1] in " -"):
+            start -= 1 if digit(start - 1) else 2
+        while digit(end - 1) and (digit(end) or digit(end + 1) and text[end] in " -"):
+            end += 1 if digit(end) else 2
+        if not out or start >= out[-1][2]:
+            out.append((start, kind, end))
+    return out
+
+
 def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
     """Spans that the tagger sees in each whole text."""
     starts = [_windows(text) for text in texts]
@@ -107,7 +122,8 @@ def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
             last = place
         if begin is not None:
             out[k].append((begin, whole[begin] - 1, last + 1))
-        out[k] = [s for s in out[k] if s[2] - s[0] >= SHORTEST and s[2] <= len(texts[k]) and MARK.search(texts[k], s[0], s[2])]
+        inside = [s for s in out[k] if s[2] - s[0] >= SHORTEST and s[2] <= len(texts[k]) and MARK.search(texts[k], s[0], s[2])]
+        out[k] = whole_numbers(texts[k], inside)
     return out
 
 

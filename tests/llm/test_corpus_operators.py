@@ -13,13 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobpulse.llm import queries
-from jobpulse.llm.chat_format import format_chats
+from jobpulse.llm.chat_format import START, format_chats, repair_turns, turn_scores
 from jobpulse.llm.decontamination import cut_leaking_spans, drop_leaking_documents, find_leaks
 from jobpulse.llm.html_text import main_text
+from jobpulse.llm.language_id import BUCKETS, LanguageModel
 from jobpulse.llm.license_scan import find_notices, scan_licenses
 from jobpulse.llm.maxplus import boundary_states, combine
 from jobpulse.llm.minhash_dedup import near_duplicates
-from jobpulse.llm.personal_data import pattern_spans
+from jobpulse.llm.personal_data import pattern_spans, whole_numbers
 from jobpulse.llm.piece_tokens import decode_documents, encode_documents
 from jobpulse.llm.toxicity import recurring_stems, telling_stems
 from jobpulse.llm.vector_dedup import fit_index, near_duplicate_vectors
@@ -113,6 +114,23 @@ def test_license_phrases_and_reworded_notices(spark):
     assert got[2].labels == got[3].labels == got[4].labels == [] and got[5].first_word == 1
 
 
+@pytest.mark.parametrize("text, label", [
+    ("Licensed under the Mozilla Public License, Version 2.0", "mpl-2.0"),
+    ("Licensed under the Eclipse Public License, Version 2.0", "epl-2.0"),
+    ("Licensed under the Apache License, Version 2.0 (the License)", "apache-2.0"),
+    ("Licensed under the GNU General Public License version 2.0", "gpl-2.0"),
+    ("This work is licensed under the GNU General Public License version 2", "gpl-2.0"),
+    ("This work is licensed under the GNU General Public License version 3", "gpl-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License version 3", "lgpl-3.0"),
+    ("Licensed under a Creative Commons Attribution license", "cc-by"),
+    ("Licensed under a Creative Commons Attribution-ShareAlike license", "cc-by-sa"),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n Copyright", "gpl-3.0"),
+])
+def test_each_notice_gets_its_own_license(spark, text, label):
+    (found,) = scan_licenses(spark.createDataFrame([(f"Some words. {text}. More words.", 1)], "text string, doc_id long")).collect()
+    assert set(found.labels) - set(found.phrase_labels) == {label}
+
+
 def test_notices_are_found_among_repeats_of_their_words(spark):
     texts = ["Released under the MIT License (MIT License). The MIT License is short.",
              "the mit license " * 30 + "released under the mit license" + " under the mit license" * 30,
@@ -208,11 +226,29 @@ def test_chats_become_legal_at_least_cost(spark):
              (3, 1, "user", "q"), (3, 1, "user", "q"), (3, 600, "assistant", None), (4, None, None, None)]
     got = {(r.conv_id, r.block): r for r in format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
     assert got[1, 0].rendered == "<|user|>\na\nb\n<|assistant|>\nc\n" and got[1, 0].merged == 1
-    assert got[2, 0].relabelled == 1 and got[2, 0].rendered == "<|user|>\nhi\n"
+    assert got[2, 0].inserted == 1 and got[2, 0].rendered == "<|user|>\n\n<|assistant|>\nhi\n"
     assert got[3, 0].rendered == "<|system|>\ns\n<|user|>\nq\n" and got[3, 2].rendered == "<|assistant|>\n\n"
     assert (4, -1) in got
 
 
+def test_repairs_keep_speakers_apart_and_cost_least():
+    # chat turns made up for the test; every legal sequence of roles is tried
+    for roles in itertools.chain(*(itertools.product(["system", "user", "assistant", None], repeat=n) for n in (1, 2, 3, 4))):
+        turns = [(k, role, f"t{k}") for k, role in enumerate(roles)]
+
+        def cost(states):
+            return sum(turn_scores(role)[a, b] for role, a, b in zip(roles, (START, *states), states))
+
+        after = max(range(3), key=lambda last: max(cost((*s, last)) for s in itertools.product(range(3), repeat=len(roles) - 1)))
+        text, (merged, relabelled, inserted) = repair_turns(turns, START, after)
+        parts = re.split(r"<\|(\w+)\|>\n", text)[1:]
+        assert relabelled == roles.count(None)  # a known speaker keeps every word
+        for said, words in zip(parts[::2], parts[1::2]):
+            assert all(roles[int(k)] in (said, None) for k in re.findall(r"t(\d)", words))
+        legal = {("system", "user"), ("user", "assistant"), ("assistant", "user"), ("assistant", "system")}
+        assert parts[0] != "assistant" and set(zip(parts[::2], parts[2::2])) <= legal
+
+
 def test_best_path_equals_every_path_tried():
     rng = np.random.default_rng(1)
     pieces = [rng.integers(-5, 5, (3, 3)).astype(float) for _ in range(5)]
@@ -258,6 +294,12 @@ def test_patterns_match_their_plain_form():
     assert [text[s:e] for s, k, e in spans if k == 1] == ["1.2.3.4"]
 
 
+def test_added_spans_cover_whole_numbers():
+    text = "id 4111-1111-1111-1112, 12 3"  # a number made up for the test
+    assert whole_numbers(text, [(5, 2, 16), (18, 3, 22)]) == [(3, 2, 22)]
+    assert whole_numbers(text, [(0, 0, 2)]) == [(0, 0, 2)] and whole_numbers("77 8", [(3, 1, 4)]) == [(0, 1, 4)]
+
+
 def test_words_of_a_rare_language_count_as_toxic():
     # texts made up for the test: one language holds 98% of the toxic rows
     rng = random.Random(8)
@@ -270,6 +312,11 @@ def test_words_of_a_rare_language_count_as_toxic():
     assert telling_stems(recurring_stems(toxic), len(toxic), ordinary, 5000) == [b"schimpf", b"insulto"]
 
 
+def test_texts_without_letters_have_no_language():
+    model = LanguageModel(["en"], np.ones(BUCKETS), np.zeros((BUCKETS, 1)))
+    assert [model.predict(text)[0] for text in ("½ ² ① Ⅷ", "12", "", None, "é")] == ["und"] * 4 + ["en"]
+
+
 def test_held_out_accuracy(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
     found = queries.document_languages(spark, sf_dir).where("held_out").join(docs, "doc_id")
