@@ -14,6 +14,8 @@ from jobpulse.operators import listings as L
 from jobpulse.operators import role_model as R
 from jobpulse.operators import similarity as S
 from jobpulse.operators import text_features as T
+from jobpulse.operators.skill_index import tag_texts
+from jobpulse.operators.skills import clean_lists
 from jobpulse.session import work_dir
 from jobpulse.sources import tables
 
@@ -187,3 +189,9 @@ def description_role_model(spark: SparkSession, base_dir: str) -> DataFrame:
     texts = rows.select(*T.DOC_ID, "_text").dropDuplicates(T.DOC_ID)
     found = R.predict_groups(texts, "_text", T.DOC_ID, groups, weights)
     return rows.join(found, T.DOC_ID).select(*KEY, "job_group", "split", "predicted_group", "confidence")
+
+
+def posting_skill_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every skill that listings name anywhere, tagged in each stored posting whose description names it too."""
+    skills = clean_lists(tables.job_skills(spark, base_dir)).select(F.explode("job_skills_list").alias("skill"))
+    return tag_texts(_postings(spark, base_dir).select(*KEY), "description", skills, "skills_found")
