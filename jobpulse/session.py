@@ -34,7 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs stage extracts, table versions and stream checkpoints below it, so every
     executor and a restarted driver see the same files. Without the setting they go
-    below the session's warehouse folder, which executors share too.
+    below the session's warehouse folder, which must then be shared storage too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
