@@ -2,14 +2,15 @@
 
 The standard library's parser streams a page's events into lines, one for each block
 element. Lines of page furniture (menus, footers, adverts, forms, comments) count as
-markup only. All other lines of a marked article are its content. On pages that mark none,
-the ratio of text to tags is smoothed over neighbouring lines, and the runs of lines that
-reach the threshold are the content.
+markup only. The ratio of text to tags is smoothed over neighbouring lines, and the runs of
+lines that reach the threshold are the content. A run inside an article or main element
+stands for all of that element's text, so short text between adverts stays.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -23,34 +24,48 @@ BLOCKS = {"address", "article", "blockquote", "body", "br", "caption", "center",
           "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 FURNITURE = {"aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "noscript", "object",
              "script", "select", "style", "svg", "template", "textarea", "title"}
-CONTAINERS = FURNITURE | {"article", "div", "main", "ol", "section", "span", "table", "ul"}
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|nav\w*|newsletter|"
-    r"notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+CONTAINERS = FURNITURE | {"article", "div", "figure", "main", "ol", "section", "span", "table", "ul"}
+EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements that a new sibling closes, and the lists or tables that keep them open.
+SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+            "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr",), ("table",))}
+ADDED = (r"ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|newsletter|notices?|popup|promo\w*|"
+         r"related(?:[\s_-](?:articles?|content|items|links?|news|posts?|stories|topics))?(?=$|\s)|share|sharing|social|sponsor\w*|subscribe")
+ADDED_NAMES = re.compile(rf"(?:^|[\s_-])(?:{ADDED})(?:$|[\s_-])", re.I)
+# Names that mean furniture on containers only: a heading may well be called header.
+FURNITURE_NAMES = re.compile(rf"(?:^|[\s_-])(?:{ADDED}|banner|footer|header|menu|nav\w*|sidebar|toolbar|widget)(?:$|[\s_-])", re.I)
 # Names that tell what a page has or lacks, not what the element is.
 STATES = re.compile(r"(?<!\S)(?:with|without|no|has|hide)[_-]\S+|(?<!\S)\S+[_-](?:open|closed|enabled|disabled|on|off|free)(?!\S)", re.I)
-COMMENTS = re.compile(r"(?:^|\s)comments?(?:$|[\s_-])", re.I)
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus)(?:$|[\s_-])", re.I)
 SITE_PARTS = re.compile(r"(?:^|\s)(?:footer|header|menu|nav\w*|sidebar)(?:$|\s)", re.I)
-LOOSE_TEXT = 0.25  # of a marked article's length that may stand outside a page-wide wrapper around it
+# Names of a part of the site, or of a wrapper that tells where that part stands.
+PLACED_PARTS = re.compile(r"(?:^|\s)(?:footer|header|menu|nav\w*|sidebar)[_-](?:bottom|fixed|left|right|static|sticky|top)(?:$|\s)", re.I)
+LOOSE_TEXT = 0.25  # of the content's length that may stand outside a page-wide wrapper around it
 SPREAD = 1.0  # standard deviation of the smoothing, in lines
 KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SPREAD) ** 2)
 THRESHOLD = 0.5  # of the mean ratio of the lines with text
 
 
 @dataclass(slots=True, eq=False)
-class _Container:
-    """An element that can be furniture as a whole."""
+class _Element:
+    """An open or closed element of a page."""
 
     tag: str = ""
-    parent: _Container | None = None
+    parent: _Element | None = None
+    depth: int = 0
+    block: _Element | None = None  # innermost block element, itself included
     marked: bool = False  # looks like furniture by its tag or name
-    article: bool = False  # is or lies in an article or main element
+    home: _Element | None = None  # outermost article or main element around it, itself included
     barred: bool = False  # is or lies in what cannot hold the main article, such as a menu or comments
     part: bool = False  # is or holds a part of a site that no ordinary form has
+    placed: bool = False  # may be a part of the site or a wrapper around the page
+    verbatim: bool = False  # is or lies in code, where names only colour the text
+    linked: bool = False  # is or lies in a link
     furniture: int = 0  # number of marked elements around the content, itself included
     chars: int = 0
+    plain: int = 0  # characters outside links
 
-    def around(self) -> Iterator[_Container]:
+    def around(self) -> Iterator[_Element]:
         """The element itself and all that hold it."""
         at = self
         while at:
@@ -59,34 +74,67 @@ class _Container:
 
 
 class _Lines(HTMLParser):
-    """Collects [text parts, tags, innermost container] for each line of a page."""
+    """Collects [text parts, tags, innermost element, characters in links] for each line of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.inside = _Container()
-        self.containers = [self.inside]  # in page order
-        self.lines: list[list] = [[[], 0, self.inside]]
+        self.inside = _Element()
+        self.elements = [self.inside]  # in page order
+        self.open: dict[str, list[_Element]] = defaultdict(list)
+        self.lines: list[list] = [[[], 0, self.inside, 0]]
 
     def _line(self) -> None:
         if self.lines[-1][0]:
-            self.lines.append([[], 0, self.inside])
+            self.lines.append([[], 0, self.inside, 0])
         else:
             self.lines[-1][2] = self.inside
 
+    def _depth(self, tags: tuple[str, ...]) -> int:
+        """Depth of the innermost open element of these tags, or 0."""
+        return max((self.open[tag][-1].depth for tag in tags if self.open[tag]), default=0)
+
+    def _close(self, depth: int) -> None:
+        """Close every open element down to this depth."""
+        changed = False
+        while self.inside.depth >= depth:
+            changed |= self.inside.marked or self.inside.tag in ("article", "main")
+            self.open[self.inside.tag].pop()
+            self.inside = self.inside.parent
+        if changed:
+            self._line()
+
+    def _close_implied(self, tag: str) -> None:
+        """Close what a start tag ends without an end tag: a paragraph before a block, an item before the next one."""
+        if tag in BLOCKS and tag != "br" and self.inside.block and self.inside.block.tag == "p":
+            self._close(self.inside.block.depth)
+        if tag in SIBLINGS:
+            siblings, keepers = SIBLINGS[tag]
+            if (depth := self._depth(siblings)) > self._depth(keepers):
+                self._close(depth)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in CONTAINERS:
+        self._close_implied(tag)
+        if tag not in EMPTY:
             outer = self.inside
-            names = [STATES.sub("", v) for k, v in attrs if k in ("class", "id", "role") and v and FURNITURE_NAMES.search(v)]
-            named = any(map(FURNITURE_NAMES.search, names))
+            pattern = FURNITURE_NAMES if tag in CONTAINERS else ADDED_NAMES
+            names = [] if outer.verbatim or tag in ("html", "body") else [
+                STATES.sub("", v) for k, v in attrs if k in ("class", "id", "role") and v and pattern.search(v)]
+            named = any(map(pattern.search, names))
             own = tag in ("article", "main")
-            self.inside = _Container(
-                tag, outer, named or (tag in FURNITURE and not (tag == "header" and outer.article)), outer.article or own,
-                outer.barred or (tag in FURNITURE and tag not in ("form", "header")) or any(map(COMMENTS.search, names)),
-                own or tag in ("aside", "nav") or any(map(SITE_PARTS.search, names)))
-            self.containers.append(self.inside)
-            if self.inside.marked or own or tag in BLOCKS:
+            at = self.inside = _Element(tag, outer, outer.depth + 1)
+            at.block = at if tag in BLOCKS or tag in CONTAINERS - {"span"} else outer.block
+            at.marked = named or (tag in FURNITURE and not (tag == "header" and outer.home))
+            at.home = outer.home or (at if own else None)
+            at.barred = outer.barred or (tag in FURNITURE and tag not in ("form", "header")) or any(map(COMMENTS.search, names))
+            at.part = own or tag in ("aside", "nav") or any(map(SITE_PARTS.search, names))
+            at.placed = tag not in FURNITURE and any(map(PLACED_PARTS.search, names))
+            at.verbatim = outer.verbatim or tag in ("code", "pre")
+            at.linked = outer.linked or tag == "a"
+            self.elements.append(at)
+            self.open[tag].append(at)
+            if at.marked or own:
                 self._line()
-        elif tag in BLOCKS:
+        if tag in BLOCKS:
             self._line()
         self.lines[-1][1] += 1
 
@@ -96,60 +144,76 @@ class _Lines(HTMLParser):
         self.lines[-1][1] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in CONTAINERS:
-            closed = next((c for c in self.inside.around() if c.tag == tag), None)
-            if closed:
-                changed = False
-                while self.inside is not closed.parent:
-                    changed |= self.inside.marked or self.inside.tag in ("article", "main")
-                    self.inside = self.inside.parent
-                if changed:
-                    self._line()
+        depth = self._depth((tag,))
+        inline = tag not in BLOCKS and tag not in CONTAINERS
+        if depth and not (inline and self.inside.block and self.inside.block.depth > depth and not self.open[tag][-1].marked):
+            self._close(depth)
         if tag in BLOCKS:
             self._line()
 
     def handle_data(self, data: str) -> None:
         self.lines[-1][0].append(data)
+        if self.inside.linked:
+            self.lines[-1][3] += len(data)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """As the parser does, but a comment that never ends is over at its first ``>``: the text behind it stays."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
     def _spread(self) -> None:
         """Whatever lies in furniture is furniture."""
-        for c in self.containers[1:]:
-            c.furniture = c.parent.furniture + c.marked
+        for e in self.elements[1:]:
+            e.furniture = e.parent.furniture + e.marked
+
+    def _free(self, element: _Element) -> None:
+        for wrapper in element.around():
+            wrapper.marked = False
+        self._spread()
 
-    def content(self) -> list[tuple[str, int, bool, bool]]:
-        """Text, tags, whether it is no furniture and whether it lies in an article, for each line with text.
+    def content(self) -> list[tuple[str, int, bool, _Element | None]]:
+        """Text, tags, whether it is no furniture and the article it lies in, for each line with text.
 
         What is or holds the main element or the main article is no furniture, nor is a
-        form around whole parts of a site.
+        form around whole parts of a site, nor a wrapper around nearly all of a page's text
+        that is named after a part of the site and its place.
         """
-        lines = [(text, tags, c) for parts, tags, c in self.lines if (text := " ".join("".join(parts).split()))]
-        for text, _, c in lines:
-            c.chars += len(text)
-        for c in reversed(self.containers[1:]):
-            c.parent.chars += c.chars
-            c.parent.part |= c.part
-            if c.tag == "form" and c.part:
-                c.marked = False
-            if c.tag == "main" and c.chars and not c.barred:
-                for wrapper in c.around():
-                    wrapper.marked = False
+        lines = [(text, tags, e, linked) for parts, tags, e, linked in self.lines if (text := " ".join("".join(parts).split()))]
+        for text, _, e, linked in lines:
+            e.chars += len(text)
+            e.plain += max(len(text) - linked, 0)
+        holds_main = set()
+        for e in reversed(self.elements[1:]):
+            e.parent.chars += e.chars
+            e.parent.plain += e.plain
+            e.parent.part |= e.part
+            if e.tag == "form" and e.part:
+                e.marked = False
+            if (e.tag == "main" and e.chars and not e.barred) or e in holds_main:
+                e.marked = False
+                holds_main.add(e.parent)
         self._spread()
-        wrapped = [c for c in self.containers if c.tag == "article" and c.furniture and c.chars and not c.barred]
+        loose = sum(len(text) for text, _, e, _ in lines if not e.furniture)
+        wrapped = [e for e in self.elements if e.tag == "article" and e.furniture and e.chars and not e.barred]
         if wrapped:
-            main = min(wrapped, key=lambda c: (c.furniture, -c.chars))
-            if sum(len(text) for text, _, c in lines if not c.furniture) <= LOOSE_TEXT * main.chars:
-                for wrapper in main.around():
-                    wrapper.marked = False
-                self._spread()
-        return [(text, tags, c.furniture == 0, c.article) for text, tags, c in lines]
+            main = min(wrapped, key=lambda e: (e.furniture, -e.chars))
+            if loose <= LOOSE_TEXT * main.chars:
+                self._free(main)
+        else:
+            wrappers = [e for e in self.elements if e.placed and e.furniture == 1 and not e.barred and 2 * e.plain > e.chars]
+            widest = max(wrappers, key=lambda e: e.plain, default=None)
+            if widest and loose <= LOOSE_TEXT * widest.plain:
+                self._free(widest)
+        return [(text, tags, e.furniture == 0, e.home) for text, tags, e, _ in lines]
 
 
 def main_text(html: str | None) -> str:
     """The content of a page: blocks in page order joined by one space, white space within them made one space.
 
-    Null, empty and contentless pages give an empty string. If a page marks an article or
-    main element, its content is every line inside that is no furniture; the ratio of text
-    to tags chooses on other pages only.
+    The runs of lines between furniture that reach the threshold of the smoothed ratio
+    anywhere are content. If some lie in an article or main element, the content is all text
+    of those elements that is no furniture, and nothing else. Null, empty and contentless
+    pages give an empty string.
     """
     if not html:
         return ""
@@ -157,21 +221,20 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     lines = parser.content()
-    marked = [text for text, _, content, article in lines if content and article]
-    if marked:
-        return " ".join(marked)
     ratio = np.array([len(text) / max(tags, 1) if content else 0.0 for text, tags, content, _ in lines])
     if not ratio.any():
         return ""
-    smooth = np.convolve(ratio, KERNEL)[3:-3]
-    reached = smooth >= THRESHOLD * ratio[ratio > 0].mean()
+    reached = np.convolve(ratio, KERNEL)[3:-3] >= THRESHOLD * ratio[ratio > 0].mean()
     chosen, run = [], []
-    for k, (_, _, content, _) in enumerate([*lines, ("", 0, False, False)]):
+    for k, (_, _, content, _) in enumerate([*lines, ("", 0, False, None)]):
         if content:
             run.append(k)
-        elif run:  # a run between furniture is content if it reaches the threshold anywhere
+        elif run:
             chosen += run if reached[run].any() else []
             run = []
+    homes = {lines[k][3] for k in chosen} - {None}
+    if homes:
+        return " ".join(text for text, _, content, home in lines if content and home in homes)
     return " ".join(lines[k][0] for k in chosen)
 
 
