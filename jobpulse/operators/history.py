@@ -13,13 +13,17 @@ from jobpulse.functions.text import match_dictionary, names_phrase, plain_decima
 from jobpulse.operators.common import with_share
 
 
+def salary_midpoint() -> Column:
+    """Midpoint of the salary bounds; null unless both are plain decimal numbers."""
+    return (plain_decimal(F.col("salary_min")) + plain_decimal(F.col("salary_max"))) / F.lit(2.0)
+
+
 def salary_midpoints(postings: DataFrame) -> DataFrame:
     """Rows whose salary bounds are both plain decimal numbers, with their midpoint.
 
     Pay periods are not read, so hourly and yearly figures mix.
     """
-    mid = (plain_decimal(F.col("salary_min")) + plain_decimal(F.col("salary_max"))) / F.lit(2.0)
-    return postings.withColumn("mid", mid).where(F.col("mid").isNotNull())
+    return postings.withColumn("mid", salary_midpoint()).where(F.col("mid").isNotNull())
 
 
 def salary_summary(postings: DataFrame, by: str) -> DataFrame:

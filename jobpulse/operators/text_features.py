@@ -36,19 +36,27 @@ def with_doc_id(docs: DataFrame, key: Sequence[str]) -> DataFrame:
     return docs.select("*", *doc_id(key))
 
 
-def term_counts(docs: DataFrame, text: str = "description", stop_words=None) -> DataFrame:
+def term_counts(docs: DataFrame, text: str = "description", stop_words=None, by: Sequence[str] = DOC_ID) -> DataFrame:
     """(document, term, n): maximal runs of letters, digits and underscores of the lower-cased
-    text, at least two characters long, stop words removed."""
+    text, at least two characters long, stop words removed. ``by`` names the document's columns."""
     stop_words = stop_words if stop_words is not None else defaults.STOP_WORDS
     lowered = F.lower(F.coalesce(F.col(text), F.lit("")))
-    tokens = docs.select(*DOC_ID, F.explode(F.regexp_extract_all(lowered, F.lit(f"{WORD_CLASS}+"), 0)).alias("term"))
+    tokens = docs.select(*by, F.explode(F.regexp_extract_all(lowered, F.lit(f"{WORD_CLASS}+"), 0)).alias("term"))
     kept = tokens.where((F.length("term") >= 2) & ~F.col("term").isin(list(stop_words)))
-    return kept.groupBy(*DOC_ID, "term").agg(F.count(F.lit(1)).alias("n"))
+    return kept.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n"))
+
+
+def term_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per term (and ``by``): its total count and the number of documents that hold it."""
+    return counts.groupBy(*by, "term").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("doc_freq"))
 
 
 def vocabulary(counts: DataFrame, max_features: int = defaults.MAX_FEATURES) -> DataFrame:
     """The ``max_features`` terms with the largest total count, ties to the smaller term."""
-    totals = counts.groupBy("term").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("doc_freq"))
+    return top_terms(term_totals(counts), max_features)
+
+
+def top_terms(totals: DataFrame, max_features: int = defaults.MAX_FEATURES) -> DataFrame:
     return top_k(totals, "term", "total", max_features).select("rank", "term", "total", "doc_freq")
 
 
@@ -67,6 +75,12 @@ def weighted_terms(counts: DataFrame, vocab: DataFrame, n_docs: Column) -> DataF
         t["term"].alias("term"), (t["raw"] / norm).alias("weight"))).alias("terms"))
 
 
+def weight_rows(docs: DataFrame, weighted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per document and term, with the document's ``key`` columns."""
+    exploded = weighted.select(*DOC_ID, F.explode("terms").alias("t"))
+    return docs.join(exploded, DOC_ID).select(*key, F.col("t.term").alias("term"), F.col("t.weight").alias("weight"))
+
+
 def ranked_keywords(terms: Column, boosted=None, factor: float = defaults.BOOST_FACTOR,
                     top_n: int = defaults.TOP_KEYWORDS) -> Column:
     """Terms by boosted score, highest first, positive scores only, at most ``top_n``;

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobpulse import defaults
 from jobpulse.operators import history as H
 from jobpulse.operators import ingest as I
+from jobpulse.operators import market as K
 from jobpulse.operators import merge as M
 from jobpulse.operators.common import keep_first, normalize_column_names, null_shares
 from jobpulse.session import work_dir
@@ -225,6 +226,23 @@ def run_over_run_churn(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.col(c).cast("bigint").alias(c) for c in ["postings", "new_postings", "gone_postings"]])
 
 
+def market_summary_rollup(spark: SparkSession, base_dir: str, stored_dir: str | None = None,
+                          run_id: int | None = None) -> DataFrame:
+    """Monthly and overall market figures per role, from one small stored summary per fetch run and role.
+
+    The summaries of ``run_id``, or of every landed run without it, are made and replace earlier ones
+    of the same runs in ``stored_dir``; the figures come from the stored summaries alone.
+    """
+    table_dir = stored_dir or work_dir(spark, "market-summaries")
+    pages = _pages(spark, base_dir)
+    if run_id is not None:
+        pages = pages.where(F.col("run_id") == run_id)
+    of_run = F.concat(F.lit("run"), F.col("run_id"))
+    replaced = buckets.touched(pages, of_run) if buckets.exists(spark, table_dir) else None
+    buckets.replace(K.summarise_runs(pages), of_run, table_dir, replaced)
+    return K.market_figures(buckets.read(spark, table_dir, K.SUMMARY_SCHEMA))
+
+
 # ---- merging into the stored table ---------------------------------------------------
 
 def _ordered_batches(spark: SparkSession, base_dir: str) -> DataFrame:

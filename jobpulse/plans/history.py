@@ -141,9 +141,7 @@ def _weights(spark: SparkSession, base_dir: str):
 def tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Smoothed, L2-normalised TF-IDF weight per description and vocabulary term."""
     docs, weighted = _weights(spark, base_dir)
-    exploded = weighted.select(*T.DOC_ID, F.explode("terms").alias("t"))
-    return docs.join(exploded, T.DOC_ID).select(*KEY, F.col("t.term").alias("term"),
-                                                 F.col("t.weight").alias("weight"))
+    return T.weight_rows(docs, weighted, KEY)
 
 
 def description_top_keywords(spark: SparkSession, base_dir: str) -> DataFrame:

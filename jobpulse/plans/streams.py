@@ -38,3 +38,9 @@ def api_postings_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The search-extract job as a stream: landed responses kept merged into the stored postings table."""
     return streams.run_postings_merge(spark, base_dir, tables.posting_history(spark, base_dir),
                                       work_dir(spark, "stream-postings"))
+
+
+def stream_keyword_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword weights of the stored postings, kept current while search responses stream in."""
+    return streams.run_keyword_weights(spark, base_dir, tables.posting_history(spark, base_dir),
+                                       work_dir(spark, "stream-keywords"))

@@ -22,6 +22,8 @@ and overwritten on replay, which makes every write idempotent:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +32,7 @@ from jobpulse.operators import ingest as I
 from jobpulse.operators import listings as L
 from jobpulse.operators import merge as M
 from jobpulse.operators import skills as S
+from jobpulse.operators import text_features as T
 from jobpulse.operators.common import keep_last, with_share
 from jobpulse.sources import buckets, store, tables
 
@@ -173,10 +176,11 @@ BATCH_SCHEMA = ("term_idx INT, page_no INT, pos INT, role STRING, title STRING,
 
 def start_postings_merge(spark: SparkSession, source_dir: str, history: DataFrame, work: str,
                          glob: str | None = None, max_files: int | None = None,
-                         trigger: dict = CONTINUOUS) -> StreamingQuery:
+                         trigger: dict = CONTINUOUS, changed: Callable[[list[str] | None], None] | None = None) -> StreamingQuery:
     """Keep the stored postings table merged with a stream of landed search responses.
 
-    ``history`` is the stored table before the first response arrives.
+    ``history`` is the stored table before the first response arrives. After each change ``changed``
+    gets the names of the buckets rewritten, or None for the whole table; a replayed batch calls it again.
     """
     landed, built, stored = f"{work}/landed", f"{work}/batches", f"{work}/stored"
 
@@ -200,11 +204,15 @@ def start_postings_merge(spark: SparkSession, source_dir: str, history: DataFram
         all_batches = M.ordered_batches(buckets.read(spark, built, BATCH_SCHEMA), starts)
         if not buckets.exists(spark, stored):
             buckets.replace(M.upsert_touched(history, history, all_batches, touched), M.bucket(), stored)
+            if changed:
+                changed(None)
             return
         found = buckets.touched(touched, M.bucket())
         previous = buckets.read(spark, stored, tables.POSTINGS_SCHEMA, found)
         inside = M.bucket().isin(found)
         buckets.replace(M.upsert_touched(previous, history.where(inside), all_batches.where(inside), touched), M.bucket(), stored, found)
+        if changed:
+            changed(found)
 
     pages = read_stream(spark, source_dir, "api_pages", glob, max_files)
     return _start(pages, f"{work}/checkpoint", trigger, "append", each=each)
@@ -224,6 +232,57 @@ def run_postings_merge(spark: SparkSession, source_dir: str, history: DataFrame,
     return current_postings(spark, work, history)
 
 
+TERMS_SCHEMA = "bucket STRING, _d1 BIGINT, _d2 BIGINT, term STRING, n BIGINT"
+TOTALS_SCHEMA = "bucket STRING, term STRING, total BIGINT, doc_freq BIGINT"
+
+
+def start_keyword_weights(spark: SparkSession, source_dir: str, history: DataFrame, work: str,
+                          glob: str | None = None, max_files: int | None = None,
+                          trigger: dict = CONTINUOUS) -> StreamingQuery:
+    """Keep the stored postings, the term counts of their descriptions and the totals of every term
+    current over a stream of landed search responses.
+
+    Counts and totals are kept in the same buckets as the postings. A bucket that the merge
+    rewrites is counted anew as a whole, so replaced postings leave nothing behind.
+    """
+    terms, totals = f"{work}/terms", f"{work}/totals"
+
+    def count_terms(changed: list[str] | None) -> None:
+        # totals are written last: without them an earlier attempt stopped before all buckets were counted
+        only = changed if buckets.exists(spark, totals) else None
+        postings = buckets.read(spark, f"{work}/stored", tables.POSTINGS_SCHEMA, only)
+        docs = T.with_doc_id(postings, M.KEY).withColumn("bucket", M.bucket())
+        buckets.replace(T.term_counts(docs, by=["bucket", *T.DOC_ID]), F.col("bucket"), terms, only)
+        counts = buckets.read(spark, terms, TERMS_SCHEMA, only)
+        buckets.replace(T.term_totals(counts, ["bucket"]), F.col("bucket"), totals, only)
+
+    return start_postings_merge(spark, source_dir, history, work, glob, max_files, trigger, count_terms)
+
+
+def current_keyword_weights(spark: SparkSession, work: str, history: DataFrame) -> DataFrame:
+    """TF-IDF weight of each vocabulary term in each stored posting, from the counts kept; no text is split again.
+
+    Vocabulary and document frequencies are those of the whole current table, so older postings get new weights too.
+    """
+    docs = T.with_doc_id(current_postings(spark, work, history), M.KEY)
+    if buckets.exists(spark, f"{work}/totals"):
+        counts = buckets.read(spark, f"{work}/terms", TERMS_SCHEMA)
+        totals = (buckets.read(spark, f"{work}/totals", TOTALS_SCHEMA).groupBy("term")
+                  .agg(F.sum("total").alias("total"), F.sum("doc_freq").alias("doc_freq")))
+    else:
+        counts = T.term_counts(docs)
+        totals = T.term_totals(counts)
+    n_docs = docs.agg(F.count(F.lit(1))).scalar()
+    return T.weight_rows(docs, T.weighted_terms(counts, T.top_terms(totals), n_docs), M.KEY)
+
+
+def run_keyword_weights(spark: SparkSession, source_dir: str, history: DataFrame, work: str,
+                        glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Process all present landed responses, then return the current weights."""
+    start_keyword_weights(spark, source_dir, history, work, glob, max_files, TO_COMPLETION).awaitTermination()
+    return current_keyword_weights(spark, work, history)
+
+
 def start_term_item_counts(spark: SparkSession, source_dir: str, work: str, glob: str | None = None,
                            max_files: int | None = None, trigger: dict = CONTINUOUS) -> StreamingQuery:
     """Keep items and distinct postings per search term current over a stream of landed responses."""

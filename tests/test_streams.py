@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobpulse.plans import api, listings
+from jobpulse.plans import history as reports
 from jobpulse.session import work_dir
 from jobpulse.sources import tables
 from jobpulse.streaming import jobs as streams
@@ -88,6 +89,26 @@ def test_postings_stream_equals_batch_load(spark, base, tmp_path, seed):
     assert rows_of_spark(got) == rows_of_spark(api.api_postings_load(spark, base))
 
 
+def test_keyword_weights_equal_batch_weights_after_a_restart(spark, base, tmp_path):
+    src, history, work = tmp_path / "in", tables.posting_history(spark, base), work_dir(spark, "t-weights")
+    files = _split(f"{base}/api_pages.parquet", str(tmp_path / "all"), 4, seed=8, extra_copies=10)
+    os.makedirs(src)
+    for part in (files[:2], files[2:]):
+        for f in part:
+            shutil.copy(f, src / os.path.basename(f))
+        got = streams.run_keyword_weights(spark, str(src), history, work, "part-*.parquet", 1)
+    merged = str(tmp_path / "merged")
+    api.api_postings_load(spark, base).write.parquet(f"{merged}/posting_history.parquet")
+    assert rows_of_spark(got) == rows_of_spark(reports.tfidf_weights(spark, merged))
+
+
+def test_keyword_weights_without_usable_responses(spark, base, tmp_path):
+    failed = spark.read.parquet(f"{base}/api_pages.parquet").where("http_status <> 200")
+    failed.coalesce(1).write.parquet(str(tmp_path / "in"))
+    got = streams.run_keyword_weights(spark, str(tmp_path / "in"), tables.posting_history(spark, base), work_dir(spark, "t-none"), "part-*.parquet")
+    assert rows_of_spark(got) == rows_of_spark(reports.tfidf_weights(spark, base))
+
+
 def test_term_item_counts_stream(spark, base, tmp_path):
     _split(f"{base}/api_pages.parquet", str(tmp_path / "in"), 3, seed=7, extra_copies=5)
     got = streams.run_term_item_counts(spark, str(tmp_path / "in"), work_dir(spark, "t-items"), "part-*.parquet", 1)
