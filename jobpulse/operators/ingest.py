@@ -158,7 +158,7 @@ def derived_state(location: Column) -> Column:
 
 def clean(dedup: DataFrame, states=None) -> DataFrame:
     """Decoded fields, dates, split location and the US-state filter; 12 columns in fixed order,
-    after the helper columns that place each row in its run."""
+    after the helper columns that place each row in its run, and ``pay_period`` where the rows carry it."""
     states = states or defaults.US_STATES
     city, _ = split_location(F.col("location"))
     out = dedup.select(
@@ -170,7 +170,7 @@ def clean(dedup: DataFrame, states=None) -> DataFrame:
         leading_date(F.col("close_text")).alias("close_date"),
         "job_grade", "salary_min", "salary_max",
         decode_with_fallback(F.col("schedule_code"), defaults.EMPLOYMENT_TYPES).alias("employment_type"),
-        "is_remote",
+        "is_remote", *[c for c in dedup.columns if c == "pay_period"],
     )
     return filter_allowlist(out, "state", states)
 

@@ -348,6 +348,22 @@ def api_postings_load(spark: SparkSession, base_dir: str, stored_dir: str | None
     return merge_batch(spark, base_dir, ordered, table_dir)
 
 
+def history_pay_period(spark: SparkSession, base_dir: str, stored_dir: str | None = None) -> DataFrame:
+    """The stored postings with the pay period of each salary, read from the landed responses.
+
+    The table in ``stored_dir`` (the given history when that folder is new) is replaced by the widened
+    one in one step; if the job fails, the old one stays readable. Later loads know no pay period and drop
+    it from the postings of the months they rewrite; running this job again fills it in.
+    """
+    table_dir = stored_dir or work_dir(spark, "stored-postings")
+    held = stored_postings(spark, table_dir) if buckets.exists(spark, table_dir) else tables.posting_history(spark, base_dir)
+    pages = _pages(spark, base_dir)
+    found = I.clean(I.first_seen(I.flatten(I.search_items(pages), with_pay_period=True)))
+    widened = M.with_pay_period(normalize_column_names(held), M.ordered_batches(found, I.run_starts(pages)))
+    buckets.replace(widened, M.bucket(), table_dir)
+    return buckets.read(spark, table_dir, f"{tables.POSTINGS_SCHEMA}, pay_period STRING")
+
+
 def extract_table_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch rows written to the extract that a later row with the same key replaced."""
     return M.superseded(_ordered_batches(spark, base_dir))

@@ -331,3 +331,18 @@ def test_scheduled_loads_add_up_to_the_whole_load(spark, base, pages):
     want = ref.upsert(ref.load(base, "posting_history"), ref.batches_in_order(pages))
     cols = defaults.POSTING_COLUMNS
     assert _rows(jobs.stored_postings(spark, folder), cols) == _want(want, cols)
+
+
+def test_history_gets_the_last_stated_pay_period(spark, base, pages):
+    order, _ = ref.run_order(pages)
+    stated = {}
+    for r in sorted(ref.first_seen(ref.flatten(ref.explode(pages))), key=lambda r: (
+            order.index(r["run_id"]), r["term_idx"], r["page_no"], r["pos"])):
+        for cleaned in ref.clean([r]):  # none if the state filter drops the row
+            if r["pay_period"] is not None:
+                stated[ref.key_of(cleaned)] = r["pay_period"]
+    want = [{**row, "pay_period": stated.get(ref.key_of(row))} for row in ref.load(base, "posting_history")]
+    assert any(row["pay_period"] for row in want)
+    cols, folder = [*defaults.POSTING_COLUMNS, "pay_period"], work_dir(spark, "test-pay-period")
+    for _ in range(2):  # the second time on its own result
+        assert _rows(jobs.history_pay_period(spark, base, folder), cols) == _want(want, cols)
