@@ -15,6 +15,7 @@ from jobpulse.operators import history as H
 from jobpulse.operators import ingest as I
 from jobpulse.operators import market as K
 from jobpulse.operators import merge as M
+from jobpulse.operators import pay as P
 from jobpulse.operators.common import keep_first, normalize_column_names, null_shares
 from jobpulse.session import work_dir
 from jobpulse.sources import buckets, csv_io, store, tables
@@ -125,14 +126,27 @@ def salary_by_pay_period(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.salary_summary(once, "pay_period")
 
 
+def _paid_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each posting with yearly pay once, as the latest run that returned it shows it."""
+    pages = _pages(spark, base_dir)
+    raw = I.flatten(I.search_items(pages), with_pay_period=True, with_id=True)
+    return I.latest_states(raw, I.run_starts(pages)).where(F.col("pay_period") == "PA")
+
+
 def skill_pay_premium(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median yearly pay of postings naming each dictionary skill against those of the same role that don't.
 
     Each posting counts once, as the latest run that returned it shows it.
     """
-    pages = _pages(spark, base_dir)
-    raw = I.flatten(I.search_items(pages), with_pay_period=True, with_id=True)
-    return H.skill_premium(I.latest_states(raw, I.run_starts(pages)).where(F.col("pay_period") == "PA"))
+    return H.skill_premium(_paid_by_year(spark, base_dir))
+
+
+def pay_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What role, state, pay plan and each dictionary skill add to yearly pay, all else being equal.
+
+    Unlike medians of postings with and without a skill, the effects of things that often occur together are told apart.
+    """
+    return P.effects(P.with_pay_features(_paid_by_year(spark, base_dir)))
 
 
 def posting_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -348,6 +362,45 @@ def api_postings_load(spark: SparkSession, base_dir: str, stored_dir: str | None
     return merge_batch(spark, base_dir, ordered, table_dir)
 
 
+def load_changes(spark: SparkSession, base_dir: str, run_id: int, run_no: int, table_dir: str, feed_dir: str) -> None:
+    """Merge a fetch run into the stored table, and add what it changes there to the feed under ``run_no``.
+
+    The feed is written before the table: if the job stops in between, loading the run again finds
+    the same changes and puts them in the same place. A run that is already merged changes nothing.
+    """
+    batch = _staged_run(spark, base_dir, run_id).withColumn("run_start", F.lit(None).cast("timestamp"))
+    if buckets.exists(spark, table_dir):
+        held = buckets.read(spark, table_dir, tables.POSTINGS_SCHEMA, buckets.touched(batch, M.bucket()))
+    else:
+        held = tables.posting_history(spark, base_dir)
+    changed = M.changes(held, batch).select(F.lit(run_no).alias("run_no"), "*")
+    name, found = f"run{run_id}", None
+    if buckets.exists(spark, feed_dir):
+        found = [name]
+        changed = M.joined_changes(buckets.read(spark, feed_dir, M.FEED_SCHEMA, found), changed)
+    buckets.replace(changed, F.lit(name), feed_dir, found)
+    merge_batch(spark, base_dir, batch, table_dir)
+
+
+def warehouse_change_feed(spark: SparkSession, base_dir: str, stored_dir: str | None = None,
+                          feed_dir: str | None = None) -> DataFrame:
+    """Every posting that a fetch run adds to the stored table or changes there, for a copy that is kept elsewhere.
+
+    Applying the feed to the given history in ``run_no`` order gives the stored table in
+    ``stored_dir``. Both folders belong together and are kept from call to call: a later call loads
+    new runs only, and the feed's newest one again, in case more of its responses have landed.
+    """
+    table_dir, feed = stored_dir or work_dir(spark, "stored-postings"), feed_dir or work_dir(spark, "change-feed")
+    newest = None
+    if buckets.exists(spark, feed):
+        newest = buckets.read(spark, feed, M.FEED_SCHEMA).agg(F.max("run_no")).first()[0]
+    runs = I.run_starts(_pages(spark, base_dir)).orderBy("run_start", "run_id").collect()  # one row per fetch run
+    for run_no, run in enumerate(runs, start=1):
+        if run_no >= (newest or 1):
+            load_changes(spark, base_dir, run.run_id, run_no, table_dir, feed)
+    return buckets.read(spark, feed, M.FEED_SCHEMA) if runs else spark.createDataFrame([], M.FEED_SCHEMA)
+
+
 def history_pay_period(spark: SparkSession, base_dir: str, stored_dir: str | None = None) -> DataFrame:
     """The stored postings with the pay period of each salary, read from the landed responses.
 

@@ -107,6 +107,63 @@ def warehouse_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name STRING, n_rows BIGINT")
 
 
+def _value_table(values: DataFrame, name: str, root: str) -> DataFrame:
+    """Publish the distinct non-null values of the one column of ``values`` with an integer key each.
+
+    Values published before keep their keys, also when nothing uses them any more; new ones are
+    numbered after them. Returns the published table.
+    """
+    spark, value = values.sparkSession, values.columns[0]
+    schema = f"{value}_key BIGINT, {value} STRING"
+    held = store.read_or_empty(spark, f"{root}/{name}", schema)
+    new = values.where(F.col(value).isNotNull()).distinct().join(held, value, "left_anti")
+    last = held.agg(F.max(f"{value}_key")).first()[0] or 0
+    numbered = L.row_sequence(new, [value], f"{value}_key", last + 1)
+    catalog.publish_table(held.unionByName(numbered), name, root)
+    return spark.table(name)
+
+
+def _all_keys_known(used: DataFrame, values: DataFrame, key: str) -> None:
+    """Stop if a key that ``used`` holds has no row in its value table."""
+    lost = used.select(key).where(F.col(key).isNotNull()).distinct().join(values, key, "left_anti").count()
+    if lost:
+        raise ValueError(f"{lost} values of {key} have no row in their value table")
+
+
+def listing_star_publish(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish listings and skills for dashboards as five catalog tables, and read them back joined.
+
+    COMPANIES, LOCATIONS and SKILLS hold each value once, with a key that it keeps for good in
+    ``warehouse_dir``; LISTINGS has a row per listing, and LISTING_SKILLS one per listing and skill. Value
+    tables are published first and only ever grow, so readers always find the keys of listings in them.
+    """
+    root = warehouse_dir or f"{checkpoint_root(spark)}/jobpulse/warehouse"
+    listings = L.group_titles(tables.job_postings(spark, base_dir).dropDuplicates(["posting_id"]))
+    named = S.listing_skill_sets(tables.job_skills(spark, base_dir)).join(listings.select("posting_id"), "posting_id", "left_semi")
+    companies = _value_table(listings.select("company"), "COMPANIES", root)
+    locations = _value_table(listings.select(F.col("job_location").alias("location")), "LOCATIONS", root)
+    skills = _value_table(named.select("skill"), "SKILLS", root)
+
+    facts = (listings.join(companies, "company", "left").join(locations, F.col("job_location") == F.col("location"), "left")
+             .select("posting_id", "job_title", "job_group", "first_seen", "company_key", "location_key"))
+    links = named.join(skills, "skill", "left").select("posting_id", "skill_key")
+    staged = work_dir(spark, "listing-star")
+    facts.write.parquet(f"{staged}/listings")
+    links.write.parquet(f"{staged}/skills")
+    facts, links = (spark.read.schema(df.schema).parquet(f"{staged}/{name}") for df, name in ((facts, "listings"), (links, "skills")))
+    for used, values, key in ((facts, companies, "company_key"), (facts, locations, "location_key"), (links, skills, "skill_key")):
+        _all_keys_known(used, values, key)
+    catalog.publish_table(facts, "LISTINGS", root)
+    catalog.publish_table(links, "LISTING_SKILLS", root)
+
+    lists = (spark.table("LISTING_SKILLS").join(spark.table("SKILLS"), "skill_key")
+             .groupBy("posting_id").agg(F.sort_array(F.collect_list("skill")).alias("skills")))
+    return (spark.table("LISTINGS").join(spark.table("COMPANIES"), "company_key", "left")
+            .join(spark.table("LOCATIONS"), "location_key", "left").join(lists, "posting_id", "left")
+            .select("posting_id", "job_title", "job_group", "first_seen", "company_key", "company", "location_key",
+                    F.col("location").alias("job_location"), F.coalesce("skills", F.array().cast("array<string>")).alias("skills")))
+
+
 def history_publish(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Replace the stored postings table with a new version and read it back."""
     table_dir = table_dir or work_dir(spark, "stored-postings")

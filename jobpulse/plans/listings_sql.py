@@ -235,3 +235,11 @@ SELECT company_rank, company, rank, skill, postings::BIGINT AS postings, company
        postings / company_postings AS share
 FROM ranked JOIN sizes USING (company) WHERE rank <= 10
 """
+
+# Without the keys, which are any lasting numbers.
+LISTING_STAR = f"""
+WITH named AS (SELECT posting_id, list_sort(list_distinct(flatten(list({SKILL_LIST})))) AS skills FROM job_skills GROUP BY posting_id),
+listings AS (SELECT DISTINCT posting_id, job_title, {TITLE_GROUP} AS job_group, first_seen, company, job_location FROM job_postings)
+SELECT posting_id, job_title, job_group, first_seen, company, job_location, coalesce(skills, []) AS skills
+FROM listings LEFT JOIN named USING (posting_id)
+"""

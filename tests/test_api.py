@@ -4,6 +4,7 @@ import collections
 import re
 import statistics
 
+import numpy as np
 import pytest
 
 import brute_force_api as ref
@@ -346,3 +347,68 @@ def test_history_gets_the_last_stated_pay_period(spark, base, pages):
     cols, folder = [*defaults.POSTING_COLUMNS, "pay_period"], work_dir(spark, "test-pay-period")
     for _ in range(2):  # the second time on its own result
         assert _rows(jobs.history_pay_period(spark, base, folder), cols) == _want(want, cols)
+
+
+def test_pay_effects(spark, base, pages):
+    rows = []
+    for runs in _states(pages)[0].values():
+        row = list(runs.values())[-1]
+        low, high = ref.plain_number(row["salary_min"]), ref.plain_number(row["salary_max"])
+        if row["pay_period"] != "PA" or low is None or high is None:
+            continue
+        text = (row["description"] or "").lower()
+        features = [("role", row["role"]), ("grade", row["job_grade"])] + [("state", r["state"]) for r in ref.clean([row])]
+        features += [("skill", s) for s in defaults.SKILL_DICTIONARY if re.search(rf"(?<!\w){re.escape(s)}(?!\w)", text)]
+        rows.append(((low + high) / 2, [f for f in features if f[1] is not None]))
+    names = sorted({f for _, features in rows for f in features})
+    # least squares over one row per posting, and one per effect that pulls it to zero
+    system = np.zeros((len(rows) + len(names), len(names) + 1))
+    system[:len(rows), -1] = 1
+    system[len(rows):, :-1] = np.eye(len(names))
+    for k, (_, features) in enumerate(rows):
+        system[k, [names.index(f) for f in features]] = 1
+    found = np.linalg.lstsq(system, np.array([mid for mid, _ in rows] + [0] * len(names)), rcond=None)[0]
+    got = {(r.kind, r.name): (r.postings, r.effect) for r in jobs.pay_effects(spark, base).collect()}
+    assert set(got) == {*names, ("base", "")} and got["base", ""][0] == len(rows)
+    for name, effect in zip([*names, ("base", "")], found):
+        assert got[name][1] == pytest.approx(effect, abs=0.01)
+        assert name[0] == "base" or got[name][0] == sum(name in features for _, features in rows)
+    assert sum(effect for (kind, _), (_, effect) in got.items() if kind == "role") == pytest.approx(0, abs=0.01)
+
+
+def test_pay_effects_without_postings(spark):
+    from jobpulse.operators import pay
+
+    assert pay.effects(spark.createDataFrame([], "mid DOUBLE, features ARRAY<STRUCT<kind: STRING, name: STRING>>")).count() == 0
+
+
+def test_change_feed_leads_to_the_stored_table(spark, base, pages):
+    table, want = {ref.key_of(h): h for h in ref.load(base, "posting_history")}, []
+    order, _ = ref.run_order(pages)
+    rows = ref.batches_in_order(pages)
+    for run_no, run_id in enumerate(order, start=1):
+        last = {ref.key_of(r): {c: r[c] for c in defaults.POSTING_COLUMNS} for r in rows if r["run_id"] == run_id}
+        want += [{**row, "run_no": run_no, "run_id": run_id, "change": "update" if key in table else "insert"}
+                 for key, row in last.items() if table.get(key) != row]
+        table.update(last)
+    folder, feed = work_dir(spark, "test-changes"), work_dir(spark, "test-feed")
+    cols = ["run_no", "run_id", "change", *defaults.POSTING_COLUMNS]
+    for _ in range(2):  # the second call loads the last run again, which adds nothing
+        assert _rows(jobs.warehouse_change_feed(spark, base, folder, feed), cols) == _want(want, cols)
+    assert _rows(jobs.stored_postings(spark, folder), defaults.POSTING_COLUMNS) == _want(table.values(), defaults.POSTING_COLUMNS)
+
+
+def test_change_feed_after_a_stop_between_feed_and_table(spark, sf_dir, monkeypatch):
+    folder, feed = work_dir(spark, "test-changes"), work_dir(spark, "test-feed")
+    merge, calls = jobs.merge_batch, []
+
+    def stops_once(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return merge(*args)
+
+    monkeypatch.setattr(jobs, "merge_batch", stops_once)
+    with pytest.raises(RuntimeError):
+        jobs.warehouse_change_feed(spark, sf_dir, folder, feed)
+    assert _rows(jobs.warehouse_change_feed(spark, sf_dir, folder, feed)) == _rows(jobs.warehouse_change_feed(spark, sf_dir))

@@ -147,3 +147,38 @@ def test_skills_csv_job_matches_the_encoding(spark, sf_dir):
 
     want = [(r.posting_id, loaded(r.job_skills), r.job_skills_list, r.skill_flags) for r in listings.job_skills_encoding(spark, sf_dir).collect()]
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+
+
+KEYS = [("company_key", "company"), ("location_key", "job_location")]
+
+
+def test_listing_star_joins_back(spark, base):
+    got = exports.listing_star_publish(spark, base, work_dir(spark, "test-star"))
+    assert_same(got.drop("company_key", "location_key"), duck_for(base), listings_sql.LISTING_STAR)
+    for key, value in KEYS:
+        pairs = {(r[0], r[1]) for r in got.select(key, value).collect()}
+        assert len(pairs) == len({k for k, _ in pairs}) == len({v for _, v in pairs})
+        assert all((k is None) == (v is None) for k, v in pairs)
+
+
+def test_listing_star_keys_last(spark, sf_dir, tmp_path):
+    """With fewer listings and then with all again, every value keeps its key."""
+    folder = work_dir(spark, "test-star")
+    some = str(tmp_path)
+    tables.job_postings(spark, sf_dir).where("posting_id % 3 = 0").write.parquet(f"{some}/job_postings.parquet")
+    tables.job_skills(spark, sf_dir).where("posting_id % 3 = 0").write.parquet(f"{some}/job_skills.parquet")
+    held = {}
+    for source in (some, sf_dir, some):
+        exports.listing_star_publish(spark, source, folder)
+        for name in ("COMPANIES", "LOCATIONS", "SKILLS"):
+            rows = [tuple(r) for r in spark.table(name).collect()]
+            assert len({k for k, _ in rows}) == len({v for _, v in rows}) == len(rows)
+            assert held.get(name, set()) <= set(rows)
+            held[name] = set(rows)
+
+
+def test_a_key_without_its_value_stops_publishing(spark):
+    values = spark.createDataFrame([(1, "a")], "skill_key BIGINT, skill STRING")
+    exports._all_keys_known(spark.createDataFrame([(1,), (None,)], "skill_key BIGINT"), values, "skill_key")
+    with pytest.raises(ValueError):
+        exports._all_keys_known(spark.createDataFrame([(2,)], "skill_key BIGINT"), values, "skill_key")
