@@ -110,17 +110,24 @@ def least_matches(threshold: float, miss: float, total: int, batch: int) -> list
 
 
 def _confirm(percent: int, miss: float):
-    """Comparison of one bucket's block pair; returns links that span what it connects."""
+    """Comparison of one bucket's block pair; returns links that span what it connects.
+
+    Members that already share a ``component`` are not compared. The smallest id of a ``split`` bucket
+    is in all its blocks and is compared with every member, whatever other buckets they share.
+    """
     needed = least_matches(percent / 100, miss, BANDS * BAND_ROWS, BATCH)
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        bucket, first, second = (k.as_py() for k in key)
+        bucket, first, second, split = (k.as_py() for k in key)
         band = bucket >> 56
         ids = table["doc_id"].to_pylist()
         block = table["block"].to_numpy()
         signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(ids), -1)
         texts, sets = table["text"], {}
-        parent = list(range(len(ids)))
+        component = table["component"].to_numpy()
+        _, place, member_of = np.unique(component, return_index=True, return_inverse=True)
+        parent = place[member_of].tolist()
+        led = np.array(ids) == min(ids) if split else np.zeros(len(ids), bool)
         links = []
 
         def root(x: int) -> int:
@@ -137,6 +144,7 @@ def _confirm(percent: int, miss: float):
         right = np.flatnonzero(block == second)
         for i in np.flatnonzero(block == first):
             others = right[right > i] if first == second else right
+            others = others[component[others] != component[i]]
             same = np.zeros(len(others), np.int64)
             for k, least in enumerate(needed):
                 part = slice(k * BATCH, (k + 1) * BATCH)
@@ -146,7 +154,8 @@ def _confirm(percent: int, miss: float):
                     break
             if band and len(others):  # a pair is examined only in the lowest band it shares
                 shared = (signs[others] == signs[i]).reshape(len(others), BANDS, BAND_ROWS).all(2)
-                others = others[~shared[:, :band].any(1)]
+                met = shared[:, :band].any(1)
+                others = others[~met | led[others] | led[i]]
             for j in others:
                 if root(i) == root(j):
                     continue
@@ -163,6 +172,30 @@ def _confirm(percent: int, miss: float):
     return compare
 
 
+def _groups_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Block pairs of the buckets whose members are in several groups.
+
+    A group larger than a block has blocks of its own, which never meet each other; the members
+    of all smaller ones share blocks.
+    """
+    own = members.select("bucket", "doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    sizes = own.groupBy("bucket", "component").agg(F.count("*").alias("n")).withColumn("large", F.col("n") > BLOCK_ROWS)
+    sizes = sizes.withColumn("part", F.when(F.col("large"), F.col("component")).otherwise(0))
+    parts = sizes.groupBy("bucket", "large", "part").agg(F.count("*").alias("groups"), F.ceil(F.sum("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    numbered = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct("large", "part", k.alias("k")))
+    lists = parts.groupBy("bucket").agg(F.sum("groups").alias("groups"), F.array_sort(F.flatten(F.collect_list(numbered))).alias("all")).where("groups > 1")
+    dealt = (own.join(sizes.where("large").select("bucket", "component", "large", "part"), ["bucket", "component"], "left")
+             .select("bucket", "doc_id", "component", F.coalesce("large", F.lit(False)).alias("large"), F.coalesce("part", F.lit(0)).alias("part"))
+             .join(parts.select("bucket", "large", "part", "blocks"), ["bucket", "large", "part"]).join(lists, "bucket"))
+    k = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    placed = dealt.withColumn("block", F.array_position("all", F.struct("large", "part", k.alias("k"))).cast("int") - 1)
+    return (placed.select("bucket", "doc_id", "component", "large", "part", "block", F.posexplode("all").alias("other", "met"))
+            .where("not (large and met.large and part = met.part)")
+            .select("bucket", F.lit(False).alias("split"), "doc_id", "component", "block",
+                    F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> DataFrame:
     """Near-duplicate groups of ``docs`` (columns ``doc_id`` and ``text``; others are ignored).
 
@@ -172,9 +205,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> D
     blank texts have no shingles and stand alone; a null id is never linked; rows repeating an
     id with one text form one group. An empty table gives an empty result.
 
-    Documents with equal sets are merged before any comparison, buckets with the same
-    members are examined once, and large buckets are compared in pairs of blocks, so no
-    task holds a whole group and no list of all pairs is ever made.
+    Documents with equal sets are merged before any comparison and buckets with the same
+    members are examined once. A large bucket is split into blocks, each joined by the bucket's
+    smallest id, which connects a large group of near copies without comparing all its blocks. Only
+    buckets that still hold several groups are then compared in pairs of blocks, leaving out
+    pairs within a group. So no task holds a whole group and no list of all pairs is ever made.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = staged(texts.mapInArrow(_sign, SIGNED), "signatures")
@@ -188,20 +223,30 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> D
                     F.sum(F.xxhash64("doc_id") % F.lit(2**40)).alias("mark"))
                .where("n > 1").groupBy("n", "low", "mark").agg(F.min("bucket").alias("bucket")))
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    members = banded.join(buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn(
+    members = banded.join(buckets.select("bucket", "low", blocks.alias("blocks")), "bucket").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     members = staged(members, "buckets")
-    compared = members.select("doc_id").distinct()
-    if members.count() <= BROADCAST_IDS:
-        compared = F.broadcast(compared)
-    rows = (leaders.select("doc_id", "signature").join(compared, "doc_id", "left_semi")
-            .join(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "doc_id"))
-    pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    links = (pairs.join(rows, "doc_id")
-             .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
-             .select("bucket", "first", "second", "block", "doc_id", "signature", "text")
-             .groupBy("bucket", "first", "second").applyInArrow(_confirm(percent, miss), "a long, b long"))
-    groups = connected_components(links).withColumnRenamed("id", "leader")
+
+    def links(placed: DataFrame) -> DataFrame:
+        """Links between the members that ``placed`` brings together."""
+        compared = placed.select("doc_id").distinct()
+        if placed.count() <= BROADCAST_IDS:
+            compared = F.broadcast(compared)
+        rows = (leaders.select("doc_id", "signature").join(compared, "doc_id", "left_semi")
+                .join(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "doc_id"))
+        return (placed.join(rows, "doc_id")
+                .select("bucket", "first", "second", "split", "block", "doc_id", "component", "signature", "text")
+                .groupBy("bucket", "first", "second", "split").applyInArrow(_confirm(percent, miss), "a long, b long"))
+
+    split = F.col("blocks") > 1
+    everywhere = F.when(split & (F.col("doc_id") == F.col("low")), F.sequence(F.lit(0), F.col("blocks") - 1))
+    alone = members.select("bucket", split.alias("split"), "doc_id", F.col("doc_id").alias("component"),
+                           F.explode(F.coalesce(everywhere, F.array("block"))).alias("block"))
+    groups = connected_components(links(alone.select("*", F.col("block").alias("first"), F.col("block").alias("second"))))
+    apart = staged(_groups_apart(members.where(split), groups), "apart")
+    if not apart.isEmpty():
+        groups = connected_components(groups.union(links(apart)))
+    groups = groups.withColumnRenamed("id", "leader")
     leading = classes.join(groups, "leader", "left").select(
         "set_key", F.coalesce("component", "leader").alias("component_id"))
     return (signed.join(leading, "set_key", "left")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobpulse.llm import queries
+from jobpulse.llm import minhash_dedup, queries
 from jobpulse.llm.chat_format import START, format_chats, repair_turns, turn_scores
 from jobpulse.llm.decontamination import cut_leaking_spans, drop_leaking_documents, find_leaks
 from jobpulse.llm.html_text import main_text
@@ -55,10 +55,8 @@ def _made_up_texts():
     return texts + [texts[0], texts[0].upper(), None, "", "  \n", "One two", "one  TWO", "one two three"]
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    texts = _made_up_texts()
-    docs = spark.createDataFrame([(t, k, None, "x") for k, t in enumerate(texts)], DOCS)
-
+def _near_copies(texts):
+    """Shingle sets, and the component of each text by comparing all pairs."""
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
@@ -66,13 +64,38 @@ def test_near_duplicates_match_all_pairs(spark):
     sets = [shingles(t) for t in texts]
     linked = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
               if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    want = _components(range(len(sets)), linked)
+    return sets, _components(range(len(sets)), linked)
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    texts = _made_up_texts()
+    docs = spark.createDataFrame([(t, k, None, "x") for k, t in enumerate(texts)], DOCS)
+    sets, want = _near_copies(texts)
     got = {r.doc_id: r for r in near_duplicates(docs).collect()}
     assert {k: (r.component_id, r.n_shingles, r.kept) for k, r in got.items()} == {
         k: (want[k], len(sets[k]), want[k] == k) for k in want}
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_large_buckets_of_several_groups_match_all_pairs(spark, monkeypatch):
+    """Texts around one long passage: two large groups and several small ones meet in buckets of many blocks."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", 8)
+    rng = random.Random(3)
+    passage = [f"w{k}" for k in range(200)]
+    texts = []
+    for k in range(240):
+        name, own = {0: ("g", 80), 1: (f"f{rng.randrange(12)}", 70)}.get(k % 5, (f"t{k}", 2))  # words that follow the passage
+        texts.append(" ".join([*passage, *[f"{name}x{j}" for j in range(own)], f"u{k}"]))
+    _, want = _near_copies(texts)
+    sizes = sorted(Counter(want.values()).values())
+    assert sizes[0] < 8 < sizes[-2]
+    apart, seen = minhash_dedup._groups_apart, []
+    monkeypatch.setattr(minhash_dedup, "_groups_apart", lambda *args: seen.append(apart(*args)) or seen[-1])
+    docs = spark.createDataFrame([(t, k, None, "x") for k, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == want
+    assert not seen[0].isEmpty()
+
+
 def _leaks(text, items, size=10):
     words, hit, found = WORD.findall((text or "").lower()), set(), set()
     for item_id, item in items:
