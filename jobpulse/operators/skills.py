@@ -145,35 +145,41 @@ def coverage(listings: DataFrame, skills: DataFrame) -> DataFrame:
 def frequent_sets(skills: DataFrame, least: float = 0.02) -> DataFrame:
     """Pairs and triples of skills that at least the share ``least`` of all listings name together.
 
-    Listings keep only the skills that reach the share alone, and triples grow only from
-    pairs that reach it. ``lift`` compares a set's share with what independent skills would give.
+    Listings are reduced to the numbers of skills that can reach the share, which are at most
+    the mean list length over ``least``. Sets are counted where they are made, so no listing's skills
+    pass through a shuffle more than once; triples grow only from pairs that reach the share. ``lift``
+    compares a set's share with what independent skills would give.
     """
-    named = listing_skill_sets(skills)
-    enough = F.col("n") >= F.lit(least) * F.col("total")
-    single = (named.groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("total", skills.agg(F.count_distinct("posting_id")).scalar()).where(enough))
-    baskets = (named.join(single, "skill").groupBy("posting_id", "total")
-               .agg(F.sort_array(F.collect_list(F.struct("skill", "n"))).alias("held")))
-
-    def grown(sets: DataFrame) -> DataFrame:
+    total = skills.agg(F.count_distinct("posting_id")).scalar()
+    rows = clean_lists(skills).select("posting_id", F.array_distinct("job_skills_list").alias("named"))
+
+    def frequent(sets: DataFrame, *by: str) -> DataFrame:
+        return sets.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(least) * total)
+
+    # rows are at least as many as listings, so no frequent skill is missed
+    likely = frequent(rows.select(F.explode("named").alias("skill")), "skill")
+    names = likely.agg(F.sort_array(F.collect_list("skill"))).scalar()
+    numbers = F.transform(F.array_intersect("named", "names"), lambda skill: F.array_position("names", skill).cast("int"))
+    baskets = (rows.withColumn("names", names).select("posting_id", numbers.alias("held"))
+               .groupBy("posting_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("held")))).alias("rest")))
+
+    def grown(sets: DataFrame, name: str) -> DataFrame:
         """Every set with each later skill of its listing added."""
-        longer = sets.select("*", F.posexplode(F.slice("held", F.col("last") + 1, F.size("held"))).alias("step", "more"))
-        return longer.select("total", "held", F.concat("names", F.array("more.skill")).alias("names"),
-                             (F.col("chance") * F.col("more.n") / F.col("total")).alias("chance"),
-                             (F.col("last") + F.col("step") + 1).alias("last"))
-
-    def frequent(sets: DataFrame) -> DataFrame:
-        return sets.groupBy("total", "names", "chance").agg(F.count(F.lit(1)).alias("n")).where(enough)
-
-    none = baskets.select("total", "held", F.array().cast("array<string>").alias("names"), F.lit(1.0).alias("chance"),
-                          F.lit(0).alias("last"))
-    pairs = grown(grown(none))
-    kept = frequent(pairs)
-    triples = frequent(grown(pairs.join(kept.select("names"), "names", "left_semi")))
+        longer = sets.select("*", F.posexplode("rest").alias("_at", name))
+        return longer.withColumn("rest", F.slice("rest", F.col("_at") + 2, F.size("rest"))).drop("_at")
+
+    single = grown(baskets.select("rest"), "a")
+    pairs = grown(single, "b")
+    kept = frequent(pairs, "a", "b")
+    triples = frequent(grown(pairs.join(F.broadcast(kept.select("a", "b")), ["a", "b"]), "c"), "a", "b", "c")
+    held = single.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    sets = (kept.select(F.array("a", "b").alias("set"), "n").unionByName(triples.select(F.array("a", "b", "c").alias("set"), "n"))
+            .withColumns({"names": names, "total": total, "each": held.agg(F.map_from_entries(F.collect_list(F.struct("a", "n")))).scalar()}))
     share = F.col("n") / F.col("total")
-    return kept.unionByName(triples).select(
-        F.array_join("names", ",").alias("skills"), F.size("names").alias("size"), F.col("n").alias("listings"),
-        share.alias("share"), (share / F.col("chance")).alias("lift"))
+    chance = F.aggregate("set", F.lit(1.0), lambda so_far, k: so_far * F.element_at("each", k) / F.col("total"))
+    return sets.select(
+        F.array_join(F.transform("set", lambda k: F.element_at("names", k)), ",").alias("skills"), F.size("set").alias("size"),
+        F.col("n").alias("listings"), share.alias("share"), (share / chance).alias("lift"))
 
 
 def heavy_hitters(with_lists: DataFrame, k: int = 10, tracked: int = 10000,
