@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.text import WORD_CLASS
 from jobpulse.operators.text_features import DOC_ID, doc_id
+from jobpulse.session import work_dir
+
+BROADCAST_NAMES = 200_000  # a dictionary of up to so many names is sent to every task; a larger one is joined by shuffle
 
 
 def _words(text: Column) -> Column:
@@ -45,16 +48,21 @@ def names_whole(text: Column, name: Column) -> Column:
 def tag_texts(rows: DataFrame, text: str, names: DataFrame, out: str) -> DataFrame:
     """``rows`` with the list ``out`` of all ``names`` (one column, lower case) that their text holds, sorted.
 
-    Equal texts are searched once. A null or empty text holds nothing.
+    Equal texts are searched once. A null or empty text holds nothing. The dictionary is written to the
+    work folder first and counted there. Texts and their keys are many times larger than their compressed
+    files suggest, so the joins are told never to send them to every task.
     """
     (name,) = names.columns
     lowered = rows.withColumn("_text", F.lower(F.coalesce(F.col(text), F.lit(""))))
     marked = lowered.select("*", *doc_id(["_text"]))
     texts = marked.select(*DOC_ID, "_text").dropDuplicates(DOC_ID)
-    known = names.where(F.col(name) != "").distinct().select(F.col(name).alias("_name"), name_key(F.col(name)).alias("_key"))
+    path = work_dir(rows.sparkSession, "tag-names")
+    names.where(F.col(name) != "").distinct().select(F.col(name).alias("_name"), name_key(F.col(name)).alias("_key")).write.parquet(path)
+    known = rows.sparkSession.read.schema("_name STRING, _key STRING").parquet(path)
+    known = known.hint("broadcast" if known.count() <= BROADCAST_NAMES else "merge")
     met = (texts.select(*DOC_ID, F.explode(text_keys(F.col("_text"))).alias("_key")).join(known, "_key")
            .groupBy(*DOC_ID).agg(F.collect_set("_name").alias("_names")))
-    found = texts.join(met, DOC_ID).select(*DOC_ID, F.array_sort(
+    found = texts.join(met.hint("merge"), DOC_ID).select(*DOC_ID, F.array_sort(
         F.filter("_names", lambda one: names_whole(F.col("_text"), one))).alias(out))
-    return marked.join(found, DOC_ID, "left").select(
+    return marked.join(found.hint("merge"), DOC_ID, "left").select(
         *[F.col(c) for c in rows.columns], F.coalesce(F.col(out), F.array().cast("array<string>")).alias(out))

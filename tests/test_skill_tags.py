@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobpulse import defaults
+from jobpulse.operators import skill_index
 from jobpulse.operators.skill_index import tag_texts
 from jobpulse.plans import history, listings
 
@@ -33,3 +34,15 @@ def test_odd_names_and_texts(spark):
     got = {r.id: r.found for r in tag_texts(rows, "text", spark.createDataFrame([(n,) for n in names * 2], "n string"), "found").collect()}
     assert got == {k: _found(t, set(names) - {""}) for k, t in enumerate([*texts, "c"])}
     assert tag_texts(rows, "text", spark.createDataFrame([], "n string"), "found").where("size(found) > 0").count() == 0
+
+
+@pytest.mark.parametrize("most", [200_000, 0])
+def test_no_text_is_broadcast(spark, monkeypatch, most):
+    """Only the dictionary may go to every task, and only a small one."""
+    monkeypatch.setattr(skill_index, "BROADCAST_NAMES", most)
+    rows = spark.createDataFrame([(1, "Python and SQL"), (2, "SQL"), (3, None)], "id int, text string")
+    tagged = tag_texts(rows, "text", spark.createDataFrame([("sql",), ("python",)], "n string"), "found")
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    sent = re.findall(r"BroadcastHashJoin \[(\w+)#[^\n]*(Build\w+)", plan)
+    assert sent == ([("_key", "BuildRight")] if most else [])
+    assert {r.id: r.found for r in tagged.collect()} == {1: ["python", "sql"], 2: ["sql"], 3: []}
