@@ -106,14 +106,8 @@ def _chunks(text: str, size: int) -> Iterator[tuple[int, int, int]]:
         yield part, start, min(start + size, len(text))
 
 
-def encode_documents(docs: DataFrame, model_path: str | None = None, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Token ids of ``docs`` (``doc_id``, ``text``): one row for a document, or one for each chunk of a giant one.
-
-    ``part`` numbers a document's rows, ``start`` is the first character a row covers, and
-    ``exact`` says whether its ids decode to just that text. Null and empty texts have one
-    row without ids. Every row of ``docs`` is encoded, also those whose ``doc_id`` is null or
-    repeated. The model file is read where the job is started and sent to the tasks.
-    """
+def _encoded(docs: DataFrame, model_path: str | None, chunk_chars: int) -> tuple[DataFrame, DataFrame]:
+    """Encoded documents of ordinary size, and the encoded chunks of giant ones with a number ``row`` for each document."""
     with open(model_path or default_model(), "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -160,9 +154,10 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, chunk_chars
             for r in batch.to_pylist():
                 text = r["text"][r["from"] - r["offset"]:r["to"] - r["offset"]]
                 ids = pieces.encode(text, r["from"] == 0)
-                rows.append((r["doc_id"], r["part"], r["from"], ids, pieces.decode(ids, r["from"] == 0) == text))
+                rows.append((r["row"], r["doc_id"], r["part"], r["from"], ids, pieces.decode(ids, r["from"] == 0) == text))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(
-                (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.bool_()))], names=["doc_id", "part", "start", "tokens", "exact"])
+                (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.bool_()))],
+                names=["row", "doc_id", "part", "start", "tokens", "exact"])
 
     small = texts.where(F.length("text") <= chunk_chars).mapInArrow(ordinary, TOKENS)
     giant = texts.where(F.length("text") > chunk_chars).withColumn("row", F.monotonically_increasing_id()).mapInArrow(
@@ -170,7 +165,34 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, chunk_chars
     chunks = staged(giant, "chunks").repartition("row", "part")
     summed = chunks.mapInArrow(matrices, "row long, part int, states int, ends array<long>, scores array<double>")
     path = summed.groupBy("row").applyInArrow(choose, "row long, part int, from long, to long")
-    return small.union(chunks.join(path, ["row", "part"]).mapInArrow(finish, TOKENS))
+    return small, chunks.join(path, ["row", "part"]).mapInArrow(finish, f"row long, {TOKENS}")
+
+
+def encode_documents(docs: DataFrame, model_path: str | None = None, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """Token ids of ``docs`` (``doc_id``, ``text``): one row for a document, or one for each chunk of a giant one.
+
+    ``part`` numbers a document's rows, ``start`` is the first character a row covers, and
+    ``exact`` says whether its ids decode to just that text. Null and empty texts have one
+    row without ids. Every row of ``docs`` is encoded, also those whose ``doc_id`` is null or
+    repeated. The model file is read where the job is started and sent to the tasks.
+    """
+    small, giant = _encoded(docs, model_path, chunk_chars)
+    return small.union(giant.drop("row"))
+
+
+def encode_whole_documents(docs: DataFrame, model_path: str | None = None, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """As :func:`encode_documents`, with one row for every row of ``docs``: all its ids in order in ``tokens``.
+
+    ``n_parts`` says in how many parts it was encoded, ``digest`` sums up their ids, and ``exact`` says whether
+    all decode to the text. Only chunks of giant documents are shuffled.
+    """
+    small, giant = _encoded(docs, model_path, chunk_chars)
+    mark = F.xxhash64("part", "tokens").alias("digest")
+    parts = F.array_sort(F.collect_list(F.struct("part", "tokens")))
+    joined = giant.select("*", mark).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.flatten(F.transform(parts, lambda p: p.tokens)).alias("tokens"),
+        F.count("*").alias("n_parts"), F.bit_xor("digest").alias("digest"), F.bool_and("exact").alias("exact"))
+    return small.select("doc_id", "tokens", F.lit(1).cast("long").alias("n_parts"), mark, "exact").union(joined.drop("row"))
 
 
 def decode_documents(tokens: DataFrame, model_path: str | None = None) -> DataFrame:

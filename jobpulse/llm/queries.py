@@ -13,7 +13,7 @@ from jobpulse.llm.language_id import identify_languages, train_language_model
 from jobpulse.llm.license_scan import scan_licenses
 from jobpulse.llm.minhash_dedup import near_duplicates
 from jobpulse.llm.personal_data import KINDS, find_personal_data, train_tagger
-from jobpulse.llm.piece_tokens import encode_documents
+from jobpulse.llm.piece_tokens import encode_whole_documents
 from jobpulse.llm.quality import score_quality, train_quality_model
 from jobpulse.llm.sampling import fold
 from jobpulse.llm.toxicity import score_toxicity, train_toxicity_model
@@ -73,11 +73,9 @@ def repaired_chats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number and digest of each document's token ids, and whether they decode to its text."""
-    rows = encode_documents(read(spark, base_dir, "documents")).select(
-        "doc_id", F.size("tokens").alias("n"), F.xxhash64("part", "tokens").alias("mark"), "exact")
-    return rows.groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), F.count("*").alias("n_parts"),
-                                      F.bit_xor("mark").alias("digest"), F.bool_and("exact").alias("round_trip"))
+    """Token ids of each document with their number and digest, and whether they decode to its text."""
+    return encode_whole_documents(read(spark, base_dir, "documents")).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), "n_parts", "digest", F.col("exact").alias("round_trip"), "tokens")
 
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:

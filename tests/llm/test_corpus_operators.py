@@ -21,7 +21,7 @@ from jobpulse.llm.license_scan import find_notices, scan_licenses
 from jobpulse.llm.maxplus import boundary_states, combine
 from jobpulse.llm.minhash_dedup import near_duplicates
 from jobpulse.llm.personal_data import pattern_spans, whole_numbers
-from jobpulse.llm.piece_tokens import decode_documents, encode_documents
+from jobpulse.llm.piece_tokens import decode_documents, encode_documents, encode_whole_documents
 from jobpulse.llm.toxicity import recurring_stems, telling_stems
 from jobpulse.llm.vector_dedup import fit_index, near_duplicate_vectors
 
@@ -308,6 +308,21 @@ def test_giant_rows_with_null_or_repeated_ids_are_all_encoded(spark):
         assert sum(len(t) for d, t in back if d == doc_id) == sum(len(t) for t, d in rows if d == doc_id)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_each_document_has_all_its_tokens_in_one_row(spark, tmp_path):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = [("some words " * 30, None), ("some words " * 30, None), ("one text " * 30, 1), ("short", 1), ("short", 1), ("", 2), (None, 3)]
+    docs = spark.createDataFrame(rows, "text string, doc_id long")
+    want = sorted(((d, model.encode(t or "")) for t, d in rows), key=repr)
+    found = encode_whole_documents(docs, chunk_chars=150).collect()
+    assert sorted(((r.doc_id, r.tokens) for r in found), key=repr) == want and all(r.exact for r in found)
+    assert sorted({r.n_parts for r in found}) == [1, 2, 3]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(((r.doc_id, r.tokens) for r in queries.document_tokens(spark, str(tmp_path)).collect()), key=repr) == want
+
+
 def test_patterns_match_their_plain_form():
     # addresses and numbers made up for the test
     text = "a@b.com_x@y.org, @z, q@w 10.0.0.256 1.2.3.4.5 +1 (200) 555-0100 4111 1111 1111 1111 x@y.z"
