@@ -70,3 +70,26 @@ def test_a_page_cap_ends_terms_and_finished_ones_ask_nothing(spark, tmp_path):
     assert {r.page_no for r in landed_log(spark, folder).collect()} == {1}
     assert {(r.search_term, r.page_no) for r in next_requests(_terms(spark), landed_log(spark, folder)).collect()} == {
         ("data analyst", 2), ("statistician", 2)}
+
+
+@pytest.mark.parametrize("max_attempts", [None, 2, 3])
+def test_asking_ahead_lands_the_same_in_fewer_passes(spark, tmp_path, max_attempts):
+    """Long terms, one with retries, one with a page that never answers, one with pages past its end; made up for the test."""
+    pages = {0: [[GOOD]] * 40 + [[EMPTY]], 1: [[GOOD]] * 9 + [[None, CUT[:-4], GOOD]] + [[GOOD]] * 9 + [[None, EMPTY]] + [[GOOD]] * 3,
+             2: [[GOOD]] * 5 + [[None]] + [[GOOD]] * 9, 3: [[]] + [[GOOD]] * 3}
+    rows = [(1000 * t + 10 * p + a, 1, "term", t, p, a, 502 if body is None else 200, body)
+            for t, own in pages.items() for p, bodies in enumerate(own, 1) for a, body in enumerate(bodies, 1)]
+    service = spark.createDataFrame(rows, "page_id long, run_id long, search_term string, term_idx int, page_no int, attempt int, http_status int, body string"
+                                    ).selectExpr("*", "timestamp'2025-01-01' AS fetched_at").cache()
+    terms = spark.createDataFrame([(1, t, "term") for t in pages], "run_id long, term_idx int, search_term string")
+    landed, failed, calls = {}, {}, Counter()
+    for ahead in (1, 16):
+        def answer(due, ahead=ahead):
+            calls[ahead] += 1
+            return service.join(due.drop("search_term"), ["run_id", "term_idx", "page_no", "attempt"])
+
+        folder = str(tmp_path / f"pages{ahead}")
+        failed[ahead] = sorted(land_responses(terms, answer, folder, max_attempts, ahead=ahead).collect())
+        landed[ahead] = _landed(spark, folder)
+    assert landed[1] == landed[16] and failed[1] == failed[16] and len(failed[1]) >= 2
+    assert calls[16] < calls[1] / 2
