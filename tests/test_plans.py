@@ -79,6 +79,14 @@ def test_bodies_are_fetched_after_pages_are_chosen(spark, base):
     assert nodes and all("hashpartitioning(_row#" in node for node in nodes)
 
 
+def test_bodies_are_never_broadcast(spark, base):
+    """Small compressed files hold large bodies, and few chosen pages must not keep all bodies in one task."""
+    execution = api.api_items_explode(spark, base)._jdf.queryExecution()
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(execution, "formatted")
+    nodes = [n for n in re.split(r"\n\n+", plan) if re.search(r"^\(\d+\) \w*Exchange", n) and "body#" in n]
+    assert nodes and not any("BroadcastExchange" in node for node in nodes)
+
+
 def test_scans_are_not_shuffled_unless_asked(spark, base):
     from jobpulse.sources import tables
 
