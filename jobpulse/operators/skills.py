@@ -111,6 +111,15 @@ def listing_skill_sets(skills: DataFrame, col: str = "job_skills") -> DataFrame:
             .distinct())
 
 
+def listing_skill_lists(skills: DataFrame, col: str = "job_skills") -> DataFrame:
+    """The distinct skills of each posting_id over all its rows, as one list; ids without any skill are left out.
+
+    Lists are moved whole, which takes a fraction of what a row for each skill would.
+    """
+    rows = clean_lists(skills, col).select("posting_id", F.array_distinct("job_skills_list").alias("named")).where(F.size("named") > 0)
+    return rows.groupBy("posting_id").agg(F.array_distinct(F.flatten(F.collect_set("named"))).alias("named"))
+
+
 def skill_by_group(listing_groups: DataFrame, skills: DataFrame, k: int = 10, group: str = "job_group") -> DataFrame:
     """Top k skills per group by listings naming them, with the share of the group's listings."""
     listings = listing_groups.select("posting_id", group).distinct()

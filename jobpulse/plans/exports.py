@@ -139,7 +139,10 @@ def listing_star_publish(spark: SparkSession, base_dir: str, warehouse_dir: str
     """
     root = warehouse_dir or f"{checkpoint_root(spark)}/jobpulse/warehouse"
     listings = L.group_titles(tables.job_postings(spark, base_dir).dropDuplicates(["posting_id"]))
-    named = S.listing_skill_sets(tables.job_skills(spark, base_dir)).join(listings.select("posting_id"), "posting_id", "left_semi")
+    staged = work_dir(spark, "listing-star")
+    lists = S.listing_skill_lists(tables.job_skills(spark, base_dir)).join(listings.select("posting_id"), "posting_id", "left_semi")
+    lists.write.parquet(f"{staged}/lists")
+    named = spark.read.schema(lists.schema).parquet(f"{staged}/lists").select("posting_id", F.explode("named").alias("skill"))
     companies = _value_table(listings.select("company"), "COMPANIES", root)
     locations = _value_table(listings.select(F.col("job_location").alias("location")), "LOCATIONS", root)
     skills = _value_table(named.select("skill"), "SKILLS", root)
@@ -147,7 +150,6 @@ def listing_star_publish(spark: SparkSession, base_dir: str, warehouse_dir: str
     facts = (listings.join(companies, "company", "left").join(locations, F.col("job_location") == F.col("location"), "left")
              .select("posting_id", "job_title", "job_group", "first_seen", "company_key", "location_key"))
     links = named.join(skills, "skill", "left").select("posting_id", "skill_key")
-    staged = work_dir(spark, "listing-star")
     facts.write.parquet(f"{staged}/listings")
     links.write.parquet(f"{staged}/skills")
     facts, links = (spark.read.schema(df.schema).parquet(f"{staged}/{name}") for df, name in ((facts, "listings"), (links, "skills")))

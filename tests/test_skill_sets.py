@@ -3,7 +3,7 @@
 import re
 from itertools import combinations
 
-from jobpulse.operators.skills import frequent_sets
+from jobpulse.operators.skills import frequent_sets, listing_skill_lists
 
 
 def test_sets_equal_a_plain_count(spark):
@@ -27,3 +27,10 @@ def test_pairs_are_counted_before_they_are_shuffled(spark):
     lines = [line for line in plan.splitlines() if re.search(r"[A-Za-z]", line)]
     below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
     assert below and all("Aggregate(" in line for line in below) and "SortMergeJoin" not in plan
+
+
+def test_a_listing_has_one_list_that_moves_whole(spark):
+    rows = spark.createDataFrame([(1, "A, b,a"), (1, "c,B"), (2, " ,"), (3, None), (4, "d")], "posting_id long, job_skills string")
+    found = listing_skill_lists(rows)
+    assert sorted((r.posting_id, sorted(r.named)) for r in found.collect()) == [(1, ["a", "b", "c"]), (4, ["d"])]
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
