@@ -1,10 +1,14 @@
 """Search-extract jobs against a brute-force Python restatement of their rules."""
 
 import collections
+import datetime as dt
+import json
 import re
 import statistics
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import brute_force_api as ref
@@ -412,3 +416,48 @@ def test_change_feed_after_a_stop_between_feed_and_table(spark, sf_dir, monkeypa
     with pytest.raises(RuntimeError):
         jobs.warehouse_change_feed(spark, sf_dir, folder, feed)
     assert _rows(jobs.warehouse_change_feed(spark, sf_dir, folder, feed)) == _rows(jobs.warehouse_change_feed(spark, sf_dir))
+
+
+def _landed_runs(base, runs):
+    """Made-up tables: each run returns one posting with a new salary, one unchanged and one of its own."""
+    def item(title, salary):
+        return {"MatchedObjectDescriptor": {
+            "PositionTitle": title, "PositionLocationDisplay": "Austin, Texas", "PublicationStartDate": "2025-01-02",
+            "PositionRemuneration": [{"MinimumRange": salary, "MaximumRange": salary}]}}
+
+    pages = [{"page_id": n, "run_id": 100 - n, "search_term": "analyst", "term_idx": 0, "page_no": 1,
+              "fetched_at": dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc), "http_status": 200,
+              "body": json.dumps({"SearchResult": {"SearchResultItems": [
+                  item("raised", str(n)), item("same", "1"), item(f"only {n}", "1")]}})} for n in range(1, runs + 1)]
+    schema = [("page_id", pa.int64()), ("run_id", pa.int64()), ("search_term", pa.string()), ("term_idx", pa.int32()),
+              ("page_no", pa.int32()), ("fetched_at", pa.timestamp("us", "UTC")), ("http_status", pa.int32()), ("body", pa.string())]
+    pq.write_table(pa.Table.from_pylist(pages, pa.schema(schema)), f"{base}/api_pages.parquet")
+
+
+def test_change_feed_merges_many_runs_at_once(spark, sf_dir, tmp_path, monkeypatch):
+    base, merge, calls = str(tmp_path), jobs.merge_batch, []
+    pq.write_table(pq.read_table(f"{sf_dir}/posting_history.parquet").slice(0, 0), f"{base}/posting_history.parquet")
+    folder, feed = work_dir(spark, "test-changes"), work_dir(spark, "test-feed")
+
+    def stops_at_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return merge(*args)
+
+    def want(runs):
+        return sorted([(n, 100 - n, "insert" if n == 1 else "update", "raised", str(n)) for n in range(1, runs + 1)]
+                      + [(n, 100 - n, "insert", f"only {n}", "1") for n in range(1, runs + 1)] + [(1, 99, "insert", "same", "1")], key=repr)
+
+    cols = ["run_no", "run_id", "change", "title", "salary_min"]
+    monkeypatch.setattr(jobs, "merge_batch", stops_at_second)
+    _landed_runs(base, 6)
+    with pytest.raises(RuntimeError):  # five runs are in the feed, but not in the table
+        jobs.warehouse_change_feed(spark, base, folder, feed)
+    for runs in (6, 9):
+        _landed_runs(base, runs)
+        calls[:] = [None, None]
+        assert _rows(jobs.warehouse_change_feed(spark, base, folder, feed), cols) == want(runs)
+        assert len(calls) - 2 <= 3  # not one for each run
+        assert _rows(jobs.stored_postings(spark, folder), ["title", "salary_min"]) == sorted(
+            [("raised", str(runs)), ("same", "1"), *[(f"only {n}", "1") for n in range(1, runs + 1)]], key=repr)
